@@ -39,6 +39,11 @@ def exact_sum(c: str | Column) -> Column:
     return F.sum(col(c).cast(EXACT_SUM_TYPE)).cast("double")
 
 
+def exact_window_sum(c: str | Column, window) -> Column:
+    """Exact null-skipping sum over a window."""
+    return F.sum(col(c).cast(EXACT_SUM_TYPE)).over(window).cast("double")
+
+
 def sum_or_zero(c: str | Column) -> Column:
     """Null-skipping sum that is 0 (not null) when every value is null."""
     return F.coalesce(exact_sum(c), F.lit(0.0))

@@ -119,3 +119,105 @@ SELECT {by_cols}land_class, CAST(pixels AS BIGINT) AS pixels, {acres_sql('pixels
        aboveground_t_c, soil_t_c, n2o_t_co2e, aboveground_t_c + soil_t_c AS total_stock_t_c
 FROM with_total
 """
+
+
+def inventory_cte(name: str, ledger_filter: str) -> str:
+    """A CTE ``name`` holding the per-class inventory (with Total) of the filtered ledger."""
+    return f"""
+, {name}_classes AS (
+    SELECT land_class, count(*) AS pixels,
+           {zero_sum_sql('aboveground_t_c')} AS ab, {zero_sum_sql('soil_t_c')} AS soil,
+           {zero_sum_sql('n2o_t_co2e')} AS n2o
+    FROM ledger WHERE {ledger_filter} GROUP BY land_class
+), {name}_adjusted AS (
+    SELECT land_class, pixels,
+           CASE WHEN land_class = 'Developed'
+                THEN ab + {acres_sql('pixels')} * 114.8730627::DOUBLE / 3.67::DOUBLE ELSE ab END AS aboveground_t_c,
+           soil AS soil_t_c, n2o AS n2o_t_co2e
+    FROM {name}_classes
+), {name}_total AS (
+    SELECT * FROM {name}_adjusted
+    UNION ALL
+    SELECT 'Total', sum(pixels), {exact_sum_sql('aboveground_t_c')}, {exact_sum_sql('soil_t_c')},
+           {exact_sum_sql('n2o_t_co2e')}
+    FROM {name}_adjusted
+), {name} AS (
+    SELECT land_class, CAST(pixels AS BIGINT) AS pixels, {acres_sql('pixels')} AS acres,
+           aboveground_t_c, soil_t_c, n2o_t_co2e, aboveground_t_c + soil_t_c AS total_stock_t_c
+    FROM {name}_total
+)
+"""
+
+
+# Working-lands chain: farm classes per year, rangeland, panel, long series,
+# trend lines and predictions at 2012, 2016, 2019 and 2030.
+WORKING_LANDS_CTES = f"""
+, wl_classes AS (
+    SELECT survey_year, land_class, count(*) AS pixels,
+           {zero_sum_sql('aboveground_t_c')} AS aboveground_t_c, {zero_sum_sql('soil_t_c')} AS soil_t_c,
+           {zero_sum_sql('n2o_t_co2e')} AS n2o_t_co2e
+    FROM ledger
+    WHERE source = 'calag'
+      AND land_class IN ('Fallow', 'Fodder', 'Greenhouse', 'Orchard', 'Pastureland', 'Row Crop', 'Vineyard')
+    GROUP BY survey_year, land_class
+), wl_panel AS (
+    SELECT survey_year, land_class, {acres_sql('pixels')} AS acres, aboveground_t_c, soil_t_c, n2o_t_co2e,
+           aboveground_t_c + soil_t_c AS total_stock_t_c
+    FROM wl_classes
+)
+{inventory_cte('inv2016', 'survey_year = 2016')}
+, range_parts AS (
+    SELECT land_class,
+           CASE WHEN land_class = 'Grassland' THEN 234716.086::DOUBLE
+                ELSE 586047.0::DOUBLE - 234716.086::DOUBLE END AS w,
+           CASE WHEN acres <> 0 THEN aboveground_t_c / acres END AS ab_pa,
+           CASE WHEN acres <> 0 THEN soil_t_c / acres END AS soil_pa,
+           acres > 0 AS has_acres
+    FROM inv2016 WHERE land_class IN ('Grassland', 'Shrubland')
+), range_blend AS (
+    SELECT
+        CASE WHEN count(DISTINCT land_class) = 2 AND coalesce(bool_and(has_acres), false)
+                  AND count(ab_pa) = count(*)
+             THEN {exact_sum_sql('ab_pa * w')} / {exact_sum_sql('w')} END AS ab_pa,
+        CASE WHEN count(DISTINCT land_class) = 2 AND coalesce(bool_and(has_acres), false)
+                  AND count(soil_pa) = count(*)
+             THEN {exact_sum_sql('soil_pa * w')} / {exact_sum_sql('w')} END AS soil_pa
+    FROM range_parts
+), rangeland AS (
+    SELECT y.survey_year, 'Rangeland' AS land_class, y.acres,
+           b.ab_pa * y.acres AS aboveground_t_c, b.soil_pa * y.acres AS soil_t_c, 0.0::DOUBLE AS n2o_t_co2e,
+           b.ab_pa * y.acres + b.soil_pa * y.acres AS total_stock_t_c
+    FROM (VALUES (2012, 584125.0::DOUBLE), (2016, 586047.0::DOUBLE), (2019, 573678.0::DOUBLE)) y(survey_year, acres)
+    CROSS JOIN range_blend b
+), panel AS (
+    SELECT * FROM wl_panel UNION ALL SELECT * FROM rangeland
+), long_classes AS (
+    SELECT survey_year, 'acres' AS variable, land_class, acres AS value FROM panel
+    UNION ALL SELECT survey_year, 'abvgc', land_class, aboveground_t_c FROM panel
+    UNION ALL SELECT survey_year, 'soilc', land_class, soil_t_c FROM panel
+    UNION ALL SELECT survey_year, 'noemit', land_class, n2o_t_co2e FROM panel
+    UNION ALL SELECT survey_year, 'net', land_class, total_stock_t_c FROM panel
+), observed AS (
+    SELECT * FROM long_classes
+    UNION ALL
+    SELECT survey_year, variable, 'total_allclasses',
+           CASE WHEN count(value) = count(*) THEN {exact_sum_sql('value')} END
+    FROM long_classes GROUP BY survey_year, variable
+), trends AS (
+    SELECT variable, land_class, count(*) AS n_points,
+           CASE WHEN count(DISTINCT survey_year) > 1 THEN regr_slope(value, survey_year::DOUBLE) ELSE 0.0 END AS slope,
+           avg(value) AS mean_value, avg(survey_year::DOUBLE) AS mean_year
+    FROM observed WHERE land_class <> 'total_allclasses' AND value IS NOT NULL
+    GROUP BY variable, land_class
+), coefficients AS (
+    SELECT variable, land_class, n_points, slope, mean_value - slope * mean_year AS intercept FROM trends
+), predicted_classes AS (
+    SELECT y.survey_year, c.variable, c.land_class, c.intercept + c.slope * y.survey_year AS value
+    FROM coefficients c CROSS JOIN (VALUES (2012), (2016), (2019), (2030)) y(survey_year)
+), predicted AS (
+    SELECT * FROM predicted_classes
+    UNION ALL
+    SELECT survey_year, variable, 'total_allclasses', {exact_sum_sql('value')}
+    FROM predicted_classes GROUP BY survey_year, variable
+)
+"""
