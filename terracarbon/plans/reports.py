@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from terracarbon.config import DEFAULT_FACTORS, LEGACY_FARM_CLASSES, RAW_SURVEY_CLASSES, Factors
 from terracarbon.functions.columns import acres_of, exact_mean, exact_sum, number_or_null, number_or_zero, sum_or_zero
 from terracarbon.operators.lookup import sized_broadcast
+from terracarbon.operators.reshape import format_thousands, percent_label
 from terracarbon.operators.summaries import with_total_row
 
 # ---------------------------------------------------------------------------
@@ -212,10 +213,6 @@ def class_order_by_intensity(ledger: DataFrame) -> DataFrame:
 # Formatted report
 
 
-def _money(c: Column) -> Column:
-    return F.when(c.isNotNull(), F.format_number(c, 2))
-
-
 def formatted_inventory(inventory: DataFrame, total_label: str = "Total") -> DataFrame:
     """Report text of an inventory: separators, two decimals, and acre shares of the Total row."""
     # The inventory has one row per class; the window over it is a handful of rows.
@@ -224,11 +221,11 @@ def formatted_inventory(inventory: DataFrame, total_label: str = "Total") -> Dat
     share = F.bround(F.try_divide(F.col("acres"), F.col("_total_acres")), 4)
     return joined.select(
         "land_class",
-        _money(F.col("acres")).alias("acres_text"),
-        _money(F.col("total_stock_t_c")).alias("stock_text"),
-        _money(F.col("n2o_t_co2e")).alias("n2o_text"),
+        format_thousands("acres").alias("acres_text"),
+        format_thousands("total_stock_t_c").alias("stock_text"),
+        format_thousands("n2o_t_co2e").alias("n2o_text"),
         share.alias("acre_share"),
-        F.when(share.isNotNull(), F.format_string("%.2f%%", share * 100)).alias("share_text"),
+        percent_label(share).alias("share_text"),
     )
 
 
