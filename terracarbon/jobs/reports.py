@@ -76,6 +76,28 @@ def run_stock_change_by_class(spark: SparkSession, root: str) -> DataFrame:
     return rp.stock_change(run_multi_year_landscape_inventory(spark, root))
 
 
+def run_stack_quarantine_report(spark: SparkSession, root: str) -> DataFrame:
+    """Stack rows whose pixel id is carried by more than one stack row; they are left out of every ledger."""
+    t = load_tables(spark, root)
+    stack = inv.vegetation_stack(t.evc, t.evh, t.evt, t.veg_groups, t.evt_reclass)
+    _, quarantined = inv.split_repeated_pointids(stack)
+    return quarantined.select("pointid", "objectid", "evt_name", "stack_class", "stratum_key")
+
+
+def run_class_storage_intensity(spark: SparkSession, root: str) -> DataFrame:
+    return rp.class_storage_intensity(run_multi_year_landscape_inventory(spark, root))
+
+
+def run_farm_crop_mix(spark: SparkSession, root: str, years: Sequence[int] = SURVEY_YEARS) -> DataFrame:
+    """Crops grown on surveyed farm pixels per year and farm class, from the whole crop lists."""
+    survey = load_tables(spark, root).survey.where(F.col("survey_year").isin(*years))
+    current = inv.current_survey_rows(survey.select("objectid", "survey_year", "ag_class", "nitrogren_", "crop_list", "loaded_at"))
+    normalized = inv.apply_survey_rules(current).join(
+        current.select(F.col("objectid").alias("pointid"), "survey_year", "crop_list"), ["pointid", "survey_year"]
+    )
+    return rp.crop_mix(normalized)
+
+
 def legacy_ledger(spark: SparkSession, root: str, year: int = DEFAULT_YEAR) -> DataFrame:
     """Pixel ledger of the earlier method: layer classes, survey-only nitrogen, t CO2e, no soil."""
     t = load_tables(spark, root)
@@ -302,3 +324,39 @@ SELECT land_class, CAST(pixels AS BIGINT) AS pixels, {acres_sql('pixels')} AS ac
 FROM with_total
 """
 )
+
+STACK_QUARANTINE_REPORT_SQL = (
+    LEDGER_CTES
+    + """SELECT pointid, objectid, evt_name, stack_class, stratum_key FROM stack
+WHERE pointid IN (SELECT pointid FROM stack WHERE pointid IS NOT NULL GROUP BY pointid HAVING count(*) > 1)"""
+)
+
+CLASS_STORAGE_INTENSITY_SQL = (
+    LEDGER_CTES
+    + class_inventory_sql("survey_year IN (2012, 2016, 2019)", by="survey_year").replace(
+        "SELECT survey_year, land_class, CAST(pixels AS BIGINT) AS pixels",
+        ", inv AS (SELECT survey_year, land_class, CAST(pixels AS BIGINT) AS pixels",
+        1,
+    )
+    + """)
+SELECT survey_year, land_class, acres,
+       CASE WHEN acres <> 0 THEN aboveground_t_c / acres END AS aboveground_per_acre,
+       CASE WHEN acres <> 0 THEN soil_t_c / acres END AS soil_per_acre,
+       CASE WHEN acres <> 0 THEN total_stock_t_c / acres END AS stock_per_acre,
+       CASE WHEN acres <> 0 THEN n2o_t_co2e / acres END AS n2o_per_acre
+FROM inv
+"""
+)
+
+FARM_CROP_MIX_SQL = (
+    LEDGER_CTES
+    + f"""
+, crops AS (
+    SELECT DISTINCT n.pointid, n.survey_year, n.ag_class, unnest(string_split(c.crop_list, '; ')) AS crop
+    FROM survey_norm n JOIN survey_current c ON c.objectid = n.pointid AND c.survey_year = n.survey_year
+    WHERE n.ag_class IS NOT NULL AND c.crop_list IS NOT NULL
+)
+SELECT survey_year, ag_class, crop, count(*) AS pixels, {acres_sql('count(*)')} AS acres
+FROM crops WHERE crop <> '' AND survey_year IN (2012, 2016, 2019) GROUP BY ALL
+"""
+)

@@ -341,3 +341,37 @@ def legacy_inventory(
 def known_class(c: Column, classes: Sequence[str] = RAW_SURVEY_CLASSES) -> Column:
     """True for a null class or one of the raw survey classes, compared exactly."""
     return c.isNull() | F.coalesce(c.isin(*classes), F.lit(False))
+
+
+# ---------------------------------------------------------------------------
+# Further report tables
+
+
+def class_storage_intensity(inventory: DataFrame) -> DataFrame:
+    """Per-acre stocks and N2O of every land class (and the Total row) per survey year."""
+    return inventory.select(
+        "survey_year",
+        "land_class",
+        "acres",
+        F.try_divide(F.col("aboveground_t_c"), F.col("acres")).alias("aboveground_per_acre"),
+        F.try_divide(F.col("soil_t_c"), F.col("acres")).alias("soil_per_acre"),
+        F.try_divide(F.col("total_stock_t_c"), F.col("acres")).alias("stock_per_acre"),
+        F.try_divide(F.col("n2o_t_co2e"), F.col("acres")).alias("n2o_per_acre"),
+    )
+
+
+def crop_mix(survey_rows: DataFrame, separator: str = "; ", factors: Factors = DEFAULT_FACTORS) -> DataFrame:
+    """Pixels per (survey_year, farm class, crop) from the crop lists of current, surveyed rows.
+
+    ``survey_rows`` are normalized current rows carrying the raw ``crop_list``.
+    Each list is split whole; a crop named twice in one list counts once for
+    that pixel, and empty entries are skipped.
+    """
+    crops = F.array_distinct(F.filter(F.split(F.col("crop_list"), F.lit(separator)), lambda c: c != F.lit("")))
+    exploded = survey_rows.where(F.col("ag_class").isNotNull() & F.col("crop_list").isNotNull()).select(
+        "survey_year", "ag_class", F.explode(crops).alias("crop")
+    )
+    counts = exploded.groupBy("survey_year", "ag_class", "crop").agg(F.count(F.lit(1)).alias("pixels"))
+    return counts.select(
+        "survey_year", "ag_class", "crop", "pixels", acres_of("pixels", factors.pixel_m2, factors.acre_m2).alias("acres")
+    )

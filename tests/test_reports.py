@@ -26,6 +26,9 @@ CASES = [
     ("land_class_transitions", J.run_land_class_transitions, J.LAND_CLASS_TRANSITIONS_SQL, ["from_year", "to_year", "from_class", "to_class"]),
     ("stock_change_by_class", J.run_stock_change_by_class, J.STOCK_CHANGE_BY_CLASS_SQL, ["from_year", "to_year", "land_class"]),
     ("legacy_inventory", J.run_legacy_inventory, J.LEGACY_INVENTORY_SQL, ["land_class"]),
+    ("stack_quarantine_report", J.run_stack_quarantine_report, J.STACK_QUARANTINE_REPORT_SQL, ["objectid"]),
+    ("class_storage_intensity", J.run_class_storage_intensity, J.CLASS_STORAGE_INTENSITY_SQL, ["survey_year", "land_class"]),
+    ("farm_crop_mix", J.run_farm_crop_mix, J.FARM_CROP_MIX_SQL, ["survey_year", "ag_class", "crop"]),
 ]
 
 
