@@ -13,33 +13,45 @@ from terracarbon.jobs.ledger_sql import LEDGER_CTES, WORKING_LANDS_CTES
 from terracarbon.plans import baseline as bl
 from terracarbon.plans import inventory as inv
 from terracarbon.session import output_dir
-from terracarbon.sources.files import write_csv
+from terracarbon.sources.files import write_and_read, write_csv
 
 SERIES_SCHEMA = "survey_year INT, variable STRING, land_class STRING, value DOUBLE"
 
 
 def _working_lands_and_inventory(spark: SparkSession, root: str, params: RangelandParams) -> tuple[DataFrame, DataFrame]:
-    ledger = ledger_for(spark, root, sorted(set(SURVEY_YEARS) | {params.inventory_year}))
+    """Yearly farm-class inventory and the rangeland year's class inventory, from one written ledger."""
+    years = sorted(set(SURVEY_YEARS) | {params.inventory_year})
+    ledger = write_and_read(
+        ledger_for(spark, root, years), f"{output_dir(spark, root, 'baseline')}/pixel_ledger", ["survey_year"]
+    ).where(F.col("survey_year").isin(*years))
     working = inv.working_lands_inventory(ledger.where(F.col("survey_year").isin(*SURVEY_YEARS)))
     inventory = inv.class_inventory(ledger.where(F.col("survey_year") == params.inventory_year).drop("survey_year"))
     return working, inventory
 
 
 def panel_for(spark: SparkSession, root: str, params: RangelandParams = RangelandParams()) -> DataFrame:
+    """The working-lands panel, checkpointed.
+
+    The panel is a few rows per class and year; checkpointing it means every
+    series, fit and projection derived from it reads those rows instead of
+    recomputing the pixel ledger once per branch.
+    """
     working, inventory = _working_lands_and_inventory(spark, root, params)
-    return bl.working_lands_panel(working, bl.rangeland_estimate(inventory, params))
+    return bl.working_lands_panel(working, bl.rangeland_estimate(inventory, params)).checkpoint()
 
 
-def observed_for(spark: SparkSession, root: str) -> DataFrame:
-    return bl.observed_series(panel_for(spark, root))
+def observed_for(spark: SparkSession, root: str, panel: DataFrame | None = None) -> DataFrame:
+    return bl.observed_series(panel if panel is not None else panel_for(spark, root))
 
 
-def coefficients_for(spark: SparkSession, root: str) -> DataFrame:
-    return bl.trend_coefficients(observed_for(spark, root))
+def coefficients_for(spark: SparkSession, root: str, panel: DataFrame | None = None) -> DataFrame:
+    return bl.trend_coefficients(observed_for(spark, root, panel))
 
 
-def predicted_for(spark: SparkSession, root: str, years: Sequence[int] = (2012, 2016, 2019, 2030)) -> DataFrame:
-    return bl.baseline_projection(coefficients_for(spark, root), years)
+def predicted_for(
+    spark: SparkSession, root: str, years: Sequence[int] = (2012, 2016, 2019, 2030), panel: DataFrame | None = None
+) -> DataFrame:
+    return bl.baseline_projection(coefficients_for(spark, root, panel), years)
 
 
 def _export_csv(spark: SparkSession, df: DataFrame, path: str, schema: str) -> DataFrame:
@@ -98,16 +110,16 @@ def run_annual_projection(spark: SparkSession, root: str, first_year: int = 2012
 
 
 def run_fit_vs_observed(spark: SparkSession, root: str) -> DataFrame:
-    coefficients = coefficients_for(spark, root)
-    observed = observed_for(spark, root)
-    return bl.fit_vs_observed(observed, bl.baseline_projection(coefficients))
+    panel = panel_for(spark, root)
+    observed = observed_for(spark, root, panel)
+    return bl.fit_vs_observed(observed, bl.baseline_projection(bl.trend_coefficients(observed)))
 
 
-def stock_series_for(spark: SparkSession, root: str, series: str = "observed") -> DataFrame:
+def stock_series_for(spark: SparkSession, root: str, series: str = "observed", panel: DataFrame | None = None) -> DataFrame:
     if series == "observed":
-        return bl.stock_series(observed_for(spark, root))
+        return bl.stock_series(observed_for(spark, root, panel))
     if series == "predicted":
-        return bl.stock_series(predicted_for(spark, root))
+        return bl.stock_series(predicted_for(spark, root, panel=panel))
     raise ValueError(f"series must be 'observed' or 'predicted', not {series!r}")
 
 
@@ -118,8 +130,9 @@ def run_stock_series(spark: SparkSession, root: str, series: str = "observed") -
 def run_splice_forecast(spark: SparkSession, root: str, forecast_year: int = 2030, out: str | None = None) -> DataFrame:
     """Observed dashboard series plus the forecast year's projections, exported as CSV."""
     out = out or output_dir(spark, root, "baseline")
+    panel = panel_for(spark, root)
     spliced = bl.splice_forecast(
-        stock_series_for(spark, root, "observed"), stock_series_for(spark, root, "predicted"), forecast_year
+        stock_series_for(spark, root, "observed", panel), stock_series_for(spark, root, "predicted", panel), forecast_year
     )
     return _export_csv(spark, spliced, f"{out}/splice_forecast", SERIES_SCHEMA + ", is_forecast BOOLEAN")
 
