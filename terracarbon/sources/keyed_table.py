@@ -6,14 +6,17 @@ rewrites only the partitions it touches, into a new version folder, and
 then appends one commit record naming those partitions:
 
     <base>/v=<version>/survey_year=<y>/bucket=<b>/   rows of one partition
-    <base>/_commits/                                 log: version, seq, partitions, note, watermark (epoch microseconds)
+    <base>/_commits/                                 log: version, seq, replaced and non-empty partitions,
+                                                     note, watermark (epoch microseconds)
 
 The current table is, for every partition, its copy in the latest commit
-that names it.  A merge that stops before its commit leaves an unreferenced
-folder and the table unchanged; running it again writes a fresh version.
-Commit records are one-row files appended to a log, so committing never
-rewrites earlier state.  Nothing here deletes files; old versions are left
-for a retention job of the storage's operator.
+that names it.  Reads open exactly those partition folders (the commit
+records which of its partitions hold rows), so the cost of a read does not
+grow with the number of versions.  A merge that stops before its commit
+leaves an unreferenced folder and the table unchanged; running it again
+writes a fresh version.  Commit records are one-row files appended to a
+log, so committing never rewrites earlier state.  Nothing here deletes
+files; old versions are left for a retention job of the storage's operator.
 """
 
 from __future__ import annotations
@@ -22,7 +25,7 @@ import time
 import uuid
 from collections.abc import Iterable, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -33,6 +36,7 @@ COMMIT_SCHEMA = T.StructType(
         T.StructField("version", T.StringType()),
         T.StructField("seq", T.DoubleType()),
         T.StructField("partitions", T.ArrayType(T.StringType())),
+        T.StructField("present", T.ArrayType(T.StringType())),
         T.StructField("note", T.StringType()),
         T.StructField("watermark", T.LongType()),
     ]
@@ -51,21 +55,22 @@ class KeyedTable:
 
     # -- layout ---------------------------------------------------------------
 
-    def bucket_of(self, id_col: str | None = None):
+    def bucket_of(self, id_col: str | None = None) -> Column:
         return F.pmod(F.xxhash64(F.col(id_col or self.id_col)), F.lit(self.buckets)).cast("int")
 
     def commits(self) -> DataFrame:
         return read_log(self.spark, f"{self.base}/_commits", COMMIT_SCHEMA)
 
-    def layout(self) -> dict[str, str]:
-        """partition ("<year>/<bucket>") -> version holding its current copy (one row per partition)."""
+    def layout(self) -> dict[str, tuple[str, bool]]:
+        """partition ("<year>/<bucket>") -> (version holding its current copy, whether it has rows)."""
         latest = (
             self.commits()
-            .select("version", "seq", F.explode("partitions").alias("partition"))
+            .select("version", "seq", "present", F.explode("partitions").alias("partition"))
             .groupBy("partition")
-            .agg(F.max_by("version", "seq").alias("version"))
+            .agg(F.max_by(F.struct("version", "present"), "seq").alias("_c"))
+            .select("partition", "_c.version", F.array_contains("_c.present", F.col("partition")).alias("has_rows"))
         )
-        return {r.partition: r.version for r in latest.collect()}
+        return {r.partition: (r.version, bool(r.has_rows)) for r in latest.collect()}
 
     def watermark(self) -> int | None:
         """Largest watermark committed so far (epoch microseconds), or None."""
@@ -79,24 +84,13 @@ class KeyedTable:
     def partition_name(year: int, bucket: int) -> str:
         return f"{int(year)}/{int(bucket)}"
 
-    # -- reads ----------------------------------------------------------------
-
-    def rows(self, partitions: Iterable[str] | None = None) -> DataFrame:
-        """Current rows, optionally of some partitions only; carries survey_year and bucket.
+    def _path(self, version: str, partition: str) -> str:
+        year, bucket = partition.split("/")
+        return f"{self.base}/v={version}/survey_year={year}/bucket={bucket}"
 
-        All version folders are listed, and a filter on the partition
-        columns keeps each partition's current copy only, so files of other
-        versions are never opened.  A partition whose current copy is empty
-        has no folder and contributes no rows.
-        """
-        layout = self.layout()
-        wanted = layout if partitions is None else {p: layout[p] for p in partitions if p in layout}
-        full = T.StructType([*self.schema.fields, T.StructField("bucket", T.IntegerType())])
-        if not wanted:
-            return self.spark.createDataFrame([], full)
-        keys = [f"{version}|{part.replace('/', '|')}" for part, version in wanted.items()]
+    def _read_schema(self) -> T.StructType:
         data = [f for f in self.schema.fields if f.name != "survey_year"]
-        read_schema = T.StructType(
+        return T.StructType(
             [
                 *data,
                 T.StructField("v", T.StringType()),
@@ -104,31 +98,49 @@ class KeyedTable:
                 T.StructField("bucket", T.IntegerType()),
             ]
         )
-        read = self.spark.read.schema(read_schema).option("basePath", self.base).parquet(f"{self.base}/v=*")
-        current = read.where(F.concat_ws("|", "v", "survey_year", "bucket").isin(keys))
-        return current.select(*[f.name for f in full.fields])
+
+    # -- reads ----------------------------------------------------------------
+
+    def rows(self, partitions: Iterable[str] | None = None) -> DataFrame:
+        """Current rows, optionally of some partitions only; carries survey_year and bucket."""
+        layout = self.layout()
+        names = layout.keys() if partitions is None else [p for p in partitions if p in layout]
+        paths = [self._path(layout[p][0], p) for p in sorted(names) if layout[p][1]]
+        full = T.StructType([*self.schema.fields, T.StructField("bucket", T.IntegerType())])
+        if not paths:
+            return self.spark.createDataFrame([], full)
+        read = self.spark.read.schema(self._read_schema()).option("basePath", self.base).parquet(*paths)
+        return read.select(*[f.name for f in full.fields])
 
     # -- writes ---------------------------------------------------------------
 
-    def write(self, rows: DataFrame, partitions: Sequence[str], note: str, watermark=None) -> str:
+    def write(self, rows: DataFrame, partitions: Sequence[str], note: str, watermark: int | None = None) -> str:
         """Write ``rows`` (with survey_year and bucket) as the new copy of ``partitions`` and commit.
 
         Every listed partition is replaced, also by nothing when ``rows``
         holds none of its rows.
         """
         version = f"{int(time.time() * 1000)}-{uuid.uuid4().hex[:8]}"
+        folder = f"{self.base}/v={version}"
         cols = [f.name for f in self.schema.fields] + ["bucket"]
         (
             rows.select(*cols)
             .repartition("survey_year", "bucket")
             .write.mode("errorifexists")
             .partitionBy("survey_year", "bucket")
-            .parquet(f"{self.base}/v={version}")
+            .parquet(folder)
         )
+        files = self.spark.read.schema(self._read_schema()).option("basePath", self.base).parquet(folder).inputFiles()
+        present = sorted({self._partition_of(f) for f in files} & set(partitions))
         append_log(
             self.spark,
             f"{self.base}/_commits",
-            [(version, time.time(), list(partitions), note, watermark)],
+            [(version, time.time(), list(partitions), present, note, watermark)],
             COMMIT_SCHEMA,
         )
         return version
+
+    @staticmethod
+    def _partition_of(path: str) -> str:
+        parts = dict(p.split("=", 1) for p in path.split("/") if p.startswith(("survey_year=", "bucket=")))
+        return f"{int(parts['survey_year'])}/{int(parts['bucket'])}"
