@@ -37,8 +37,9 @@ def shared_dir(spark: SparkSession) -> str:
     explicit = spark.conf.get(OUTPUT_CONF, None)
     if explicit:
         return explicit.rstrip("/")
-    configured = spark.conf.get(CHECKPOINT_CONF, None) or spark.sparkContext.getConf().get(
-        CHECKPOINT_CONF, None
+    sc = spark.sparkContext
+    configured = (
+        spark.conf.get(CHECKPOINT_CONF, None) or sc.getConf().get(CHECKPOINT_CONF, None) or sc.getCheckpointDir()
     )
     if not configured:
         raise RuntimeError(f"set {OUTPUT_CONF} or {CHECKPOINT_CONF} to a shared folder")
