@@ -239,11 +239,21 @@ def composition_units(series: DataFrame, year: int = 2019, variable: str = "acre
     return ranked.select("land_class", "value", "share", unit_col.cast("int").alias("units"))
 
 
-def pct_change(series: DataFrame) -> DataFrame:
-    """Change from the previous survey year of the same (variable, land_class), as a fraction."""
+def pct_change(series: DataFrame, percent: bool = False, first_as_zero: bool = False) -> DataFrame:
+    """Change from the previous survey year of the same (variable, land_class).
+
+    A fraction by default; ``percent`` multiplies by 100, and
+    ``first_as_zero`` gives the first year of each series 0 instead of null
+    (the form dashboards plot).  The window is keyed by series, a few rows each.
+    """
     w = Window.partitionBy("variable", "land_class").orderBy("survey_year")
     prev_year = F.lag("survey_year").over(w)
     prev_value = F.lag("value").over(w)
+    change = F.try_divide(F.col("value") - F.col("previous_value"), F.col("previous_value"))
+    if percent:
+        change = change * F.lit(100.0)
+    if first_as_zero:
+        change = F.when(F.col("previous_year").isNull(), F.lit(0.0)).otherwise(change)
     return (
         series.withColumn("previous_year", prev_year)
         .withColumn("previous_value", prev_value)
@@ -251,6 +261,6 @@ def pct_change(series: DataFrame) -> DataFrame:
             *SERIES_COLUMNS,
             "previous_year",
             "previous_value",
-            F.try_divide(F.col("value") - F.col("previous_value"), F.col("previous_value")).alias("pct_change"),
+            change.alias("pct_change"),
         )
     )

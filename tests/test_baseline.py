@@ -114,3 +114,14 @@ def test_composition_units_sum_and_ties(spark):
     assert sum(r.units for r in rows.values()) == 200
     assert rows["a"].units == 67 and rows["b"].units == 67 and rows["c"].units == 66
     assert rows["z"].units == 0 and rows["z"].share is None and rows["n"].units == 0
+
+
+def test_pct_change_percent_form(spark):
+    series = spark.createDataFrame(
+        [(2012, "acres", "Orchard", 10.0), (2016, "acres", "Orchard", 15.0), (2019, "acres", "Orchard", None)],
+        "survey_year INT, variable STRING, land_class STRING, value DOUBLE",
+    )
+    got = {r.survey_year: r.pct_change for r in bl.pct_change(series, percent=True, first_as_zero=True).collect()}
+    assert got == {2012: 0.0, 2016: 50.0, 2019: None}
+    plain = {r.survey_year: r.pct_change for r in bl.pct_change(series).collect()}
+    assert plain == {2012: None, 2016: 0.5, 2019: None}
