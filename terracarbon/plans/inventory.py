@@ -165,11 +165,16 @@ def current_survey_rows(survey: DataFrame) -> DataFrame:
 
     Rows delivered at the same instant for the same pixel-year are copies,
     so picking the maximum by ``loaded_at`` is deterministic; exact repeats
-    count once.  ``max_by`` aggregates map-side before the shuffle.
+    count once.  Pixel-years are almost as many as deliveries, so map-side
+    pre-aggregation would save nothing; instead the deliveries are shuffled
+    once by pixel id, the aggregate runs on that partitioning, and the join
+    with the vegetation stack on the same id reuses it without a second
+    shuffle of the survey.
     """
     values = [c for c in survey.columns if c not in ("objectid", "survey_year")]
     return (
-        survey.groupBy("objectid", "survey_year")
+        survey.repartition("objectid")
+        .groupBy("objectid", "survey_year")
         .agg(F.max_by(F.struct(*values), "loaded_at").alias("_row"))
         .select("objectid", "survey_year", *[F.col(f"_row.{c}").alias(c) for c in values])
     )

@@ -3,8 +3,8 @@
 Survey deliveries are append-only: a pixel-year may be delivered again
 later, and the latest ``loaded_at`` is the current answer.  Rows equal in
 (objectid, survey_year, loaded_at) are copies, so every reduction here is
-an aggregate keyed by pixel-year, which Spark pre-aggregates map-side
-before the shuffle; no step gathers a pixel-year's rows into one list.
+an aggregate keyed by pixel-year over deliveries partitioned once by pixel
+id; no step gathers a pixel-year's rows into one list.
 """
 
 from __future__ import annotations
@@ -39,11 +39,22 @@ def collapse_copies(survey: DataFrame) -> DataFrame:
     )
 
 
+def by_pixel(survey: DataFrame) -> DataFrame:
+    """Deliveries hash-partitioned by pixel id.
+
+    Pixel-years are almost as many as deliveries, so partial aggregation
+    gains little; one shuffle by pixel id serves every later aggregate keyed
+    by (objectid, survey_year, ...) and every join on the pixel id.
+    """
+    return survey.repartition("objectid")
+
+
 def current_rows(survey: DataFrame) -> DataFrame:
     """The latest delivery of every pixel-year, raw values unchanged."""
     values = [c for c in RAW_COLUMNS if c not in KEY]
     return (
-        survey.groupBy(*KEY)
+        by_pixel(survey)
+        .groupBy(*KEY)
         .agg(F.max_by(F.struct(*values), "loaded_at").alias("_row"))
         .select(*KEY, *[F.col(f"_row.{c}").alias(c) for c in values])
     )
@@ -53,11 +64,12 @@ def validate_deliveries(survey: DataFrame, tokens: Sequence[str] = NULL_TOKENS)
     """Distinct deliveries with copy counts, null tokens cleared, currency and class checks.
 
     The latest ``loaded_at`` per pixel-year comes from a second aggregate
-    that is joined back; a pixel-year with very many deliveries is split
-    by adaptive skew handling instead of landing in one window partition.
+    that is joined back.  Both aggregates and the join run on one
+    partitioning by pixel id, so the deliveries are shuffled once.
     """
-    deliveries = collapse_copies(survey.select(*RAW_COLUMNS))
-    latest = survey.groupBy(*KEY).agg(F.max("loaded_at").alias("_latest"))
+    raw = by_pixel(survey.select(*RAW_COLUMNS))
+    deliveries = collapse_copies(raw)
+    latest = raw.groupBy(*KEY).agg(F.max("loaded_at").alias("_latest"))
     joined = deliveries.join(latest, KEY)
     ag = null_tokens_to_null("ag_class", tokens)
     return joined.select(
@@ -96,7 +108,7 @@ def late_corrections(survey: DataFrame, tokens: Sequence[str] = NULL_TOKENS) ->
     """
     ag = null_tokens_to_null("ag_class", tokens)
     per_pixel = (
-        survey.select(*KEY, "loaded_at", ag.alias("ag_class"))
+        by_pixel(survey.select(*KEY, "loaded_at", ag.alias("ag_class")))
         .groupBy(*KEY)
         .agg(
             F.count_distinct("loaded_at").alias("_deliveries"),
