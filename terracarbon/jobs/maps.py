@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from terracarbon.config import DEFAULT_PROJECTION
 from terracarbon.jobs.inventory import ledger_plan
 from terracarbon.jobs.ledger_sql import LEDGER_CTES
+from terracarbon.plans import inventory as inv
 from terracarbon.plans import spatial as sp
 from terracarbon.session import output_dir
 from terracarbon.sources.exports import export_tiled, fingerprint, read_export
@@ -50,11 +51,18 @@ def extent_for(spark: SparkSession, root: str, resolution: float = DEFAULT_RESOL
 def raster_plan(
     spark: SparkSession, root: str, year: int = DEFAULT_YEAR, resolution: float = DEFAULT_RESOLUTION
 ) -> RasterPlan:
+    """Map points, class codes, grid and cell table of one year.
+
+    The class codes come from the year's overlay and the points from its
+    ledger, so the overlay is checkpointed once and both are derived from
+    it instead of joining the pixel tables twice.
+    """
     tables = load_tables(spark, root)
-    plan = ledger_plan(tables, [year])
-    points = sp.map_points(plan.ledger.drop("survey_year"), tables.coords)
+    overlay = ledger_plan(tables, [year]).overlay.checkpoint()
+    ledger = inv.pixel_ledger(overlay, tables.soil, tables.density, tables.rates)
+    points = sp.map_points(ledger.drop("survey_year"), tables.coords)
     projected = sp.project_points(points, DEFAULT_PROJECTION, keep=sp.MAP_POINT_COLUMNS)
-    codes = sp.landclass_codes(plan.overlay)
+    codes = sp.landclass_codes(overlay)
     grid = sp.grid_of(extent_for(spark, root, resolution))
     raster = None if grid is None else sp.rasterize(projected, grid, codes)
     return RasterPlan(projected, codes, grid, raster)
