@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from terracarbon.config import DEFAULT_PROJECTION
+from terracarbon.functions.columns import exact_sum
 from terracarbon.jobs.inventory import ledger_plan
 from terracarbon.jobs.ledger_sql import LEDGER_CTES
 from terracarbon.plans import inventory as inv
@@ -138,7 +139,9 @@ def _export(
         "xmin DOUBLE, ymax DOUBLE, resolution DOUBLE, ncols BIGINT, nrows BIGINT, tile BIGINT, survey_year INT",
     )
     legend = sp.raster_legend(cells, plan.codes)
-    print_ = fingerprint(root, year, resolution, tile, grid, *sorted(cells.inputFiles()))
+    # A digest of the cell table itself, so an unfinished export is resumed only for the same cells.
+    digest = cells.agg(F.count(F.lit(1)), F.sum("n_points"), exact_sum("mean_total_stock"), F.sum("class_code")).first()
+    print_ = fingerprint(root, year, resolution, tile, grid, *digest)
     export_tiled(spark, cells.drop("has_farmland"), {"grid": grid_table, "legend": legend}, base, tile, print_)
     return base
 

@@ -120,9 +120,6 @@ class RasterGrid:
         raw = F.floor((F.lit(self.ymax) - y) / F.lit(self.resolution))
         return F.least(raw, F.lit(self.nrows - 1).cast("bigint"))
 
-    def inside(self, row: Column, col: Column) -> Column:
-        return (row >= 0) & (col >= 0)
-
 
 def grid_extent(projected: DataFrame, resolution: float = 300.0) -> DataFrame:
     """One row: bounding box of the projected points and the grid shape; no row without points."""

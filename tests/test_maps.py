@@ -158,3 +158,41 @@ def test_tile_export_is_versioned_and_resumable(spark, tmp_path):
     assert_same_rows(legend, J.run_raster_legend(spark, root).toPandas(), ["class_code"])
     grid = read_export(spark, f"{out}/raster_tiles", "grid").first()
     assert grid.tile == 4 and grid.resolution == 300.0
+
+
+def test_stopped_export_resumes_and_rewrites_only_unfinished_bands(spark, tmp_path, monkeypatch):
+    from terracarbon.sources import exports
+
+    rows = [(r, c, 1, 1, float(r + c), 0.0, 0.0, 0.0) for r in range(6) for c in range(3)]
+    cells = spark.createDataFrame(
+        rows,
+        "row BIGINT, col BIGINT, n_points BIGINT, class_code INT, mean_total_stock DOUBLE, "
+        "mean_aboveground DOUBLE, mean_soil DOUBLE, mean_n2o DOUBLE",
+    )
+    legend = spark.createDataFrame([(1, "Shrubland")], "class_code INT, land_class STRING")
+    base = str(tmp_path / "export")
+    real_append = exports.append_log
+    logged = []
+
+    def stop_after_first_band(spark_, path, rows_, schema):
+        if path.endswith("_bands"):
+            if logged:
+                raise RuntimeError("stopped")  # made-up stop for the test
+            logged.append(rows_)
+        real_append(spark_, path, rows_, schema)
+
+    monkeypatch.setattr(exports, "append_log", stop_after_first_band)
+    with pytest.raises(RuntimeError):
+        exports.export_tiled(spark, cells, {"legend": legend}, base, 2, "same-cells")
+    assert exports.committed_version(spark, base) is None
+    first_band = sorted(p.name for p in tmp_path.glob("export/v=*/cells/tile_row=0/*/*.parquet"))
+    assert first_band
+    monkeypatch.setattr(exports, "append_log", real_append)
+
+    version = exports.export_tiled(spark, cells, {"legend": legend}, base, 2, "same-cells")
+    assert exports.committed_version(spark, base) == version
+    assert len(list(tmp_path.glob("export/v=*"))) == 1
+    assert sorted(p.name for p in tmp_path.glob("export/v=*/cells/tile_row=0/*/*.parquet")) == first_band
+    back = exports.read_export(spark, base)
+    assert back.count() == len(rows)
+    assert back.select("tile_row").distinct().count() == 3
