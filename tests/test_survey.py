@@ -8,6 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from terracarbon.jobs import survey as J
+from terracarbon.streaming import survey as st
 from terracarbon.streaming.survey import run_farm_acreage_stream, run_load_monitor_stream
 
 from .conftest import assert_same_rows, data_root, duck_frame
@@ -68,3 +69,51 @@ def test_streams_in_arrival_order_match_batch(spark, tmp_path):
     assert survey.count() == monitor.agg(F.sum("row_count")).first()[0]
     assert_same_rows(acreage.toPandas(), duck_frame(root, J.SURVEY_STREAM_FARM_ACREAGE_SQL), ["survey_year", "ag_class"])
     assert_same_rows(monitor.toPandas(), duck_frame(root, J.SURVEY_LOAD_MONITOR_SQL), ["window_start", "survey_year"])
+
+
+def test_refresh_stopped_before_ledger_commit_recovers(spark, tmp_path, monkeypatch):
+    from terracarbon.sources.keyed_table import KeyedTable
+
+    root = data_root("sf0.001")
+    real_write = KeyedTable.write
+
+    def stop_on_ledger_refresh(self, rows, partitions, note, watermark=None):
+        if self.base.endswith("/ledger") and note == "refresh":
+            raise RuntimeError("stopped")  # made-up stop for the test
+        return real_write(self, rows, partitions, note, watermark)
+
+    monkeypatch.setattr(KeyedTable, "write", stop_on_ledger_refresh)
+    with pytest.raises(RuntimeError):
+        J.run_ledger_incremental_refresh(spark, root, out=str(tmp_path))
+    monkeypatch.setattr(KeyedTable, "write", real_write)
+    got = J.run_ledger_incremental_refresh(spark, root, out=str(tmp_path)).toPandas()
+    assert_same_rows(got, duck_frame(root, J.LEDGER_INCREMENTAL_REFRESH_SQL), ["survey_year", "pointid"])
+
+
+def test_stream_stopped_mid_way_resumes_without_double_counting(spark, tmp_path, monkeypatch):
+    root = data_root("sf0.001")
+    source = tmp_path / "deliveries"
+    source.mkdir()
+    years = _deliveries_by_year(spark, root, str(tmp_path))
+    for i, y in enumerate(years):
+        part = next((tmp_path / "staging" / str(y)).glob("part-*.parquet"))
+        part.rename(source / f"delivery-{i:03d}.parquet")
+    acreage_out = str(tmp_path / "acreage")
+    monitor_out = str(tmp_path / "monitor")
+    real_merge = st.CurrentSurvey.merge
+    calls = []
+
+    def flaky_merge(self, batch, note="merge", watermark=None):
+        calls.append(note)
+        if len(calls) == 3:
+            raise RuntimeError("stopped")  # made-up stop for the test
+        return real_merge(self, batch, note, watermark)
+
+    monkeypatch.setattr(st.CurrentSurvey, "merge", flaky_merge)
+    with pytest.raises(Exception):
+        run_farm_acreage_stream(spark, str(source), acreage_out, max_files_per_trigger=1)
+    monkeypatch.setattr(st.CurrentSurvey, "merge", real_merge)
+    acreage = run_farm_acreage_stream(spark, str(source), acreage_out, max_files_per_trigger=1)
+    assert_same_rows(acreage.toPandas(), duck_frame(root, J.SURVEY_STREAM_FARM_ACREAGE_SQL), ["survey_year", "ag_class"])
+    monitor = run_load_monitor_stream(spark, str(source), monitor_out, max_files_per_trigger=2)
+    assert_same_rows(monitor.toPandas(), duck_frame(root, J.SURVEY_LOAD_MONITOR_SQL), ["window_start", "survey_year"])
