@@ -58,7 +58,7 @@ def run_survey_upsert(
     out = out or output_dir(spark, root, "survey_upsert")
     survey = load_tables(spark, root).survey
     at = _cutoff_literal(cutoff)
-    current = CurrentSurvey(spark, f"{out}/cutoff={_tag(cutoff)}")
+    current = CurrentSurvey(spark, f"{out}/cutoff={_tag(cutoff)}", with_counts=False)
     if not current.rows_table.has_commits():
         current.merge(survey.where(F.col("loaded_at") < at), note="initial load")
     current.merge(survey.where(F.col("loaded_at") >= at), note=f"deliveries from {_tag(cutoff)}")
@@ -124,7 +124,7 @@ def refresh_ledger(
     tables = load_tables(spark, root)
     schema = spark.createDataFrame([], LEDGER_SCHEMA_DDL).schema
     ledger = KeyedTable(spark, f"{base}/ledger", schema, "pointid")
-    current = CurrentSurvey(spark, f"{base}/current_survey")
+    current = CurrentSurvey(spark, f"{base}/current_survey", with_counts=False)
     stack = inv.vegetation_stack(tables.evc, tables.evh, tables.evt, tables.veg_groups, tables.evt_reclass)
     usable, _ = inv.split_repeated_pointids(stack)
     usable = write_and_read(usable, f"{base}/usable_stack")

@@ -43,14 +43,23 @@ class CurrentSurvey:
 
     Class counts are recomputed from the merged rows of each rewritten
     partition and committed in the same step, so the acreage always agrees
-    with the rows, however often a batch is replayed.
+    with the rows, however often a batch is replayed.  Users that need only
+    the rows (merges, ledger refreshes) switch the counts off.
     """
 
-    def __init__(self, spark: SparkSession, base: str, buckets: int = 16, rules: SurveyRules = DEFAULT_RULES):
+    def __init__(
+        self,
+        spark: SparkSession,
+        base: str,
+        buckets: int = 16,
+        rules: SurveyRules = DEFAULT_RULES,
+        with_counts: bool = True,
+    ):
         self.rows_table = KeyedTable(spark, f"{base}/rows", SURVEY_SCHEMA, "objectid", buckets)
         self.counts_table = KeyedTable(spark, f"{base}/class_counts", COUNTS_SCHEMA, "ag_class", buckets)
         self.rules = rules
         self.spark = spark
+        self.with_counts = with_counts
 
     def rows(self, partitions=None) -> DataFrame:
         return self.rows_table.rows(partitions)
@@ -58,17 +67,17 @@ class CurrentSurvey:
     def merge(self, batch: DataFrame, note: str = "merge", watermark=None) -> list[str]:
         """Merge raw deliveries; a later ``loaded_at`` replaces the stored row. Returns touched partitions."""
         table = self.rows_table
-        incoming = current_rows(batch.select(*RAW_COLUMNS)).withColumn("bucket", table.bucket_of())
-        parts = [
-            KeyedTable.partition_name(r.survey_year, r.bucket)
-            for r in incoming.select("survey_year", "bucket").distinct().collect()
-        ]
+        raw = batch.select(*RAW_COLUMNS)
+        touched = raw.select("survey_year", table.bucket_of().alias("bucket")).distinct()
+        parts = [KeyedTable.partition_name(r.survey_year, r.bucket) for r in touched.collect()]
         if not parts:
             return []
         stored = table.rows(parts)
-        merged = current_rows(stored.select(*RAW_COLUMNS).unionByName(incoming.select(*RAW_COLUMNS)))
+        merged = current_rows(stored.select(*RAW_COLUMNS).unionByName(raw))
         merged = merged.withColumn("bucket", table.bucket_of())
         table.write(merged, parts, note, watermark)
+        if not self.with_counts:
+            return parts
         counts = (
             apply_survey_rules(table.rows(parts).drop("bucket"), self.rules)
             .where(F.col("ag_class").isNotNull())
