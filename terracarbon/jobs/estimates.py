@@ -11,6 +11,7 @@ from terracarbon.config import SURVEY_YEARS
 from terracarbon.jobs.inventory import ledger_for, ledger_plan
 from terracarbon.plans import estimates as est
 from terracarbon.plans import inventory as inv
+from terracarbon.session import checkpoint_dir
 from terracarbon.sources.tables import load_tables
 
 DEFAULT_YEAR = 2016
@@ -55,6 +56,7 @@ def impute_soil(pixels: DataFrame, train: DataFrame, levels: Sequence[str] = SOI
 
 def run_soil_carbon_imputation(spark: SparkSession, root: str) -> DataFrame:
     """Soil carbon for stack pixels whose soil row is missing or null."""
+    checkpoint_dir(spark)
     pixels = soil_frame(spark, root).checkpoint()
     train = pixels.where(F.col("soc0_30").isNotNull())
     targets = pixels.where(F.col("soc0_30").isNull())
@@ -98,5 +100,6 @@ def forecast_farm(rows: DataFrame, train: DataFrame, levels=FARM_LEVELS) -> Data
 
 def run_farm_class_forecast(spark: SparkSession, root: str) -> DataFrame:
     """Farm probability of every pixel of the 2019 overlay, learned from 2012 and 2016 status."""
+    checkpoint_dir(spark)
     frame = farm_frame(spark, root).checkpoint()
     return forecast_farm(frame, frame)

@@ -19,7 +19,7 @@ from terracarbon.jobs.inventory import ledger_plan
 from terracarbon.jobs.ledger_sql import LEDGER_CTES
 from terracarbon.plans import inventory as inv
 from terracarbon.plans import spatial as sp
-from terracarbon.session import output_dir
+from terracarbon.session import checkpoint_dir, output_dir
 from terracarbon.sources.exports import export_tiled, fingerprint, read_export
 from terracarbon.sources.files import write_and_read, write_table
 from terracarbon.sources.tables import load_tables
@@ -59,6 +59,7 @@ def raster_plan(
     it instead of joining the pixel tables twice.
     """
     tables = load_tables(spark, root)
+    checkpoint_dir(spark)
     overlay = ledger_plan(tables, [year]).overlay.checkpoint()
     ledger = inv.pixel_ledger(overlay, tables.soil, tables.density, tables.rates)
     points = sp.map_points(ledger.drop("survey_year"), tables.coords)
@@ -245,6 +246,7 @@ def run_class_patches(spark: SparkSession, root: str, year: int = DEFAULT_YEAR,
 
 
 def run_hex_stock_summary(spark: SparkSession, root: str, bins: int = 30, year: int = DEFAULT_YEAR) -> DataFrame:
+    checkpoint_dir(spark)
     points = sp.project_points(map_points_for(spark, root, year), keep=sp.MAP_POINT_COLUMNS).checkpoint()
     grid = sp.hex_extent(points, bins)
     if grid is None:

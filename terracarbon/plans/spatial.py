@@ -20,6 +20,7 @@ from terracarbon.config import DEFAULT_PROJECTION, LambertConformalConic
 from terracarbon.functions.columns import exact_mean, exact_sum
 from terracarbon.functions.geo import hex_centre, invalid_reason, lcc_forward, lcc_inverse, valid_lonlat
 from terracarbon.operators.lookup import sized_broadcast
+from terracarbon.session import checkpoint_dir
 
 SQ_FT_PER_ACRE = 43560.0
 
@@ -418,6 +419,7 @@ def connected_components(edges: DataFrame, max_rounds: int = 64) -> DataFrame:
     session's reliable checkpoint folder, so lineage stays short and a lost
     executor only recomputes the current round.
     """
+    checkpoint_dir(edges.sparkSession)
     current = edges.select("a", "b").distinct().checkpoint()
     for _ in range(max_rounds):
         nxt = _small_star(_large_star(current)).checkpoint()

@@ -1,15 +1,18 @@
-"""Where jobs keep the tables they write.
+"""Where jobs keep the tables they write and their checkpoints.
 
 Jobs write their outputs (ledgers, exports, quarantine folders, stream
 checkpoints) below one shared folder that every executor can reach.  It is
-taken from ``terracarbon.output.dir`` when set, else from the cluster's
-``spark.checkpoint.dir``.  Nothing here falls back to a machine-local
-temporary folder: a cluster run without either setting fails loudly.
+taken from ``terracarbon.output.dir`` when set, else from the session's
+``spark.checkpoint.dir``.  A cluster session that names neither fails
+loudly: nothing falls back to a machine-local folder there.  Only a
+``local[...]`` session, whose executors all live in this one process, gets a
+fresh scratch folder of its own when it names none.
 """
 
 from __future__ import annotations
 
 import hashlib
+import tempfile
 
 from pyspark.sql import SparkSession
 
@@ -17,19 +20,32 @@ OUTPUT_CONF = "terracarbon.output.dir"
 CHECKPOINT_CONF = "spark.checkpoint.dir"
 
 
+def _local_scratch(spark: SparkSession) -> str | None:
+    """A new scratch folder for a local session that names no shared folder; None on a cluster."""
+    if not spark.sparkContext.master.startswith("local"):
+        return None
+    scratch = tempfile.mkdtemp(prefix="terracarbon-")
+    spark.conf.set(OUTPUT_CONF, f"{scratch}/outputs")
+    if not spark.sparkContext.getCheckpointDir():
+        spark.sparkContext.setCheckpointDir(f"{scratch}/checkpoints")
+    return scratch
+
+
 def checkpoint_dir(spark: SparkSession) -> str:
-    """The reliable checkpoint folder of the session, registered with the SparkContext."""
+    """The reliable checkpoint folder of the session, registered with the SparkContext.
+
+    Call this before ``DataFrame.checkpoint()``.
+    """
     sc = spark.sparkContext
     current = sc.getCheckpointDir()
     if current:
         return current
     configured = spark.conf.get(CHECKPOINT_CONF, None) or sc.getConf().get(CHECKPOINT_CONF, None)
-    if not configured:
-        raise RuntimeError(
-            f"{CHECKPOINT_CONF} is not set; point it at a folder shared by all executors"
-        )
-    sc.setCheckpointDir(configured)
-    return sc.getCheckpointDir() or configured
+    if configured:
+        sc.setCheckpointDir(configured)
+    elif _local_scratch(spark) is None:
+        raise RuntimeError(f"{CHECKPOINT_CONF} is not set; point it at a folder shared by all executors")
+    return sc.getCheckpointDir()
 
 
 def shared_dir(spark: SparkSession) -> str:
@@ -41,16 +57,20 @@ def shared_dir(spark: SparkSession) -> str:
     configured = (
         spark.conf.get(CHECKPOINT_CONF, None) or sc.getConf().get(CHECKPOINT_CONF, None) or sc.getCheckpointDir()
     )
-    if not configured:
+    if configured:
+        return configured.rstrip("/") + "/terracarbon"
+    if _local_scratch(spark) is None:
         raise RuntimeError(f"set {OUTPUT_CONF} or {CHECKPOINT_CONF} to a shared folder")
-    return configured.rstrip("/") + "/terracarbon"
+    return spark.conf.get(OUTPUT_CONF).rstrip("/")
 
 
 def output_dir(spark: SparkSession, root: str, job: str) -> str:
     """Output folder of one job over one input root.
 
     Different input roots get different folders, so runs over two data sets
-    never overwrite each other's tables.
+    never overwrite each other's tables.  The session's checkpoint folder is
+    registered on the way, since jobs that publish tables also checkpoint.
     """
+    checkpoint_dir(spark)
     tag = hashlib.sha1(root.rstrip("/").encode()).hexdigest()[:10]
     return f"{shared_dir(spark)}/{tag}/{job}"
