@@ -1,7 +1,9 @@
 """A keyed table stored as versioned Parquet partitions, for merges and incremental refreshes.
 
 Rows are keyed by (id, survey_year) and laid out in partitions
-(survey_year, bucket), where bucket = pmod(xxhash64(id), buckets).  A merge
+(survey_year, bucket), where bucket = pmod(xxhash64(id), buckets).  The
+bucket count sets the unit a merge rewrites; choose it so one bucket-year
+is about a gigabyte (16 for a county, thousands for a continent).  A merge
 rewrites only the partitions it touches, into a new version folder, and
 then appends one commit record naming those partitions:
 
@@ -46,12 +48,23 @@ COMMIT_SCHEMA = T.StructType(
 class KeyedTable:
     """Versioned, bucketed table keyed by (``id_col``, survey_year)."""
 
-    def __init__(self, spark: SparkSession, base: str, schema: T.StructType, id_col: str, buckets: int = 16):
+    def __init__(
+        self,
+        spark: SparkSession,
+        base: str,
+        schema: T.StructType,
+        id_col: str,
+        buckets: int = 16,
+        writers_per_partition: int = 4,
+        max_rows_per_file: int = 5_000_000,
+    ):
         self.spark = spark
         self.base = base.rstrip("/")
         self.schema = schema
         self.id_col = id_col
         self.buckets = int(buckets)
+        self.writers_per_partition = int(writers_per_partition)
+        self.max_rows_per_file = int(max_rows_per_file)
 
     # -- layout ---------------------------------------------------------------
 
@@ -123,10 +136,14 @@ class KeyedTable:
         version = f"{int(time.time() * 1000)}-{uuid.uuid4().hex[:8]}"
         folder = f"{self.base}/v={version}"
         cols = [f.name for f in self.schema.fields] + ["bucket"]
+        # Each partition is written by several tasks (a hash of the id picks one), and
+        # files are capped in rows, so no single task or file holds a whole partition.
+        writer = F.pmod(F.xxhash64(F.col(self.id_col), F.lit(7)), F.lit(self.writers_per_partition))
         (
             rows.select(*cols)
-            .repartition("survey_year", "bucket")
+            .repartition("survey_year", "bucket", writer)
             .write.mode("errorifexists")
+            .option("maxRecordsPerFile", self.max_rows_per_file)
             .partitionBy("survey_year", "bucket")
             .parquet(folder)
         )
