@@ -98,6 +98,11 @@ def run_farm_crop_mix(spark: SparkSession, root: str, years: Sequence[int] = SUR
     return rp.crop_mix(normalized)
 
 
+def run_soil_stock_by_map_unit(spark: SparkSession, root: str, year: int = DEFAULT_YEAR) -> DataFrame:
+    """Where soil carbon sits: stock per soil map unit and land class for one survey year."""
+    return rp.soil_stock_by_map_unit(ledger_for(spark, root, [year]), load_tables(spark, root).soil)
+
+
 def legacy_ledger(spark: SparkSession, root: str, year: int = DEFAULT_YEAR) -> DataFrame:
     """Pixel ledger of the earlier method: layer classes, survey-only nitrogen, t CO2e, no soil."""
     t = load_tables(spark, root)
@@ -360,3 +365,15 @@ SELECT survey_year, ag_class, crop, count(*) AS pixels, {acres_sql('count(*)')}
 FROM crops WHERE crop <> '' AND survey_year IN (2012, 2016, 2019) GROUP BY ALL
 """
 )
+
+SOIL_STOCK_BY_MAP_UNIT_SQL = (
+    LEDGER_CTES
+    + f"""
+SELECT s.mukey, l.land_class, count(*) AS pixels, {acres_sql('count(*)')} AS acres,
+       {zero_sum_sql('l.soil_t_c')} AS soil_t_c,
+       {zero_sum_sql('l.soil_t_c')} / ({acres_sql('count(*)')}) AS soil_per_acre
+FROM ledger l JOIN soil_points s ON s.pointid = l.pointid
+WHERE l.survey_year = 2016
+GROUP BY s.mukey, l.land_class
+"""
+)

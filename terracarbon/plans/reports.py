@@ -375,3 +375,24 @@ def crop_mix(survey_rows: DataFrame, separator: str = "; ", factors: Factors = D
     return counts.select(
         "survey_year", "ag_class", "crop", "pixels", acres_of("pixels", factors.pixel_m2, factors.acre_m2).alias("acres")
     )
+
+
+def soil_stock_by_map_unit(ledger: DataFrame, soil: DataFrame, factors: Factors = DEFAULT_FACTORS) -> DataFrame:
+    """Soil carbon per (soil map unit, land class): pixels, acres, total and per-acre soil stock.
+
+    Ledger pixels all have a soil row, so every pixel has its map unit; the
+    join is on the pixel id, which both sides are already keyed by.
+    """
+    units = ledger.join(soil.select("pointid", "mukey"), "pointid")
+    sums = units.groupBy("mukey", "land_class").agg(
+        F.count(F.lit(1)).alias("pixels"), sum_or_zero("soil_t_c").alias("soil_t_c")
+    )
+    acres = acres_of("pixels", factors.pixel_m2, factors.acre_m2)
+    return sums.select(
+        "mukey",
+        "land_class",
+        "pixels",
+        acres.alias("acres"),
+        "soil_t_c",
+        F.try_divide(F.col("soil_t_c"), acres).alias("soil_per_acre"),
+    )

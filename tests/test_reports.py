@@ -29,6 +29,7 @@ CASES = [
     ("stack_quarantine_report", J.run_stack_quarantine_report, J.STACK_QUARANTINE_REPORT_SQL, ["objectid"]),
     ("class_storage_intensity", J.run_class_storage_intensity, J.CLASS_STORAGE_INTENSITY_SQL, ["survey_year", "land_class"]),
     ("farm_crop_mix", J.run_farm_crop_mix, J.FARM_CROP_MIX_SQL, ["survey_year", "ag_class", "crop"]),
+    ("soil_stock_by_map_unit", J.run_soil_stock_by_map_unit, J.SOIL_STOCK_BY_MAP_UNIT_SQL, ["mukey", "land_class"]),
 ]
 
 
