@@ -19,6 +19,12 @@ from pyspark.sql import SparkSession
 OUTPUT_CONF = "terracarbon.output.dir"
 CHECKPOINT_CONF = "spark.checkpoint.dir"
 
+# Layout version of the tables jobs keep between runs (merge tables, stream
+# state, exports).  It is part of every output path, so a release that
+# changes what those tables hold starts from fresh folders instead of
+# resuming state written by an earlier layout.
+STATE_LAYOUT = "s1"
+
 
 def _local_scratch(spark: SparkSession) -> str | None:
     """A new scratch folder for a local session that names no shared folder; None on a cluster."""
@@ -73,4 +79,4 @@ def output_dir(spark: SparkSession, root: str, job: str) -> str:
     """
     checkpoint_dir(spark)
     tag = hashlib.sha1(root.rstrip("/").encode()).hexdigest()[:10]
-    return f"{shared_dir(spark)}/{tag}/{job}"
+    return f"{shared_dir(spark)}/{STATE_LAYOUT}/{tag}/{job}"
