@@ -71,16 +71,18 @@ def build_ledger(
     """Write stack, quarantine, overlay and ledger tables; return (overlay, ledger) as read back.
 
     Each written table cuts the lineage, so a lost executor only recomputes
-    the stage it was running, and the stack is computed once for both the
-    quarantine report and the overlay.
+    the stage it was running.  The stack is written with its per-pointid row
+    count, so the quarantine report and the overlay are filters of one
+    written table and the stack is shuffled by pointid once.
     """
     tables = load_tables(spark, root)
     stack = inv.vegetation_stack(tables.evc, tables.evh, tables.evt, tables.veg_groups, tables.evt_reclass)
-    stack = write_and_read(stack, f"{out}/vegetation_stack")
-    plan = ledger_plan(tables, years, factors, stack=stack)
-    write_table(plan.quarantined, f"{out}/quarantine/repeated_pointids")
+    counted = write_and_read(inv.count_pointid_rows(stack), f"{out}/vegetation_stack")
+    usable, quarantined = inv.split_counted(counted)
+    write_table(quarantined, f"{out}/quarantine/repeated_pointids")
+    survey = inv.normalize_survey(tables.survey, years)
     year_filter = F.col("survey_year").isin(*years)
-    overlay = write_and_read(plan.overlay, f"{out}/overlay", ["survey_year"]).where(year_filter)
+    overlay = write_and_read(inv.overlay_landcover(usable, survey), f"{out}/overlay", ["survey_year"]).where(year_filter)
     ledger = inv.pixel_ledger(overlay, tables.soil, tables.density, tables.rates, factors)
     ledger = write_and_read(ledger, f"{out}/pixel_ledger", ["survey_year"]).where(year_filter)
     return overlay, ledger

@@ -140,22 +140,30 @@ VEGETATION_STACK_COLUMNS = [
 ]
 
 
-def split_repeated_pointids(stack: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """(usable, quarantined) stack rows.
+def count_pointid_rows(stack: DataFrame) -> DataFrame:
+    """Stack rows that have a pointid, each with ``pointid_rows``: how many stack rows carry that pointid.
 
-    Rows without a pointid cannot be overlaid.  A pointid carried by more
-    than one stack row is ambiguous and all its rows are quarantined.  The
-    count runs as a window partitioned by pointid, which is the partitioning
-    the survey join needs next, so it adds no shuffle of its own.
+    Rows without a pointid cannot be overlaid and are left out.  The count
+    runs as a window partitioned by pointid, which is the partitioning the
+    survey join needs next, so it adds no shuffle of its own.
     """
-    counted = stack.where(F.col("pointid").isNotNull()).withColumn(
-        "_rows", F.count(F.lit(1)).over(Window.partitionBy("pointid"))
+    return stack.where(F.col("pointid").isNotNull()).withColumn(
+        "pointid_rows", F.count(F.lit(1)).over(Window.partitionBy("pointid"))
     )
-    usable = counted.where(F.col("_rows") == 1).drop("_rows")
-    quarantined = counted.where(F.col("_rows") > 1).drop("_rows")
+
+
+def split_counted(counted: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """(usable, quarantined) rows of a counted stack: a pointid on more than one row is ambiguous."""
+    usable = counted.where(F.col("pointid_rows") == 1).drop("pointid_rows")
+    quarantined = counted.where(F.col("pointid_rows") > 1).drop("pointid_rows")
     return usable, quarantined
 
 
+def split_repeated_pointids(stack: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """(usable, quarantined) stack rows; all rows of a pointid carried more than once are quarantined."""
+    return split_counted(count_pointid_rows(stack))
+
+
 # ---------------------------------------------------------------------------
 # Farm survey
 
