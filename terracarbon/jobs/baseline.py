@@ -67,15 +67,18 @@ def _export_csv(spark: SparkSession, df: DataFrame, path: str, schema: str) -> D
 
 
 def run_rangeland_estimate(spark: SparkSession, root: str, params: RangelandParams = RangelandParams()) -> DataFrame:
+    """Rangeland stocks per survey year from blended grassland and shrubland per-acre stocks."""
     _, inventory = _working_lands_and_inventory(spark, root, params)
     return bl.rangeland_estimate(inventory, params)
 
 
 def run_working_lands_panel(spark: SparkSession, root: str) -> DataFrame:
+    """Yearly farm-class rows and rangeland rows stacked into one panel, without totals."""
     return panel_for(spark, root)
 
 
 def run_storage_intensity(spark: SparkSession, root: str) -> DataFrame:
+    """Per-acre stocks and N2O of every working-land class and survey year."""
     return bl.storage_intensity(panel_for(spark, root))
 
 
@@ -86,11 +89,13 @@ def run_observed_series(spark: SparkSession, root: str, out: str | None = None)
 
 
 def run_observed_series_wide(spark: SparkSession, root: str) -> DataFrame:
+    """The observed panel as one row per survey year and one column per measure and class."""
     observed = observed_for(spark, root).where(F.col("land_class") != ALL_CLASSES)
     return bl.series_to_wide(observed)
 
 
 def run_trend_coefficients(spark: SparkSession, root: str) -> DataFrame:
+    """Least-squares line of value on year for every working-lands measure and class."""
     return coefficients_for(spark, root)
 
 
@@ -101,15 +106,18 @@ def run_baseline_projection(spark: SparkSession, root: str, out: str | None = No
 
 
 def run_baseline_projection_wide(spark: SparkSession, root: str) -> DataFrame:
+    """The baseline projection as one row per prediction year and one column per measure and class."""
     predicted = predicted_for(spark, root).where(F.col("land_class") != ALL_CLASSES)
     return bl.series_to_wide(predicted)
 
 
 def run_annual_projection(spark: SparkSession, root: str, first_year: int = 2012, last_year: int = 2050) -> DataFrame:
+    """Every working-lands trend line evaluated for each calendar year of a range."""
     return bl.annual_projection(coefficients_for(spark, root), first_year, last_year)
 
 
 def run_fit_vs_observed(spark: SparkSession, root: str) -> DataFrame:
+    """Observed and fitted values of every working-lands series and year, with residuals."""
     panel = panel_for(spark, root)
     observed = observed_for(spark, root, panel)
     return bl.fit_vs_observed(observed, bl.baseline_projection(bl.trend_coefficients(observed)))
@@ -124,6 +132,7 @@ def stock_series_for(spark: SparkSession, root: str, series: str = "observed", p
 
 
 def run_stock_series(spark: SparkSession, root: str, series: str = "observed") -> DataFrame:
+    """Dashboard series with display labels, net replaced by total stock."""
     return stock_series_for(spark, root, series)
 
 
@@ -140,10 +149,12 @@ def run_splice_forecast(spark: SparkSession, root: str, forecast_year: int = 203
 def run_composition_units(
     spark: SparkSession, root: str, year: int = 2019, variable: str = "acres", units: int = 200
 ) -> DataFrame:
+    """Each working-land class's share of a measure and that share in half-percent units summing to 200."""
     return bl.composition_units(observed_for(spark, root), year, variable, units)
 
 
 def run_pct_change_by_class(spark: SparkSession, root: str) -> DataFrame:
+    """Relative change of every working-lands measure and class from the previous survey year."""
     return bl.pct_change(observed_for(spark, root))
 
 

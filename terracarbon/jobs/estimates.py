@@ -18,10 +18,12 @@ DEFAULT_YEAR = 2016
 
 
 def run_approx_stock_quantiles(spark: SparkSession, root: str, year: int = DEFAULT_YEAR) -> DataFrame:
+    """Exact pixel counts and approximate deciles and median of per-pixel total stock per land class."""
     return est.stock_quantiles(ledger_for(spark, root, [year]))
 
 
 def run_approx_distinct_strata(spark: SparkSession, root: str, years: Sequence[int] = SURVEY_YEARS) -> DataFrame:
+    """Estimated distinct pixels and stratum keys per survey year and land class (HLL sketches)."""
     return est.approx_distinct(ledger_plan(load_tables(spark, root), years).overlay)
 
 

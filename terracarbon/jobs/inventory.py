@@ -125,6 +125,7 @@ def run_pixel_ledger(spark: SparkSession, root: str, year: int = 2016, out: str
 
 
 def run_vegetation_stack(spark: SparkSession, root: str) -> DataFrame:
+    """Cover, height and type layers joined per pixel with groups, stratum key, class and nitrogen category."""
     t = load_tables(spark, root)
     return inv.vegetation_stack(t.evc, t.evh, t.evt, t.veg_groups, t.evt_reclass).select(
         *inv.VEGETATION_STACK_COLUMNS
@@ -132,10 +133,12 @@ def run_vegetation_stack(spark: SparkSession, root: str) -> DataFrame:
 
 
 def run_normalize_survey(spark: SparkSession, root: str) -> DataFrame:
+    """One current, rule-normalized farm class, nitrogen category and source per pixel and year."""
     return inv.normalize_survey(load_tables(spark, root).survey)
 
 
 def run_overlay_landcover(spark: SparkSession, root: str, year: int = 2016) -> DataFrame:
+    """Final land class, stratum key, nitrogen category and source of every overlaid pixel of a year."""
     return overlay_for(spark, root, [year]).drop("survey_year")
 
 
@@ -149,6 +152,7 @@ def run_class_map(spark: SparkSession, root: str, year: int = 2016, out: str | N
 
 
 def run_class_acreage(spark: SparkSession, root: str, year: int = 2016) -> DataFrame:
+    """Pixels and acres of each land class for one survey year, with a Total row."""
     return inv.class_acreage(ledger_for(spark, root, [year]))
 
 

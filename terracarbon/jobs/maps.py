@@ -91,22 +91,27 @@ def run_make_points(spark: SparkSession, root: str, out: str | None = None) -> D
 
 
 def run_projected_points(spark: SparkSession, root: str) -> DataFrame:
+    """Planar coordinates (US survey feet) of every placeable pixel point."""
     return sp.project_points(sp.valid_points(load_tables(spark, root).coords))
 
 
 def run_boundary_lonlat(spark: SparkSession, root: str) -> DataFrame:
+    """Longitude and latitude of the projected boundary vertices, for web maps."""
     return sp.unproject_vertices(load_tables(spark, root).boundary)
 
 
 def run_grid_extent(spark: SparkSession, root: str, resolution: float = DEFAULT_RESOLUTION) -> DataFrame:
+    """Bounding box of the projected pixel points and the square grid laid over it."""
     return extent_for(spark, root, resolution)
 
 
 def run_map_points(spark: SparkSession, root: str, year: int = DEFAULT_YEAR) -> DataFrame:
+    """Ledger pixels with placeable coordinates, total stock and stock net of emissions."""
     return map_points_for(spark, root, year)
 
 
 def run_landclass_codes(spark: SparkSession, root: str, year: int = DEFAULT_YEAR) -> DataFrame:
+    """Land classes of the year's overlay numbered 1..n in binary string order, for raster codes."""
     return sp.landclass_codes(ledger_plan(load_tables(spark, root), [year]).overlay)
 
 
@@ -182,6 +187,7 @@ def run_raster_tile_export(
 
 
 def run_raster_legend(spark: SparkSession, root: str, year: int = DEFAULT_YEAR) -> DataFrame:
+    """Class codes present in the class raster with their land-class names."""
     plan = raster_plan(spark, root, year)
     if plan.raster is None:
         return plan.codes.limit(0)
@@ -191,6 +197,7 @@ def run_raster_legend(spark: SparkSession, root: str, year: int = DEFAULT_YEAR)
 def run_raster_cell_centres(
     spark: SparkSession, root: str, year: int = DEFAULT_YEAR, resolution: float = DEFAULT_RESOLUTION
 ) -> DataFrame:
+    """Centre coordinates, class code and mean stock of every non-empty raster cell."""
     plan = raster_plan(spark, root, year, resolution)
     if plan.raster is None:
         return sp.cell_centres(_empty_raster(spark), sp.RasterGrid(0.0, 0.0, resolution, 1, 1))
@@ -198,18 +205,22 @@ def run_raster_cell_centres(
 
 
 def run_raster_coarsen(spark: SparkSession, root: str, factor: int = 4, year: int = DEFAULT_YEAR) -> DataFrame:
+    """The rasters with f x f blocks merged: mean of cell means and the most common class."""
     return sp.coarsen(raster_for(spark, root, year), factor)
 
 
 def run_raster_refine(spark: SparkSession, root: str, factor: int = 2, year: int = DEFAULT_YEAR) -> DataFrame:
+    """The rasters with every cell split into f x f cells carrying the same values."""
     return sp.refine(raster_for(spark, root, year), factor)
 
 
 def run_raster_mask(spark: SparkSession, root: str, year: int = DEFAULT_YEAR) -> DataFrame:
+    """Raster cells holding surveyed farmland, values unchanged."""
     return sp.mask_to_farmland(raster_for(spark, root, year))
 
 
 def run_top_stock_cells(spark: SparkSession, root: str, k: int = 100, year: int = DEFAULT_YEAR) -> DataFrame:
+    """The k raster cells with the highest mean total stock, for hot-spot maps."""
     return sp.top_cells(raster_for(spark, root, year), k)
 
 
@@ -237,6 +248,7 @@ def run_raster_pyramid(spark: SparkSession, root: str, year: int = DEFAULT_YEAR,
 
 
 def run_class_patches(spark: SparkSession, root: str, year: int = DEFAULT_YEAR, resolution: float = DEFAULT_RESOLUTION) -> DataFrame:
+    """Edge-connected patches of one land class on the class raster, with size and top-left cell."""
     plan = _materialized_raster(spark, root, year, resolution)
     if plan.raster is None:
         return spark.createDataFrame(
@@ -246,6 +258,7 @@ def run_class_patches(spark: SparkSession, root: str, year: int = DEFAULT_YEAR,
 
 
 def run_hex_stock_summary(spark: SparkSession, root: str, bins: int = 30, year: int = DEFAULT_YEAR) -> DataFrame:
+    """Point count and mean total stock per hexagon, about thirty hexagons across the county."""
     checkpoint_dir(spark)
     points = sp.project_points(map_points_for(spark, root, year), keep=sp.MAP_POINT_COLUMNS).checkpoint()
     grid = sp.hex_extent(points, bins)

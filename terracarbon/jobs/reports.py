@@ -18,61 +18,75 @@ DEFAULT_YEAR = 2016
 
 
 def run_practice_potential(spark: SparkSession, root: str) -> DataFrame:
+    """Full-adoption CO2e potential of all practices summed by crop, for 2016 and 2030 acres."""
     return rp.practice_potential(load_tables(spark, root).practices)
 
 
 def run_adoption_scenarios(spark: SparkSession, root: str) -> DataFrame:
+    """CO2e of every practice at 25, 50, 75 and 100 % adoption on 2016 and 2030 crop acres."""
     return rp.adoption_scenarios(load_tables(spark, root).practices)
 
 
 def run_practice_coefficients(spark: SparkSession, root: str) -> DataFrame:
+    """Long per-acre carbon and N2O coefficients by crop and practice code, orchards left out."""
     return rp.practice_coefficients(load_tables(spark, root).practices)
 
 
 def run_lookup_gaps(spark: SparkSession, root: str) -> DataFrame:
+    """Type labels of the type layer that have no group in the type lookup, with pixel counts."""
     t = load_tables(spark, root)
     return rp.lookup_gaps(t.evt, t.veg_groups)
 
 
 def run_distinct_label_counts(spark: SparkSession, root: str) -> DataFrame:
+    """Rows, distinct labels (null counted once) and null presence of each vegetation layer."""
     t = load_tables(spark, root)
     return rp.distinct_label_counts([("cover", t.evc, "classnames"), ("height", t.evh, "classnames"), ("type", t.evt, "evt_name")])
 
 
 def run_county_total_stock(spark: SparkSession, root: str, years: Sequence[int] = SURVEY_YEARS) -> DataFrame:
+    """County totals of stocks, N2O and pixels per survey year, without the urban-tree addition."""
     return rp.county_totals(ledger_for(spark, root, years))
 
 
 def run_source_split_summary(spark: SparkSession, root: str, year: int = DEFAULT_YEAR) -> DataFrame:
+    """Acres, stocks and emissions of each land class split by data source."""
     return rp.source_split(ledger_for(spark, root, [year]))
 
 
 def run_emissions_by_nitrogen_category(spark: SparkSession, root: str, years: Sequence[int] = SURVEY_YEARS) -> DataFrame:
+    """Pixels, acres and fertilizer N2O per survey year and nitrogen category, with rate coverage."""
     return rp.emissions_by_nitrogen(ledger_for(spark, root, years), load_tables(spark, root).rates)
 
 
 def run_missing_density_strata(spark: SparkSession, root: str, year: int = DEFAULT_YEAR) -> DataFrame:
+    """Stratum keys whose pixels get no aboveground carbon, and whether the lookup lacks or nulls them."""
     return rp.missing_density_strata(ledger_for(spark, root, [year]), load_tables(spark, root).density)
 
 
 def run_pixel_stock_histogram(spark: SparkSession, root: str, year: int = DEFAULT_YEAR, width: float = 0.1) -> DataFrame:
+    """Pixels per land class and per-pixel total-stock bin, for distribution charts."""
     return rp.stock_histogram(ledger_for(spark, root, [year]), width)
 
 
 def run_class_order_by_intensity(spark: SparkSession, root: str, year: int = DEFAULT_YEAR) -> DataFrame:
+    """Land classes ranked by mean carbon stock per pixel, for chart ordering."""
     return rp.class_order_by_intensity(ledger_for(spark, root, [year]))
 
 
 def run_formatted_inventory_report(spark: SparkSession, root: str, year: int = DEFAULT_YEAR) -> DataFrame:
+    """Report text of the inventory: separators, two decimals and acre shares as percent labels."""
     return rp.formatted_inventory(run_landscape_inventory(spark, root, year))
 
 
 def run_land_class_transitions(spark: SparkSession, root: str) -> DataFrame:
+    """Pixel land-class change matrix between consecutive survey years, in pixels and acres."""
     years = sorted({y for pair in rp.YEAR_PAIRS for y in pair})
     return rp.land_class_transitions(ledger_plan(load_tables(spark, root), years).overlay)
 
 
 def run_stock_change_by_class(spark: SparkSession, root: str) -> DataFrame:
+    """Change in acres and total stock of every land class between consecutive survey years."""
     return rp.stock_change(run_multi_year_landscape_inventory(spark, root))
 
 
@@ -85,6 +99,7 @@ def run_stack_quarantine_report(spark: SparkSession, root: str) -> DataFrame:
 
 
 def run_class_storage_intensity(spark: SparkSession, root: str) -> DataFrame:
+    """Per-acre stocks and N2O of every land class and the Total row per survey year."""
     return rp.class_storage_intensity(run_multi_year_landscape_inventory(spark, root))
 
 
@@ -115,6 +130,7 @@ def legacy_ledger(spark: SparkSession, root: str, year: int = DEFAULT_YEAR) -> D
 
 
 def run_legacy_inventory(spark: SparkSession, root: str, year: int = DEFAULT_YEAR) -> DataFrame:
+    """The earlier inventory method: layer classes, 1 % nitrogen loss, t CO2e, no soil, with totals."""
     return rp.legacy_inventory(legacy_ledger(spark, root, year))
 
 

@@ -66,20 +66,24 @@ def run_survey_upsert(
 
 
 def run_layer_key_audit(spark: SparkSession, root: str) -> DataFrame:
+    """Id integrity of the layer, survey, soil and coordinate tables before an inventory run."""
     t = load_tables(spark, root)
     return sv.key_audit(t.evc, t.evh, t.evt, t.survey, t.soil, t.coords)
 
 
 def run_late_correction_report(spark: SparkSession, root: str) -> DataFrame:
+    """How late corrections moved pixel-years from the first delivered class to the current one."""
     return sv.late_corrections(load_tables(spark, root).survey)
 
 
 def run_survey_load_monitor(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Daily delivery monitor from the survey stream: rows, distinct pixels and late rows."""
     out = out or output_dir(spark, root, "survey_load_monitor")
     return run_load_monitor_stream(spark, table_path(root, "farm_survey"), out)
 
 
 def run_survey_stream_farm_acreage(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Farm-class acreage kept current from the survey stream, corrections replacing earlier rows."""
     out = out or output_dir(spark, root, "survey_stream")
     return run_farm_acreage_stream(spark, table_path(root, "farm_survey"), out)
 
