@@ -148,12 +148,5 @@ class LambertConformalConic:
         return n, self.a * big_f, rho0
 
 
-@dataclass(frozen=True)
-class Grid:
-    """Square raster grid laid over projected points."""
-
-    resolution: float = 300.0
-
-
 DEFAULT_FACTORS = Factors()
 DEFAULT_PROJECTION = LambertConformalConic()

@@ -32,12 +32,11 @@ def write_and_read(df: DataFrame, path: str, partition_by: Sequence[str] = ()) -
 
 
 def write_csv(df: DataFrame, path: str) -> None:
-    """Headed CSV folder, null written as ``NA``, replacing earlier output."""
+    """Headed CSV folder, null written as ``NA`` and blank text as ``""``, replacing earlier output."""
     (
         df.write.mode("overwrite")
         .option("header", True)
         .option("nullValue", "NA")
-        .option("emptyValue", "")
         .option("escape", '"')
         .option("ignoreLeadingWhiteSpace", False)
         .option("ignoreTrailingWhiteSpace", False)
