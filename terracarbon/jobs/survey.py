@@ -127,8 +127,9 @@ def refresh_ledger(
     """
     tables = load_tables(spark, root)
     schema = spark.createDataFrame([], LEDGER_SCHEMA_DDL).schema
-    ledger = KeyedTable(spark, f"{base}/ledger", schema, "pointid")
     current = CurrentSurvey(spark, f"{base}/current_survey", with_counts=False)
+    # The ledger is bucketed like the survey table, so a pixel-year has the same partition in both.
+    ledger = KeyedTable(spark, f"{base}/ledger", schema, "pointid", current.rows_table.buckets)
     stack = inv.vegetation_stack(tables.evc, tables.evh, tables.evt, tables.veg_groups, tables.evt_reclass)
     usable, _ = inv.split_repeated_pointids(stack)
     usable = write_and_read(usable, f"{base}/usable_stack")

@@ -41,9 +41,12 @@ COMMIT_SCHEMA = T.StructType(
         T.StructField("present", T.ArrayType(T.StringType())),
         T.StructField("note", T.StringType()),
         T.StructField("watermark", T.LongType()),
+        T.StructField("buckets", T.IntegerType()),
     ]
 )
 
+BUCKETS_CONF = "terracarbon.merge.buckets"
+
 
 class KeyedTable:
     """Versioned, bucketed table keyed by (``id_col``, survey_year)."""
@@ -54,7 +57,7 @@ class KeyedTable:
         base: str,
         schema: T.StructType,
         id_col: str,
-        buckets: int = 16,
+        buckets: int | None = None,
         writers_per_partition: int = 4,
         max_rows_per_file: int = 5_000_000,
     ):
@@ -62,7 +65,11 @@ class KeyedTable:
         self.base = base.rstrip("/")
         self.schema = schema
         self.id_col = id_col
-        self.buckets = int(buckets)
+        # An existing table keeps the bucket count it was created with; a new one takes the
+        # argument, else the session's terracarbon.merge.buckets, else 16.
+        stored = self.commits().agg(F.max("buckets")).first()[0]
+        chosen = buckets if buckets is not None else int(spark.conf.get(BUCKETS_CONF, "16"))
+        self.buckets = int(stored) if stored else int(chosen)
         self.writers_per_partition = int(writers_per_partition)
         self.max_rows_per_file = int(max_rows_per_file)
 
@@ -152,7 +159,7 @@ class KeyedTable:
         append_log(
             self.spark,
             f"{self.base}/_commits",
-            [(version, time.time(), list(partitions), present, note, watermark)],
+            [(version, time.time(), list(partitions), present, note, watermark, self.buckets)],
             COMMIT_SCHEMA,
         )
         return version

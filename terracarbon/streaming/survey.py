@@ -51,12 +51,14 @@ class CurrentSurvey:
         self,
         spark: SparkSession,
         base: str,
-        buckets: int = 16,
+        buckets: int | None = None,
         rules: SurveyRules = DEFAULT_RULES,
         with_counts: bool = True,
     ):
         self.rows_table = KeyedTable(spark, f"{base}/rows", SURVEY_SCHEMA, "objectid", buckets)
-        self.counts_table = KeyedTable(spark, f"{base}/class_counts", COUNTS_SCHEMA, "ag_class", buckets)
+        self.counts_table = KeyedTable(
+            spark, f"{base}/class_counts", COUNTS_SCHEMA, "ag_class", self.rows_table.buckets
+        )
         self.rules = rules
         self.spark = spark
         self.with_counts = with_counts

@@ -117,3 +117,21 @@ def test_stream_stopped_mid_way_resumes_without_double_counting(spark, tmp_path,
     assert_same_rows(acreage.toPandas(), duck_frame(root, J.SURVEY_STREAM_FARM_ACREAGE_SQL), ["survey_year", "ag_class"])
     monitor = run_load_monitor_stream(spark, str(source), monitor_out, max_files_per_trigger=2)
     assert_same_rows(monitor.toPandas(), duck_frame(root, J.SURVEY_LOAD_MONITOR_SQL), ["window_start", "survey_year"])
+
+
+def test_bucket_count_is_fixed_when_the_table_is_created(spark, tmp_path):
+    from terracarbon.sources.keyed_table import BUCKETS_CONF
+
+    root = data_root("sf0.001")
+    expected = duck_frame(root, J.SURVEY_UPSERT_SQL)
+    spark.conf.set(BUCKETS_CONF, "4")
+    try:
+        got = J.run_survey_upsert(spark, root, out=str(tmp_path)).toPandas()
+        assert sorted(got.columns) == sorted(expected.columns)
+        spark.conf.set(BUCKETS_CONF, "32")
+        again = J.run_survey_upsert(spark, root, out=str(tmp_path)).toPandas()
+    finally:
+        spark.conf.unset(BUCKETS_CONF)
+    assert_same_rows(again, expected, ["objectid", "survey_year"])
+    folders = {p.name for p in tmp_path.glob("cutoff=*/rows/v=*/survey_year=*/bucket=*")}
+    assert folders and folders <= {f"bucket={b}" for b in range(4)}
