@@ -39,7 +39,7 @@ def main(argv: list[str] | None = None) -> int:
     run.add_argument("job")
     run.add_argument("--root", required=True, help="folder holding one Parquet table per raw table")
     run.add_argument("--show", type=int, default=0, help="print this many result rows")
-    run.add_argument("--write", help="also write the result as Parquet to this folder (replaced)")
+    run.add_argument("--write", help="also write the result as Parquet to this new folder (must not exist)")
     args = parser.parse_args(argv)
 
     jobs = available()
@@ -56,7 +56,7 @@ def main(argv: list[str] | None = None) -> int:
     spark = SparkSession.builder.appName(f"terracarbon-{args.job}").getOrCreate()
     result = jobs[args.job](spark, args.root)
     if args.write:
-        result.write.mode("overwrite").parquet(args.write)
+        result.write.mode("errorifexists").parquet(args.write)
     if args.show:
         result.show(args.show, truncate=False)
     if not args.write and not args.show:

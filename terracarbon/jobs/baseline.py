@@ -55,14 +55,14 @@ def predicted_for(
 
 
 def _export_csv(spark: SparkSession, df: DataFrame, path: str, schema: str) -> DataFrame:
-    write_csv(df, path)
+    written = write_csv(df, path)
     return (
         spark.read.schema(schema)
         .option("header", True)
         .option("nullValue", "NA")
         .option("ignoreLeadingWhiteSpace", False)
         .option("ignoreTrailingWhiteSpace", False)
-        .csv(path)
+        .csv(written)
     )
 
 

@@ -147,8 +147,7 @@ def run_class_map(spark: SparkSession, root: str, year: int = 2016, out: str | N
     out = out or output_dir(spark, root, "inventory")
     class_map = overlay_for(spark, root, [year]).select("pointid", "land_class")
     path = f"{out}/class_map/survey_year={year}"
-    write_csv(class_map, path)
-    return read_csv(spark, path, CLASS_MAP_SCHEMA)
+    return read_csv(spark, write_csv(class_map, path), CLASS_MAP_SCHEMA)
 
 
 def run_class_acreage(spark: SparkSession, root: str, year: int = 2016) -> DataFrame:

@@ -23,7 +23,7 @@ CHECKPOINT_CONF = "spark.checkpoint.dir"
 # state, exports).  It is part of every output path, so a release that
 # changes what those tables hold starts from fresh folders instead of
 # resuming state written by an earlier layout.
-STATE_LAYOUT = "s2"
+STATE_LAYOUT = "s3"
 
 
 def _local_scratch(spark: SparkSession) -> str | None:

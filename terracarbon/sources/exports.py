@@ -2,20 +2,21 @@
 
 An export lives below one base folder:
 
-    <base>/v=<version>/cells/tile_row=<r>/tile_col=<c>/   cell rows of one tile
-    <base>/v=<version>/grid/                            grid parameters
-    <base>/v=<version>/legend/                          class legend
-    <base>/_started/                                    log: version, fingerprint
-    <base>/_bands/                                      log: version, tile_row written
-    <base>/_committed/                                  log: version, fingerprint
+    <base>/v=<version>/cells/tile_row=<r>/run=<run>/tile_col=<c>/   cell rows of one band of tiles
+    <base>/v=<version>/<side table>/run=<run>/                      grid parameters, class legend
+    <base>/_started/                                                log: version, fingerprint
+    <base>/_bands/                                                  log: version, tile_row, run
+    <base>/_committed/                                              log: version, fingerprint, run
 
 Logs are append-only tables of one-row files, so adding an entry never
 rewrites another.  Readers take the latest committed version: a new export
-becomes visible only after every band and both side tables are written, and
+becomes visible only after every band and the side tables are written, and
 a reader never sees a half-written version.  An export that stops is resumed
-by the next run with the same fingerprint; bands already logged as written
-are skipped, the others are rewritten.  Nothing here deletes an earlier
-version; retention is left to the operator of the storage.
+by the next run with the same fingerprint: bands already logged as written
+are kept, the others are written again into the new run's own folders, and
+the logs say which run's copy of each band counts.  Nothing here deletes or
+overwrites what an earlier run wrote; retention is left to the operator of
+the storage.
 """
 
 from __future__ import annotations
@@ -29,15 +30,23 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from terracarbon.sources.files import run_id
+
 _STARTED = T.StructType(
     [
         T.StructField("version", T.StringType()),
         T.StructField("fingerprint", T.StringType()),
         T.StructField("at", T.DoubleType()),
+        T.StructField("run", T.StringType()),
     ]
 )
 _BANDS = T.StructType(
-    [T.StructField("version", T.StringType()), T.StructField("tile_row", T.LongType())]
+    [
+        T.StructField("version", T.StringType()),
+        T.StructField("tile_row", T.LongType()),
+        T.StructField("run", T.StringType()),
+        T.StructField("at", T.DoubleType()),
+    ]
 )
 
 
@@ -57,9 +66,13 @@ def fingerprint(*parts: object) -> str:
     return hashlib.sha1("|".join(str(p) for p in parts).encode()).hexdigest()[:16]
 
 
+def _committed(spark: SparkSession, base: str):
+    return read_log(spark, f"{base}/_committed", _STARTED).orderBy(F.col("at").desc()).first()
+
+
 def committed_version(spark: SparkSession, base: str) -> str | None:
     """Latest committed version of the export at ``base``."""
-    row = read_log(spark, f"{base}/_committed", _STARTED).orderBy(F.col("at").desc()).first()
+    row = _committed(spark, base)
     return None if row is None else row.version
 
 
@@ -72,10 +85,17 @@ def _resume_or_start(spark: SparkSession, base: str, print_: str) -> str:
         return row.version
     now = time.time()
     version = f"{int(now * 1000)}-{print_[:8]}"
-    append_log(spark, f"{base}/_started", [(version, print_, now)], _STARTED)
+    append_log(spark, f"{base}/_started", [(version, print_, now, run_id(spark))], _STARTED)
     return version
 
 
+def _band_runs(spark: SparkSession, base: str, version: str) -> dict[int, str]:
+    """tile_row -> run whose copy of that band counts (the latest logged), for one version."""
+    bands = read_log(spark, f"{base}/_bands", _BANDS).where(F.col("version") == version)
+    latest = bands.groupBy("tile_row").agg(F.max_by("run", "at").alias("run"))
+    return {int(r.tile_row): r.run for r in latest.collect()}
+
+
 def export_tiled(
     spark: SparkSession,
     cells: DataFrame,
@@ -91,13 +111,11 @@ def export_tiled(
     """
     version = _resume_or_start(spark, base, print_)
     root = f"{base}/v={version}"
+    run = run_id(spark)
     t = F.lit(int(tile)).cast("bigint")
     tiled = cells.withColumns({"tile_row": F.floor(F.col("row") / t), "tile_col": F.floor(F.col("col") / t)})
     bands = [r.tile_row for r in tiled.select("tile_row").distinct().collect()]
-    written = {
-        r.tile_row
-        for r in read_log(spark, f"{base}/_bands", _BANDS).where(F.col("version") == version).collect()
-    }
+    written = _band_runs(spark, base, version)
     for band in sorted(bands):
         if band in written:
             continue
@@ -107,21 +125,24 @@ def export_tiled(
             .repartition("tile_col")
             .write.mode("overwrite")
             .partitionBy("tile_col")
-            .parquet(f"{root}/cells/tile_row={band}")
+            .parquet(f"{root}/cells/tile_row={band}/run={run}")
         )
-        append_log(spark, f"{base}/_bands", [(version, int(band))], _BANDS)
+        append_log(spark, f"{base}/_bands", [(version, int(band), run, time.time())], _BANDS)
     for name, df in side_tables.items():
-        df.coalesce(1).write.mode("overwrite").parquet(f"{root}/{name}")
-    append_log(spark, f"{base}/_committed", [(version, print_, time.time())], _STARTED)
+        df.coalesce(1).write.mode("overwrite").parquet(f"{root}/{name}/run={run}")
+    append_log(spark, f"{base}/_committed", [(version, print_, time.time(), run)], _STARTED)
     return version
 
 
 def read_export(spark: SparkSession, base: str, table: str = "cells") -> DataFrame:
     """A table of the latest committed export (cells carry tile_row and tile_col)."""
-    version = committed_version(spark, base)
-    if version is None:
+    row = _committed(spark, base)
+    if row is None:
         raise FileNotFoundError(f"no committed export below {base}")
-    path = f"{base}/v={version}/{table}"
-    if table == "cells":
-        return spark.read.option("basePath", path).parquet(f"{path}/tile_row=*")
-    return spark.read.parquet(path)
+    root = f"{base}/v={row.version}"
+    if table != "cells":
+        return spark.read.parquet(f"{root}/{table}/run={row.run}")
+    paths = [f"{root}/cells/tile_row={band}/run={run}" for band, run in sorted(_band_runs(spark, base, row.version).items())]
+    if not paths:
+        raise FileNotFoundError(f"the export below {base} has no cells")
+    return spark.read.option("basePath", f"{root}/cells").parquet(*paths).drop("run")

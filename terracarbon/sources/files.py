@@ -1,13 +1,17 @@
 """Writers and readers for the tables the jobs publish.
 
-Parquet tables are written with dynamic partition overwrite, so re-running
-a job for one survey year replaces that year's partition and leaves the
-others alone.  A job that is stopped and restarted rewrites the same
-partitions with the same rows.
+Every write goes to a folder of its own run, ``<path>/run=<application id>``,
+so a job never removes what an earlier run published: a re-run (or a run
+restarted after a stop) writes a fresh copy beside the old one, and only
+writes of the same run replace each other.  Within a run, Parquet tables are
+written with dynamic partition overwrite, so writing one survey year again
+replaces that year's partition and leaves the others alone.  The writers
+return the folder they wrote, and the readers read exactly that folder.
 """
 
 from __future__ import annotations
 
+import re
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -17,22 +21,34 @@ from pyspark.sql import types as T
 from terracarbon.config import NULL_TOKENS
 
 
-def write_table(df: DataFrame, path: str, partition_by: Sequence[str] = ()) -> None:
-    """Write Parquet, replacing only the partitions present in ``df``."""
+def run_id(spark: SparkSession) -> str:
+    """Identifier of this run: the Spark application id, made safe for a folder name."""
+    return re.sub(r"[^0-9A-Za-z_.-]", "-", spark.sparkContext.applicationId)
+
+
+def run_path(spark: SparkSession, path: str) -> str:
+    """This run's folder below ``path``."""
+    return f"{path.rstrip('/')}/run={run_id(spark)}"
+
+
+def write_table(df: DataFrame, path: str, partition_by: Sequence[str] = ()) -> str:
+    """Write Parquet to this run's folder below ``path``; return that folder."""
+    target = run_path(df.sparkSession, path)
     writer = df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
-    writer.parquet(path)
+    writer.parquet(target)
+    return target
 
 
 def write_and_read(df: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrame:
     """Write ``df`` and return the written table, cutting the lineage there."""
-    write_table(df, path, partition_by)
-    return df.sparkSession.read.parquet(path)
+    return df.sparkSession.read.parquet(write_table(df, path, partition_by))
 
 
-def write_csv(df: DataFrame, path: str) -> None:
-    """Headed CSV folder, null written as ``NA`` and blank text as ``""``, replacing earlier output."""
+def write_csv(df: DataFrame, path: str) -> str:
+    """Headed CSV in this run's folder below ``path``, null as ``NA`` and blank text as ``""``; returns the folder."""
+    target = run_path(df.sparkSession, path)
     (
         df.write.mode("overwrite")
         .option("header", True)
@@ -40,8 +56,9 @@ def write_csv(df: DataFrame, path: str) -> None:
         .option("escape", '"')
         .option("ignoreLeadingWhiteSpace", False)
         .option("ignoreTrailingWhiteSpace", False)
-        .csv(path)
+        .csv(target)
     )
+    return target
 
 
 def read_csv(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:

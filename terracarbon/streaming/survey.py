@@ -6,7 +6,8 @@ micro-batch with ``foreachBatch``.  The writes of a batch are idempotent:
 * the current-survey table merges by latest ``loaded_at`` per pixel-year,
   so replaying a batch after a restart leaves the table as it was;
 * the load monitor writes each batch's per-pixel daily counts to a folder
-  named after the batch id, so a replayed batch overwrites its own output.
+  named after the batch id and the run, and logs it; when a batch is
+  replayed, only its latest logged copy is counted.
 
 Together with the stream checkpoint this gives exactly-once results: a
 restart resumes at the first uncommitted batch and never counts a row twice.
@@ -16,7 +17,8 @@ and no row is dropped for arriving late.
 
 from __future__ import annotations
 
-from pyspark.errors import AnalysisException
+import time
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -25,6 +27,8 @@ from terracarbon.config import DEFAULT_FACTORS, Factors
 from terracarbon.functions.columns import acres_of
 from terracarbon.plans.inventory import DEFAULT_RULES, SurveyRules, apply_survey_rules
 from terracarbon.plans.survey import RAW_COLUMNS, current_rows, late_rows
+from terracarbon.sources.exports import append_log, read_log
+from terracarbon.sources.files import write_table
 from terracarbon.sources.keyed_table import KeyedTable
 from terracarbon.sources.tables import SCHEMAS
 
@@ -125,7 +129,8 @@ def run_farm_acreage_stream(
 
     def apply(batch: DataFrame, batch_id: int) -> None:
         current.merge(batch, note=f"stream batch {batch_id}")
-        current.class_acreage().write.mode("overwrite").parquet(f"{base}/farm_acreage")
+        # The published acreage is replaced after every batch, within this run's own folder.
+        write_table(current.class_acreage(), f"{base}/farm_acreage")
 
     query = (
         survey_stream(spark, source, max_files_per_trigger)
@@ -145,9 +150,11 @@ PIXEL_DAY_SCHEMA = T.StructType(
         T.StructField("objectid", T.LongType()),
         T.StructField("row_count", T.LongType()),
         T.StructField("late_rows", T.LongType()),
-        T.StructField("batch", T.LongType()),
     ]
 )
+BATCH_LOG = T.StructType(
+    [T.StructField("batch", T.LongType()), T.StructField("path", T.StringType()), T.StructField("at", T.DoubleType())]
+)
 
 
 def pixel_days(batch: DataFrame) -> DataFrame:
@@ -179,7 +186,8 @@ def run_load_monitor_stream(
     """Drain the delivery stream into per-batch pixel-day counts; publish and return the daily monitor."""
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        pixel_days(batch).write.mode("overwrite").parquet(f"{base}/pixel_days/batch={batch_id}")
+        written = write_table(pixel_days(batch), f"{base}/pixel_days/batch={batch_id}")
+        append_log(spark, f"{base}/_batches", [(int(batch_id), written, time.time())], BATCH_LOG)
 
     query = (
         survey_stream(spark, source, max_files_per_trigger)
@@ -189,14 +197,14 @@ def run_load_monitor_stream(
         .start()
     )
     query.awaitTermination()
-    try:
-        days = spark.read.schema(PIXEL_DAY_SCHEMA).option("basePath", f"{base}/pixel_days").parquet(
-            f"{base}/pixel_days/batch=*"
-        )
-    except AnalysisException:
-        days = spark.createDataFrame([], PIXEL_DAY_SCHEMA)
-    daily = daily_monitor(days)
-    daily.write.mode("overwrite").parquet(f"{base}/daily")
-    return spark.read.parquet(f"{base}/daily").select(
+    # A batch replayed after a restart is written again by the new run; its latest copy counts.
+    logged = read_log(spark, f"{base}/_batches", BATCH_LOG)
+    paths = [r.path for r in logged.groupBy("batch").agg(F.max_by("path", "at").alias("path")).collect()]
+    days = (
+        spark.read.schema(PIXEL_DAY_SCHEMA).parquet(*paths)
+        if paths
+        else spark.createDataFrame([], PIXEL_DAY_SCHEMA)
+    )
+    return spark.read.parquet(write_table(daily_monitor(days), f"{base}/daily")).select(
         "window_start", "survey_year", "row_count", "distinct_pixels", "late_rows"
     )

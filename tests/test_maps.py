@@ -185,14 +185,14 @@ def test_stopped_export_resumes_and_rewrites_only_unfinished_bands(spark, tmp_pa
     with pytest.raises(RuntimeError):
         exports.export_tiled(spark, cells, {"legend": legend}, base, 2, "same-cells")
     assert exports.committed_version(spark, base) is None
-    first_band = sorted(p.name for p in tmp_path.glob("export/v=*/cells/tile_row=0/*/*.parquet"))
+    first_band = sorted(p.name for p in tmp_path.glob("export/v=*/cells/tile_row=0/*/*/*.parquet"))
     assert first_band
     monkeypatch.setattr(exports, "append_log", real_append)
 
     version = exports.export_tiled(spark, cells, {"legend": legend}, base, 2, "same-cells")
     assert exports.committed_version(spark, base) == version
     assert len(list(tmp_path.glob("export/v=*"))) == 1
-    assert sorted(p.name for p in tmp_path.glob("export/v=*/cells/tile_row=0/*/*.parquet")) == first_band
+    assert sorted(p.name for p in tmp_path.glob("export/v=*/cells/tile_row=0/*/*/*.parquet")) == first_band
     back = exports.read_export(spark, base)
     assert back.count() == len(rows)
     assert back.select("tile_row").distinct().count() == 3
