@@ -191,7 +191,10 @@ VEGETATION_STACK_SQL = (
        stratum_key, stack_class, stack_nitrogen FROM stack"""
 )
 
-NORMALIZE_SURVEY_SQL = LEDGER_CTES + "SELECT pointid, survey_year, ag_class, nitrogen_cat, source, loaded_at FROM survey_norm"
+NORMALIZE_SURVEY_SQL = (
+    LEDGER_CTES
+    + "SELECT pointid, survey_year, ag_class, nitrogen_cat, source, loaded_at AT TIME ZONE 'UTC' AS loaded_at FROM survey_norm"
+)
 
 OVERLAY_LANDCOVER_SQL = (
     LEDGER_CTES + "SELECT pointid, land_class, stratum_key, nitrogen_cat, source FROM overlay WHERE survey_year = 2016"

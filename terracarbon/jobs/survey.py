@@ -192,7 +192,7 @@ WITH d AS (
     SELECT objectid, survey_year, loaded_at, ag_class, nitrogren_, organic, crop_list, count(*) AS copies
     FROM farm_survey GROUP BY ALL
 ), latest AS (SELECT objectid, survey_year, max(loaded_at) AS latest FROM farm_survey GROUP BY ALL)
-SELECT d.objectid, d.survey_year, d.loaded_at,
+SELECT d.objectid, d.survey_year, d.loaded_at AT TIME ZONE 'UTC' AS loaded_at,
        CASE WHEN ag_class IN {_TOKENS} THEN NULL ELSE ag_class END AS ag_class,
        CASE WHEN nitrogren_ IN {_TOKENS} THEN NULL ELSE nitrogren_ END AS nitrogen_cat,
        organic, crop_list, CAST(copies AS INTEGER) AS copies, d.loaded_at = l.latest AS is_current,
@@ -203,7 +203,7 @@ FROM d JOIN latest l ON l.objectid = d.objectid AND l.survey_year = d.survey_yea
 """
 
 SURVEY_UPSERT_SQL = """
-SELECT objectid, survey_year, ag_class, nitrogren_, organic, crop_list, loaded_at FROM (
+SELECT objectid, survey_year, ag_class, nitrogren_, organic, crop_list, loaded_at AT TIME ZONE 'UTC' AS loaded_at FROM (
     SELECT *, row_number() OVER (PARTITION BY objectid, survey_year ORDER BY loaded_at DESC) AS rn FROM farm_survey
 ) WHERE rn = 1
 """
@@ -229,9 +229,9 @@ FROM ranked GROUP BY survey_year, first_class, current_class
 """
 
 SURVEY_LOAD_MONITOR_SQL = """
-SELECT time_bucket(INTERVAL 1 DAY, loaded_at) AS window_start, survey_year, count(*) AS row_count,
+SELECT time_bucket(INTERVAL 1 DAY, loaded_at AT TIME ZONE 'UTC') AS window_start, survey_year, count(*) AS row_count,
        count(DISTINCT objectid) AS distinct_pixels,
-       count(*) FILTER (WHERE year(loaded_at) > survey_year) AS late_rows
+       count(*) FILTER (WHERE year(loaded_at AT TIME ZONE 'UTC') > survey_year) AS late_rows
 FROM farm_survey GROUP BY ALL
 """
 
