@@ -13,16 +13,16 @@ rewrites another.  Readers take the latest committed version: a new export
 becomes visible only after every band and the side tables are written, and
 a reader never sees a half-written version.  An export that stops is resumed
 by the next run with the same fingerprint: bands already logged as written
-are kept, the others are written again into the new run's own folders, and
-the logs say which run's copy of each band counts.  Nothing here deletes or
-overwrites what an earlier run wrote; retention is left to the operator of
-the storage.
+are kept, the others are written again into new folders of the new run, and
+the logs say which copy of each band counts.  Nothing here deletes or
+overwrites anything; retention is left to the operator of the storage.
 """
 
 from __future__ import annotations
 
 import hashlib
 import time
+import uuid
 from collections.abc import Sequence
 
 from pyspark.errors import AnalysisException
@@ -111,7 +111,7 @@ def export_tiled(
     """
     version = _resume_or_start(spark, base, print_)
     root = f"{base}/v={version}"
-    run = run_id(spark)
+    run = f"{run_id(spark)}-{uuid.uuid4().hex[:8]}"
     t = F.lit(int(tile)).cast("bigint")
     tiled = cells.withColumns({"tile_row": F.floor(F.col("row") / t), "tile_col": F.floor(F.col("col") / t)})
     bands = [r.tile_row for r in tiled.select("tile_row").distinct().collect()]
@@ -123,13 +123,13 @@ def export_tiled(
             tiled.where(F.col("tile_row") == band)
             .drop("tile_row")
             .repartition("tile_col")
-            .write.mode("overwrite")
+            .write.mode("errorifexists")
             .partitionBy("tile_col")
             .parquet(f"{root}/cells/tile_row={band}/run={run}")
         )
         append_log(spark, f"{base}/_bands", [(version, int(band), run, time.time())], _BANDS)
     for name, df in side_tables.items():
-        df.coalesce(1).write.mode("overwrite").parquet(f"{root}/{name}/run={run}")
+        df.coalesce(1).write.mode("errorifexists").parquet(f"{root}/{name}/run={run}")
     append_log(spark, f"{base}/_committed", [(version, print_, time.time(), run)], _STARTED)
     return version
 

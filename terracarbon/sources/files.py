@@ -1,17 +1,16 @@
 """Writers and readers for the tables the jobs publish.
 
-Every write goes to a folder of its own run, ``<path>/run=<application id>``,
-so a job never removes what an earlier run published: a re-run (or a run
-restarted after a stop) writes a fresh copy beside the old one, and only
-writes of the same run replace each other.  Within a run, Parquet tables are
-written with dynamic partition overwrite, so writing one survey year again
-replaces that year's partition and leaves the others alone.  The writers
-return the folder they wrote, and the readers read exactly that folder.
+Every write goes to a new folder of its own, ``<path>/run=<application id>-<write id>``,
+and never overwrites anything: a re-run, a run restarted after a stop, or two
+jobs of one application writing the same table each leave their own copy
+beside the others.  The writers return the folder they wrote, and the jobs
+read exactly that folder back, so a reader never mixes copies.
 """
 
 from __future__ import annotations
 
 import re
+import uuid
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -27,14 +26,14 @@ def run_id(spark: SparkSession) -> str:
 
 
 def run_path(spark: SparkSession, path: str) -> str:
-    """This run's folder below ``path``."""
-    return f"{path.rstrip('/')}/run={run_id(spark)}"
+    """A new folder below ``path`` for one write of this run."""
+    return f"{path.rstrip('/')}/run={run_id(spark)}-{uuid.uuid4().hex[:12]}"
 
 
 def write_table(df: DataFrame, path: str, partition_by: Sequence[str] = ()) -> str:
-    """Write Parquet to this run's folder below ``path``; return that folder."""
+    """Write Parquet to a new folder below ``path``; return that folder."""
     target = run_path(df.sparkSession, path)
-    writer = df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+    writer = df.write.mode("errorifexists")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.parquet(target)
@@ -47,10 +46,10 @@ def write_and_read(df: DataFrame, path: str, partition_by: Sequence[str] = ()) -
 
 
 def write_csv(df: DataFrame, path: str) -> str:
-    """Headed CSV in this run's folder below ``path``, null as ``NA`` and blank text as ``""``; returns the folder."""
+    """Headed CSV in a new folder below ``path``, null as ``NA`` and blank text as ``""``; returns the folder."""
     target = run_path(df.sparkSession, path)
     (
-        df.write.mode("overwrite")
+        df.write.mode("errorifexists")
         .option("header", True)
         .option("nullValue", "NA")
         .option("escape", '"')
