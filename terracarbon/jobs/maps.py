@@ -147,8 +147,8 @@ def _export(
     legend = sp.raster_legend(cells, plan.codes)
     # A digest of the cell table itself, so an unfinished export is resumed only for the same cells.
     digest = cells.agg(F.count(F.lit(1)), F.sum("n_points"), exact_sum("mean_total_stock"), F.sum("class_code")).first()
-    print_ = fingerprint(root, year, resolution, tile, grid, *digest)
-    export_tiled(spark, cells.drop("has_farmland"), {"grid": grid_table, "legend": legend}, base, tile, print_)
+    stamp = fingerprint(root, year, resolution, tile, grid, *digest)
+    export_tiled(spark, cells.drop("has_farmland"), {"grid": grid_table, "legend": legend}, base, tile, stamp)
     return base
 
 

@@ -76,16 +76,16 @@ def committed_version(spark: SparkSession, base: str) -> str | None:
     return None if row is None else row.version
 
 
-def _resume_or_start(spark: SparkSession, base: str, print_: str) -> str:
+def _resume_or_start(spark: SparkSession, base: str, stamp: str) -> str:
     started = read_log(spark, f"{base}/_started", _STARTED)
     done = read_log(spark, f"{base}/_committed", _STARTED).select("version")
-    open_ = started.where(F.col("fingerprint") == print_).join(done, "version", "left_anti")
+    open_ = started.where(F.col("fingerprint") == stamp).join(done, "version", "left_anti")
     row = open_.orderBy(F.col("at").desc()).first()
     if row is not None:
         return row.version
     now = time.time()
-    version = f"{int(now * 1000)}-{print_[:8]}"
-    append_log(spark, f"{base}/_started", [(version, print_, now, run_id(spark))], _STARTED)
+    version = f"{int(now * 1000)}-{stamp[:8]}"
+    append_log(spark, f"{base}/_started", [(version, stamp, now, run_id(spark))], _STARTED)
     return version
 
 
@@ -102,14 +102,14 @@ def export_tiled(
     side_tables: dict[str, DataFrame],
     base: str,
     tile: int,
-    print_: str,
+    stamp: str,
 ) -> str:
     """Write ``cells`` tiled by (row div tile, col div tile) plus side tables; return the version.
 
     ``cells`` should be cheap to re-read (checkpointed or written), since each
     band of tile rows is its own write job.  Bands are the unit of restart.
     """
-    version = _resume_or_start(spark, base, print_)
+    version = _resume_or_start(spark, base, stamp)
     root = f"{base}/v={version}"
     run = f"{run_id(spark)}-{uuid.uuid4().hex[:8]}"
     t = F.lit(int(tile)).cast("bigint")
@@ -130,7 +130,7 @@ def export_tiled(
         append_log(spark, f"{base}/_bands", [(version, int(band), run, time.time())], _BANDS)
     for name, df in side_tables.items():
         df.coalesce(1).write.mode("errorifexists").parquet(f"{root}/{name}/run={run}")
-    append_log(spark, f"{base}/_committed", [(version, print_, time.time(), run)], _STARTED)
+    append_log(spark, f"{base}/_committed", [(version, stamp, time.time(), run)], _STARTED)
     return version
 
 
