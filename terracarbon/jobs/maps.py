@@ -257,6 +257,18 @@ def run_class_patches(spark: SparkSession, root: str, year: int = DEFAULT_YEAR,
     return sp.class_patches(plan.raster, plan.grid)
 
 
+def run_class_stock_density_map(
+    spark: SparkSession, root: str, year: int = DEFAULT_YEAR, resolution: float = DEFAULT_RESOLUTION
+) -> DataFrame:
+    """Pixels, acres, total stock and stock per acre of each land class in each raster cell."""
+    plan = raster_plan(spark, root, year, resolution)
+    if plan.grid is None:
+        return spark.createDataFrame(
+            [], "row BIGINT, col BIGINT, land_class STRING, pixels BIGINT, acres DOUBLE, stock_t_c DOUBLE, stock_per_acre DOUBLE"
+        )
+    return sp.class_density_cells(plan.points, plan.grid)
+
+
 def run_hex_stock_summary(spark: SparkSession, root: str, bins: int = 30, year: int = DEFAULT_YEAR) -> DataFrame:
     """Point count and mean total stock per hexagon, about thirty hexagons across the county."""
     checkpoint_dir(spark)
@@ -470,3 +482,13 @@ SELECT hu, hv, min(xmin) + hu * min(wx) AS centre_x, min(ymin) + hv * sqrt(3.0)
 FROM hexes GROUP BY hu, hv
 """
 )
+
+CLASS_STOCK_DENSITY_MAP_SQL = (
+    MAP_CTES
+    + """SELECT row, col, land_class, count(*) AS pixels,
+       CAST(count(*) AS DOUBLE) * 900.0::DOUBLE / 4047.0::DOUBLE AS acres,
+       CAST(sum(CAST(total_stock AS DECIMAL(38,18))) AS DOUBLE) AS stock_t_c,
+       CAST(sum(CAST(total_stock AS DECIMAL(38,18))) AS DOUBLE) / (CAST(count(*) AS DOUBLE) * 900.0::DOUBLE / 4047.0::DOUBLE)
+           AS stock_per_acre
+FROM binned GROUP BY row, col, land_class"""
+)

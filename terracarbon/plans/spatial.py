@@ -455,3 +455,27 @@ def class_patches(raster: DataFrame, grid: RasterGrid) -> DataFrame:
         F.col("_first.row").alias("first_row"),
         F.col("_first.col").alias("first_col"),
     )
+
+
+def class_density_cells(points: DataFrame, grid: RasterGrid, pixel_m2: float = 900.0, acre_m2: float = 4047.0) -> DataFrame:
+    """Per raster cell and land class: pixels, acres, total stock and stock per acre.
+
+    The same binning as the rasters, keyed also by class, so a map can show
+    how densely each class stores carbon where it occurs.
+    """
+    cells = points.select(
+        grid.row(F.col("y_ft")).alias("row"), grid.col(F.col("x_ft")).alias("col"), "land_class", "total_stock"
+    )
+    sums = cells.groupBy("row", "col", "land_class").agg(
+        F.count(F.lit(1)).alias("pixels"), exact_sum("total_stock").alias("stock_t_c")
+    )
+    acres = F.col("pixels").cast("double") * F.lit(pixel_m2) / F.lit(acre_m2)
+    return sums.select(
+        F.col("row").cast("bigint").alias("row"),
+        F.col("col").cast("bigint").alias("col"),
+        "land_class",
+        "pixels",
+        acres.alias("acres"),
+        "stock_t_c",
+        F.try_divide(F.col("stock_t_c"), acres).alias("stock_per_acre"),
+    )

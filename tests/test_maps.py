@@ -30,6 +30,7 @@ CASES = [
     ("top_stock_cells", J.run_top_stock_cells, J.TOP_STOCK_CELLS_SQL, ["rank_order"]),
     ("raster_tile_export", J.run_raster_tile_export, J.RASTER_TILE_EXPORT_SQL, ["tile_row", "tile_col"]),
     ("hex_stock_summary", J.run_hex_stock_summary, J.HEX_STOCK_SUMMARY_SQL, ["hu", "hv"]),
+    ("class_stock_density_map", J.run_class_stock_density_map, J.CLASS_STOCK_DENSITY_MAP_SQL, ["row", "col", "land_class"]),
 ]
 
 
