@@ -21,10 +21,14 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from terracarbon.llm.sampling import balanced_sample
+from terracarbon.llm.sampling import balanced_rows, balanced_sample
 from terracarbon.llm.style_features import NAMES, style_features
 
 
+# Judged-good documents whose texts are fetched for training.
+TRUSTED_ROWS = 8000
+
+
 @dataclass(frozen=True)
 class QualityModel:
     mean: np.ndarray
@@ -63,7 +67,7 @@ def fit_quality_model(
     prior: float,
     text: str = "text",
     key: str = "doc_id",
-    sample_rows: int = 8000,
+    sample_rows: int = TRUSTED_ROWS,
     hidden: int = 12,
     epochs: int = 60,
 ) -> QualityModel:
@@ -132,7 +136,8 @@ def run_quality(spark, root: str) -> DataFrame:
     labels = spark.read.parquet(f"{root}/labels.parquet").select("doc_id", "quality")
     held_out = F.coalesce(F.pmod(F.crc32(F.col("doc_id").cast("string")), F.lit(3)) == 1, F.lit(False))
     judged = labels.where(~held_out)
-    good = docs.join(judged.where("quality = 1").select("doc_id").distinct(), "doc_id", "left_semi")
+    trusted = balanced_rows(judged.where("quality = 1").distinct(), "quality", "doc_id", TRUSTED_ROWS)
+    good = docs.join(F.broadcast(trusted), "doc_id", "left_semi")
     model = fit_quality_model(good, docs.where(~held_out), estimate_prior(judged))
     scored = score_quality(docs, model)
     return scored.select(

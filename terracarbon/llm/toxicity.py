@@ -30,7 +30,7 @@ from terracarbon.llm.byte_text import (
     text_buffer,
     words,
 )
-from terracarbon.llm.sampling import balanced_sample, even_order
+from terracarbon.llm.sampling import balanced_rows, even_order
 from terracarbon.llm.style_features import style_features
 
 # Common English insults.
@@ -187,19 +187,27 @@ def _one_of_each(texts: pa.Array) -> np.ndarray:
 
 
 def fit_toxicity_model(
-    labelled: DataFrame, text: str = "text", label: str = "toxic", key: str = "doc_id", sample_rows: int = 10_000
+    docs: DataFrame,
+    labels: DataFrame,
+    text: str = "text",
+    label: str = "toxic",
+    key: str = "doc_id",
+    sample_rows: int = 10_000,
 ) -> ToxicityModel:
     """Train on at most about ``sample_rows`` labelled rows, half of them toxic if there are as many.
 
-    Rows without a label are left out.  The calibration weighs the rows back
-    to the share of toxic texts among all labelled rows.  Without labelled
-    rows of both kinds every text scores that share (0 if nothing is labelled).
+    Rows without a label are left out, and a key labelled more than once takes
+    its highest label.  The sample is drawn from the labels, so only its texts
+    leave the scan of ``docs``.  The calibration weighs the rows back to the
+    share of toxic texts among all labelled rows.  Without labelled rows of
+    both kinds every text scores that share (0 if nothing is labelled).
     """
-    rows = labelled.where(F.col(label).isNotNull()).select(key, text, label)
-    shares = {r[label]: r["count"] for r in rows.groupBy(label).count().collect()}
+    judged = labels.where(F.col(label).isNotNull()).groupBy(key).agg(F.max(label).alias(label))
+    shares = {r[label]: r["count"] for r in judged.groupBy(label).count().collect()}
     total = max(sum(shares.values()), 1)
     share = shares.get(1, 0) / total
-    sample = balanced_sample(rows, label, key, sample_rows)
+    picked = balanced_rows(judged, label, key, sample_rows)
+    sample = docs.select(key, text).join(F.broadcast(picked), key).toArrow()
     texts, toxic = sample[text].combine_chunks(), sample[label].to_numpy().astype(np.int64)
     if len(texts):
         kept = _one_of_each(texts)
@@ -239,19 +247,13 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel, text: str = "text", in
     return docs.withColumn(into, predict(F.col(text)))
 
 
-def labelled_documents(docs: DataFrame, labels: DataFrame, label: str = "toxic") -> DataFrame:
-    """Documents with their label; a document labelled more than once takes the highest."""
-    one = labels.groupBy("doc_id").agg(F.max(label).alias(label))
-    return docs.select("doc_id", "text").join(one, "doc_id")
-
-
 def run_toxicity(spark, root: str) -> DataFrame:
     """Toxicity of every document; labels of four id folds in five train the model."""
     root = root.rstrip("/")
     docs = spark.read.parquet(f"{root}/documents.parquet").select("doc_id", "text")
     labels = spark.read.parquet(f"{root}/labels.parquet").select("doc_id", "toxic")
     held_out = F.coalesce(F.pmod(F.crc32(F.col("doc_id").cast("string")), F.lit(5)) == 0, F.lit(False))
-    model = fit_toxicity_model(labelled_documents(docs, labels.where(~held_out)))
+    model = fit_toxicity_model(docs, labels.where(~held_out))
     return score_toxicity(docs, model).select(
         "doc_id",
         held_out.alias("held_out"),
