@@ -41,8 +41,8 @@ def write_table(df: DataFrame, path: str, partition_by: Sequence[str] = ()) -> s
 
 
 def write_and_read(df: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrame:
-    """Write ``df`` and return the written table, cutting the lineage there."""
-    return df.sparkSession.read.parquet(write_table(df, path, partition_by))
+    """Write ``df`` and return the written table, cutting the lineage there; an empty table keeps its columns."""
+    return df.sparkSession.read.schema(df.schema).parquet(write_table(df, path, partition_by)).select(*df.columns)
 
 
 def write_csv(df: DataFrame, path: str) -> str:
