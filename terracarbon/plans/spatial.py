@@ -19,8 +19,8 @@ from pyspark.sql import functions as F
 from terracarbon.config import DEFAULT_PROJECTION, LambertConformalConic
 from terracarbon.functions.columns import exact_mean, exact_sum
 from terracarbon.functions.geo import hex_centre, invalid_reason, lcc_forward, lcc_inverse, valid_lonlat
+from terracarbon.operators.components import connected_components
 from terracarbon.operators.lookup import sized_broadcast
-from terracarbon.session import checkpoint_dir
 
 SQ_FT_PER_ACRE = 43560.0
 
@@ -387,53 +387,6 @@ def same_class_edges(cells: DataFrame, ncols: int) -> DataFrame:
     return proposals.join(ids, ["row", "col", "class_code"]).select("a", F.col("id").alias("b"))
 
 
-def _both_ways(edges: DataFrame) -> DataFrame:
-    return edges.select(F.col("a").alias("u"), F.col("b").alias("v")).unionByName(
-        edges.select(F.col("b").alias("u"), F.col("a").alias("v"))
-    )
-
-
-def _large_star(edges: DataFrame) -> DataFrame:
-    d = _both_ways(edges)
-    m = d.groupBy("u").agg(F.least(F.min("v"), F.col("u")).alias("m"))
-    out = d.where(F.col("v") > F.col("u")).join(m, "u").select(F.col("v").alias("a"), F.col("m").alias("b"))
-    return out.where(F.col("a") != F.col("b")).select(
-        F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")
-    ).distinct()
-
-
-def _small_star(edges: DataFrame) -> DataFrame:
-    d = _both_ways(edges).where(F.col("v") < F.col("u"))
-    m = d.groupBy("u").agg(F.min("v").alias("m"))
-    spokes = d.join(m, "u").select(F.col("v").alias("a"), F.col("m").alias("b"))
-    centre = m.select(F.col("u").alias("a"), F.col("m").alias("b"))
-    out = spokes.unionByName(centre).where(F.col("a") != F.col("b"))
-    return out.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct()
-
-
-def connected_components(edges: DataFrame, max_rounds: int = 64) -> DataFrame:
-    """(node, component) for every node of ``edges``; the component is its smallest node.
-
-    Alternates large-star and small-star until the edge set stops changing,
-    which takes O(log^2 n) rounds.  Each round is checkpointed to the
-    session's reliable checkpoint folder, so lineage stays short and a lost
-    executor only recomputes the current round.
-    """
-    checkpoint_dir(edges.sparkSession)
-    current = edges.select("a", "b").distinct().checkpoint()
-    for _ in range(max_rounds):
-        nxt = _small_star(_large_star(current)).checkpoint()
-        if nxt.count() == current.count() and nxt.exceptAll(current).isEmpty():
-            current = nxt
-            break
-        current = nxt
-    else:
-        raise RuntimeError("connected components did not converge")
-    star = current.select(F.col("a").alias("node"), F.col("b").alias("component"))
-    centres = current.select(F.col("b").alias("node"), F.col("b").alias("component"))
-    return star.unionByName(centres).groupBy("node").agg(F.min("component").alias("component"))
-
-
 def class_patches(raster: DataFrame, grid: RasterGrid) -> DataFrame:
     """Maximal edge-connected sets of same-class cells, with size, acres and top-left cell."""
     cells = raster.where(F.col("class_code").isNotNull()).select("row", "col", "class_code")
