@@ -23,6 +23,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from terracarbon.llm.byte_text import mix, prefix_hashes, slices, span_hashes, text_buffer
 from terracarbon.session import shared_dir
@@ -175,7 +176,7 @@ def repeated_passages(docs: DataFrame, key: str = "doc_id", text: str = "text",
     return matched.withColumn("_cut", cut(F.col(text), F.col("_removed"))).select(*own, "_cut.*")
 
 
-@F.arrow_udf("string")
+@F.arrow_udf(T.StringType())
 def without_partial_characters(kept: pa.Array) -> pa.Array:
     """UTF-8 text of the bytes, less the rest of any character that a cut went through."""
     return pa.array([b.decode("utf-8", "ignore") for b in kept.to_pylist()], pa.string())
