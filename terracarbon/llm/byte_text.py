@@ -2,7 +2,7 @@
 
 Arrow hands a text column to Python as one byte buffer with offsets.  The
 functions here work on that buffer directly, so no Python string is made per
-document.  A batch is walked in slices of a few megabytes, which bounds the
+document.  A batch is walked in slices of half a megabyte, which bounds the
 temporary arrays whatever the batch size; a single longer text is one slice.
 """
 
@@ -14,7 +14,7 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 
-SLICE_BYTES = 2 << 20
+SLICE_BYTES = 1 << 19
 
 # White space of the word rule: blank and the bytes 9 to 13.
 WHITE = np.zeros(256, bool)

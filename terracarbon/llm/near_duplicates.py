@@ -75,33 +75,47 @@ def shingle_counts(docs: DataFrame, text: str, size: int) -> np.ndarray:
     return np.minimum(counts, np.iinfo(np.uint32).max).astype(np.uint32)
 
 
-def _described(docs: DataFrame, text: str, size: int, percent: int, counts: np.ndarray) -> DataFrame:
-    """Add ``_set``: number of shingles, signature, rare-first prefix, and shingles per hashed part."""
+def _some_at_a_time(batches: Iterator[pa.RecordBatch], size: int) -> Iterator[tuple[pa.Array, list[np.ndarray]]]:
+    """Keys and shingle sets of up to 500 rows (key, text), so that the sets of a whole batch never stand in memory."""
+    for batch in batches:
+        sets = shingle_sets(batch.column(1), size)
+        for at in range(0, batch.num_rows, 500):
+            keys = batch.column(0).slice(at, 500)
+            yield keys, list(islice(sets, len(keys)))
+
+
+def _described(docs: DataFrame, size: int, percent: int, counts: np.ndarray) -> DataFrame:
+    """Per row (key, text): number of shingles, signature, rare-first prefix, and shingles per hashed part."""
     table = docs.sparkSession.sparkContext.broadcast(counts)
 
-    @F.arrow_udf("struct<n:long,class:long,prefix:array<long>,parts:array<int>>")
-    def describe(column: pa.Array) -> pa.Array:
+    def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         frequency = table.value
-        sizes, classes, prefixes, parts = [], [], [], []
-        for shingles in shingle_sets(column, size):
-            n = len(shingles)
-            order = np.lexsort((shingles, frequency[(shingles >> np.uint64(64 - COUNT_BITS)).astype(np.int64)]))
-            kept = n + (-percent * n // 100) + 1 if n else 0
-            sizes.append(n)
-            classes.append(_signature(shingles))
-            prefixes.append(_as_long(shingles[order[:kept]]))
-            parts.append(np.bincount((shingles % np.uint64(_PARTS)).astype(np.int64), minlength=_PARTS))
-        return pa.StructArray.from_arrays(
-            [
-                pa.array(sizes, pa.int64()),
-                pa.array(_as_long(np.array(classes, np.uint64)), pa.int64()),
-                _lists(prefixes, pa.int64()),
-                _lists(parts, pa.int32()),
-            ],
-            ["n", "class", "prefix", "parts"],
-        )
-
-    return docs.withColumn("_set", describe(F.col(text)))
+        for keys, sets in _some_at_a_time(batches, size):
+            prefixes, parts = [], []
+            for shingles in sets:
+                n = len(shingles)
+                order = np.lexsort((shingles, frequency[(shingles >> np.uint64(64 - COUNT_BITS)).astype(np.int64)]))
+                prefixes.append(_as_long(shingles[order[: n + (-percent * n // 100) + 1 if n else 0]]))
+                parts.append(np.bincount((shingles % np.uint64(_PARTS)).astype(np.int64), minlength=_PARTS))
+            signatures = _as_long(np.array([_signature(s) for s in sets], np.uint64))
+            columns = [keys, pa.array([len(s) for s in sets], pa.int64()), pa.array(signatures, pa.int64())]
+            columns += [_lists(prefixes, pa.int64()), _lists(parts, pa.int32())]
+            yield pa.RecordBatch.from_arrays(columns, ["key", "n", "class", "prefix", "parts"])
+
+    kind = docs.schema["key"].dataType.simpleString()
+    return docs.mapInArrow(describe, f"key {kind}, n long, class long, prefix array<long>, parts array<int>")
+
+
+def _whole_sets(docs: DataFrame, size: int) -> DataFrame:
+    """Signature and shingles of each row (key, text)."""
+
+    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for _, sets in _some_at_a_time(batches, size):
+            signatures = _as_long(np.array([_signature(s) for s in sets], np.uint64))
+            shingles = _lists([_as_long(s) for s in sets], pa.int64())
+            yield pa.RecordBatch.from_arrays([pa.array(signatures, pa.int64()), shingles], ["class", "shingles"])
+
+    return docs.mapInArrow(read, "class long, shingles array<long>")
 
 
 def _possible(percent: int) -> Column:
@@ -176,12 +190,12 @@ def near_duplicates(
     spark = docs.sparkSession
     home = f"{shared_dir(spark)}/corpus/near_duplicates"
     counts = shingle_counts(docs, text, size)
-    described = _described(docs.select(F.col(key).alias("key"), F.col(text).alias("text")), "text", size, percent, counts)
-    sets = write_and_read(described.select("key", "_set.*"), f"{home}/sets")
+    keyed = docs.select(F.col(key).alias("key"), F.col(text).alias("text"))
+    sets = write_and_read(_described(keyed, size, percent, counts), f"{home}/sets")
 
     first = F.min(F.struct("key", "n", "prefix", "parts")).alias("s")
-    classes = sets.where("n > 0").groupBy("class").agg(first).select("class", "s.*")
-    rows = classes.select("class", "n", "parts", F.posexplode("prefix").alias("position", "shingle"))
+    classes = write_and_read(sets.where("n > 0").groupBy("class").agg(first).select("class", "s.*"), f"{home}/classes")
+    rows = classes.select("class", "n", F.posexplode("prefix").alias("position", "shingle"))
     groups = rows.groupBy("shingle").agg(F.count("*").alias("classes"), F.min("class").alias("least")).where("classes > 1")
     met = write_and_read(rows.join(groups, "shingle"), f"{home}/prefixes")
 
@@ -192,7 +206,7 @@ def near_duplicates(
     blocks = grouped.groupBy("group").agg(F.ceil(F.count("*") / BLOCK).cast("int").alias("blocks"))
     grouped = write_and_read(grouped.join(blocks, "group"), f"{home}/groups")
 
-    small = met.where(F.col("classes") <= JOINED)
+    small = met.where(F.col("classes") <= JOINED).join(classes.select("class", "parts"), "class")
     pairs = small.alias("x").join(
         small.alias("y"), (F.col("x.shingle") == F.col("y.shingle")) & (F.col("x.class") < F.col("y.class")) & _possible(percent)
     )
@@ -206,15 +220,6 @@ def near_duplicates(
     )
     pairs = write_and_read(pairs, f"{home}/pairs")
 
-    @F.arrow_udf("struct<class:long,shingles:array<long>>")
-    def whole_set(column: pa.Array) -> pa.Array:
-        found = list(shingle_sets(column, size))
-        signatures = np.array([_signature(s) for s in found], np.uint64)
-        return pa.StructArray.from_arrays(
-            [pa.array(_as_long(signatures), pa.int64()), _lists([_as_long(s) for s in found], pa.int64())],
-            ["class", "shingles"],
-        )
-
     @F.arrow_udf("boolean")
     def linked(a: pa.Array, b: pa.Array) -> pa.Array:
         out = []
@@ -228,10 +233,8 @@ def near_duplicates(
 
     wanted = pairs.select(F.explode(F.array("a", "b")).alias("class")).unionByName(grouped.select("class")).distinct()
     sources = classes.select("class", "key").join(wanted, "class").select(F.col("key").alias("_wanted")).distinct()
-    texts = docs.select(F.col(key).alias("key"), F.col(text).alias("text")).join(
-        sources, F.col("key").eqNullSafe(F.col("_wanted")), "left_semi"
-    )
-    full = texts.select(whole_set("text").alias("s")).select("s.*").dropDuplicates(["class"]).join(wanted, "class")
+    texts = keyed.join(sources, F.col("key").eqNullSafe(F.col("_wanted")), "left_semi")
+    full = _whole_sets(texts, size).dropDuplicates(["class"]).join(wanted, "class")
     full = write_and_read(full, f"{home}/shingles")
 
     compared = (
