@@ -62,8 +62,9 @@ def exact_mean(c: str | Column) -> Column:
 
 
 def number_or_null(c: str | Column) -> Column:
-    """Text read as a number; blank or non-numeric text (``N.E.**``) gives null."""
-    return col(c).try_cast("double")
+    """Text read as a decimal number; anything else (blank, ``N.E.**``, ``NaN``, ``1d``) gives null."""
+    text = col(c).cast("string")
+    return F.when(text.rlike(r"^\s*[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?\s*$"), text.try_cast("double"))
 
 
 def number_or_zero(c: str | Column) -> Column:

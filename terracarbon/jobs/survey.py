@@ -40,8 +40,8 @@ def run_survey_ingest(spark: SparkSession, root: str, out: str | None = None) ->
 
     The validated table is written once and the two published tables are
     filtered from it, so the raw deliveries are scanned and shuffled once.
-    Every write replaces whole year partitions, so a re-run after a stop
-    leaves the same tables.
+    Every write goes to a new folder, so a run that stops leaves earlier ones
+    as they were.
     """
     out = out or output_dir(spark, root, "survey_ingest")
     validated = sv.validate_deliveries(load_tables(spark, root).survey)
@@ -54,14 +54,14 @@ def run_survey_ingest(spark: SparkSession, root: str, out: str | None = None) ->
 def run_survey_upsert(
     spark: SparkSession, root: str, cutoff: dt.datetime = DEFAULT_CUTOFF, out: str | None = None
 ) -> DataFrame:
-    """Build the current-survey table from deliveries before the cutoff, then merge the later ones in."""
+    """Build the current-survey table from deliveries before the cutoff, then merge in whatever it lacks."""
     out = out or output_dir(spark, root, "survey_upsert")
     survey = load_tables(spark, root).survey
     at = _cutoff_literal(cutoff)
     current = CurrentSurvey(spark, f"{out}/cutoff={_tag(cutoff)}", with_counts=False)
     if not current.rows_table.has_commits():
         current.merge(survey.where(F.col("loaded_at") < at), note="initial load")
-    current.merge(survey.where(F.col("loaded_at") >= at), note=f"deliveries from {_tag(cutoff)}")
+    current.merge(current.news(survey), note="deliveries since the last run")
     return current.rows().select(*sv.RAW_COLUMNS[:2], "ag_class", "nitrogren_", "organic", "crop_list", "loaded_at")
 
 
@@ -116,68 +116,71 @@ def refresh_ledger(
 ) -> KeyedTable:
     """Keep a stored multi-year ledger current as survey deliveries arrive.
 
-    On first use the ledger is built from ``initial_rows``.  Each refresh
-    merges ``new_rows`` (only those after the recorded watermark) into the
-    current-survey table, recomputes the ledger for the pixel-years they
-    touch and rewrites just the partitions holding them: rows of touched
-    pixel-years are replaced, or deleted when the pixel no longer qualifies.
-    The watermark (last applied ``loaded_at``) is committed with the ledger
-    partitions, so a restart re-applies exactly the deliveries not yet in
-    the ledger; applying a delivery twice changes nothing.
+    On first use the ledger is built from ``initial_rows``.  Each refresh takes
+    those of ``new_rows`` that the stored survey lacks, whatever their
+    ``loaded_at``, recomputes the ledger for the pixel-years they touch and
+    rewrites just the partitions holding them: rows of touched pixel-years are
+    replaced, or deleted when the pixel no longer qualifies.  The survey table
+    is updated last, so a run that stops in between finds the same deliveries
+    again; applying a delivery twice changes nothing.  The state belongs to
+    one content of the layer, soil and lookup tables: when they change, the
+    next run builds a new ledger.
     """
     tables = load_tables(spark, root)
+    base = f"{base}/inputs={_inputs_digest(tables)}"
     schema = spark.createDataFrame([], LEDGER_SCHEMA_DDL).schema
     current = CurrentSurvey(spark, f"{base}/current_survey", with_counts=False)
     # The ledger is bucketed like the survey table, so a pixel-year has the same partition in both.
     ledger = KeyedTable(spark, f"{base}/ledger", schema, "pointid", current.rows_table.buckets)
-    stack = inv.vegetation_stack(tables.evc, tables.evh, tables.evt, tables.veg_groups, tables.evt_reclass)
-    usable, _ = inv.split_repeated_pointids(stack)
-    usable = write_and_read(usable, f"{base}/usable_stack")
+
+    def usable_stack(evt: DataFrame) -> DataFrame:
+        stack = inv.vegetation_stack(tables.evc, tables.evh, evt, tables.veg_groups, tables.evt_reclass)
+        return inv.split_repeated_pointids(stack)[0]
 
     if not ledger.has_commits():
         start = initial_rows if initial_rows is not None else new_rows.limit(0)
-        mark = start.agg(F.max(F.unix_micros("loaded_at"))).first()[0]
-        current.merge(start, note="initial load", watermark=mark)
-        rows = _ledger_rows(tables, usable, current.rows().drop("bucket"), years, factors)
+        rows = _ledger_rows(tables, usable_stack(tables.evt), sv.current_rows(start.select(*sv.RAW_COLUMNS)), years, factors)
         rows = rows.select(*LEDGER_OUTPUT).withColumn("bucket", ledger.bucket_of())
         parts = [KeyedTable.partition_name(y, b) for y in years for b in range(ledger.buckets)]
-        ledger.write(rows, parts, "initial build", mark)
+        ledger.write(rows, parts, "initial build", None)
+        current.merge(start, note="initial load")
 
-    mark = ledger.watermark()
-    pending = new_rows if mark is None else new_rows.where(F.unix_micros("loaded_at") > F.lit(mark))
-    pending = pending.where(F.col("survey_year").isin(*years))
-    new_mark = pending.agg(F.max(F.unix_micros("loaded_at"))).first()[0]
-    if new_mark is None:
-        return ledger
-    current.merge(pending, note="refresh", watermark=new_mark)
-    touched = pending.select(F.col("objectid").alias("pointid"), "survey_year").distinct()
-    touched = touched.withColumn("bucket", ledger.bucket_of())
+    pending = current.news(new_rows.select(*sv.RAW_COLUMNS)).where(F.col("survey_year").isin(*years))
+    pending = write_and_read(sv.current_rows(pending).select(*sv.RAW_COLUMNS), f"{base}/pending")
+    touched = pending.select(F.col("objectid").alias("pointid"), "survey_year").withColumn("bucket", ledger.bucket_of())
     parts = [KeyedTable.partition_name(r.survey_year, r.bucket) for r in touched.select("survey_year", "bucket").distinct().collect()]
-    survey_touched = (
-        current.rows(parts)
-        .drop("bucket")
-        .join(touched.select(F.col("pointid").alias("objectid"), "survey_year"), ["objectid", "survey_year"], "left_semi")
-    )
-    recomputed = _ledger_rows(tables, usable, survey_touched, years, factors).select(*LEDGER_OUTPUT)
+    if not parts:
+        return ledger
+    # Only the layer rows of touched pixels enter the joins.
+    evt = tables.evt.join(touched.select("pointid").distinct(), "pointid", "left_semi").select(*tables.evt.columns)
+    recomputed = _ledger_rows(tables, usable_stack(evt), pending, years, factors).select(*LEDGER_OUTPUT)
     kept = ledger.rows(parts).drop("bucket").join(touched.drop("bucket"), ["pointid", "survey_year"], "left_anti")
     merged = kept.select(*LEDGER_OUTPUT).unionByName(recomputed).withColumn("bucket", ledger.bucket_of())
-    ledger.write(merged, parts, "refresh", new_mark)
+    ledger.write(merged, parts, "refresh", None)
+    current.merge(pending, note="refresh")
     return ledger
 
 
+def _inputs_digest(tables: LandTables) -> str:
+    """Fingerprint of what the ledger is computed from besides the survey; it ignores the order of rows."""
+    parts = None
+    for name in ("evc", "evh", "evt", "soil", "veg_groups", "evt_reclass", "density", "rates"):
+        table = getattr(tables, name)
+        part = table.select(F.xxhash64(F.lit(name), *table.columns).cast("decimal(38,0)").alias("h"))
+        parts = part if parts is None else parts.unionByName(part)
+    row = parts.agg(F.sum("h").alias("h"), F.count(F.lit(1)).alias("n")).first()
+    return f"{int(row.h or 0) & 0xFFFFFFFFFFFFFFFF:016x}-{row.n}"
+
+
 def run_ledger_incremental_refresh(
     spark: SparkSession, root: str, cutoff: dt.datetime = DEFAULT_CUTOFF, out: str | None = None
 ) -> DataFrame:
-    """Ledger of 2012, 2016 and 2019 built from deliveries before the cutoff, refreshed with the later ones."""
+    """Ledger of 2012, 2016 and 2019 built from deliveries before the cutoff, refreshed with all it lacks."""
     out = out or output_dir(spark, root, "ledger_refresh")
     survey = load_tables(spark, root).survey
     at = _cutoff_literal(cutoff)
     table = refresh_ledger(
-        spark,
-        root,
-        f"{out}/cutoff={_tag(cutoff)}",
-        new_rows=survey.where(F.col("loaded_at") >= at),
-        initial_rows=survey.where(F.col("loaded_at") < at),
+        spark, root, f"{out}/cutoff={_tag(cutoff)}", new_rows=survey, initial_rows=survey.where(F.col("loaded_at") < at)
     )
     return table.rows().select(*LEDGER_OUTPUT)
 
@@ -278,7 +281,7 @@ WITH common AS (
             _audit_sql("evh_pixels", "objectid", "common"),
             _audit_sql("evt_pixels", "objectid", "common"),
             _audit_sql("evt_pixels", "pointid", "stack_points"),
-            _audit_sql("farm_survey", "objectid", "layer_points", within="survey_year"),
+            _audit_sql("farm_survey", "objectid", "common", within="survey_year"),
             _audit_sql("soil_points", "pointid", "layer_points"),
             _audit_sql("pixel_coords", "pointid", "layer_points"),
         ]

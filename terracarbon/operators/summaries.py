@@ -36,7 +36,9 @@ def with_total_row(
     summer = strict_sum if strict else exact_sum
     aggs: list[Column] = [F.sum(c).alias(c) for c in count_cols]
     aggs += [summer(c).alias(c) for c in sum_cols]
-    totals = rows.groupBy(*by).agg(*aggs).withColumn(key, F.lit(label))
+    # Without groups the aggregate of no rows is one row of nulls, which is no total.
+    totals = rows.groupBy(*by).agg(*aggs, F.count(F.lit(1)).alias("_rows")).where("_rows > 0").drop("_rows")
+    totals = totals.withColumn(key, F.lit(label))
     return rows.unionByName(totals, allowMissingColumns=True)
 
 

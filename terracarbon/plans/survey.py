@@ -167,7 +167,7 @@ def _id_profile(df: DataFrame, column: str, within: Sequence[str], reference: Da
 def key_audit(evc: DataFrame, evh: DataFrame, evt: DataFrame, survey: DataFrame, soil: DataFrame, coords: DataFrame) -> DataFrame:
     """Id integrity of the pixel tables against the layer stack.
 
-    Object ids are checked against the ids present in all three layers;
+    Object ids, the survey's too, are checked against the ids present in all three layers;
     pixel ids against the type layer's pixel ids (the type layer's own pixel
     ids against those of rows whose object id is in all three layers).
     """
@@ -190,7 +190,7 @@ def key_audit(evc: DataFrame, evh: DataFrame, evt: DataFrame, survey: DataFrame,
         ("evh_pixels", "objectid", evh, (), common),
         ("evt_pixels", "objectid", evt, (), common),
         ("evt_pixels", "pointid", evt, (), stack_points),
-        ("farm_survey", "objectid", survey, ("survey_year",), layer_points),
+        ("farm_survey", "objectid", survey, ("survey_year",), common),
         ("soil_points", "pointid", soil, (), layer_points),
         ("pixel_coords", "pointid", coords, (), layer_points),
     ]

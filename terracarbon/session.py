@@ -23,12 +23,13 @@ CHECKPOINT_CONF = "spark.checkpoint.dir"
 # state, exports).  It is part of every output path, so a release that
 # changes what those tables hold starts from fresh folders instead of
 # resuming state written by an earlier layout.
-STATE_LAYOUT = "s3"
+STATE_LAYOUT = "s4"
 
 
 def _local_scratch(spark: SparkSession) -> str | None:
     """A new scratch folder for a local session that names no shared folder; None on a cluster."""
-    if not spark.sparkContext.master.startswith("local"):
+    master = spark.sparkContext.master
+    if not (master == "local" or master.startswith("local[")):
         return None
     scratch = tempfile.mkdtemp(prefix="terracarbon-")
     spark.conf.set(OUTPUT_CONF, f"{scratch}/outputs")

@@ -28,7 +28,7 @@ from terracarbon.functions.columns import acres_of
 from terracarbon.plans.inventory import DEFAULT_RULES, SurveyRules, apply_survey_rules
 from terracarbon.plans.survey import RAW_COLUMNS, current_rows, late_rows
 from terracarbon.sources.exports import append_log, read_log
-from terracarbon.sources.files import write_table
+from terracarbon.sources.files import write_and_read, write_table
 from terracarbon.sources.keyed_table import KeyedTable
 from terracarbon.sources.tables import SCHEMAS
 
@@ -70,6 +70,17 @@ class CurrentSurvey:
     def rows(self, partitions=None) -> DataFrame:
         return self.rows_table.rows(partitions)
 
+    def news(self, deliveries: DataFrame) -> DataFrame:
+        """Deliveries that the table lacks: no row of their pixel-year is stored, or only an earlier one.
+
+        It does not matter when they arrived, so a delivery with an old
+        ``loaded_at`` that turns up late is found too.
+        """
+        stored = self.rows().select("objectid", "survey_year", F.col("loaded_at").alias("_stored"))
+        matched = deliveries.join(stored, ["objectid", "survey_year"], "left")
+        new = matched.where(F.col("_stored").isNull() | (F.col("loaded_at") > F.col("_stored")))
+        return new.select(*deliveries.columns)
+
     def merge(self, batch: DataFrame, note: str = "merge", watermark=None) -> list[str]:
         """Merge raw deliveries; a later ``loaded_at`` replaces the stored row. Returns touched partitions."""
         table = self.rows_table
@@ -121,16 +132,28 @@ def survey_stream(spark: SparkSession, source: str, max_files_per_trigger: int |
     return reader.parquet(source)
 
 
+def source_state(spark: SparkSession, source: str) -> str:
+    """Name for the stream state of ``source``: a folder keeps one, a single file a new one whenever it is replaced.
+
+    A file stream never reads a file name twice, so a file replaced under its
+    old name would be passed over; with a state of its own it is read in full.
+    """
+    seen = spark.read.schema(SURVEY_SCHEMA).parquet(source)
+    if len(seen.inputFiles()) != 1:
+        return "folder"
+    version = seen.select(F.xxhash64("_metadata.file_size", "_metadata.file_modification_time").alias("v")).first()
+    return "empty" if version is None else f"file={version.v & 0xFFFFFFFFFFFFFFFF:016x}"
+
+
 def run_farm_acreage_stream(
     spark: SparkSession, source: str, base: str, max_files_per_trigger: int | None = None
 ) -> DataFrame:
     """Drain the delivery stream into the current-survey table; publish and return farm-class acreage."""
+    base = f"{base}/{source_state(spark, source)}"
     current = CurrentSurvey(spark, f"{base}/current_survey")
 
     def apply(batch: DataFrame, batch_id: int) -> None:
         current.merge(batch, note=f"stream batch {batch_id}")
-        # The published acreage is replaced after every batch, within this run's own folder.
-        write_table(current.class_acreage(), f"{base}/farm_acreage")
 
     query = (
         survey_stream(spark, source, max_files_per_trigger)
@@ -140,7 +163,8 @@ def run_farm_acreage_stream(
         .start()
     )
     query.awaitTermination()
-    return current.class_acreage()
+    # Every run publishes one copy, whatever the number of batches it took.
+    return write_and_read(current.class_acreage(), f"{base}/farm_acreage")
 
 
 PIXEL_DAY_SCHEMA = T.StructType(
@@ -184,6 +208,7 @@ def run_load_monitor_stream(
     spark: SparkSession, source: str, base: str, max_files_per_trigger: int | None = None
 ) -> DataFrame:
     """Drain the delivery stream into per-batch pixel-day counts; publish and return the daily monitor."""
+    base = f"{base}/{source_state(spark, source)}"
 
     def apply(batch: DataFrame, batch_id: int) -> None:
         written = write_table(pixel_days(batch), f"{base}/pixel_days/batch={batch_id}")
