@@ -8,7 +8,7 @@ temporary arrays whatever the batch size; a single longer text is one slice.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -54,6 +54,12 @@ def slices(offsets: np.ndarray, most: int = SLICE_BYTES) -> Iterator[tuple[int,
         first = end
 
 
+def in_parts(use: Callable[..., pa.Array], *columns: pa.Array, rows: int = 500) -> pa.Array:
+    """``use(*columns)`` over some hundred rows at a time, so that only results stay in memory for a whole batch."""
+    starts = range(0, max(len(columns[0]), 1), rows)
+    return pa.concat_arrays([use(*[c.slice(at, rows) for c in columns]) for at in starts])
+
+
 def mix(values: np.ndarray) -> np.ndarray:
     """Finalising mixer: every input bit reaches every output bit."""
     values = (values ^ (values >> np.uint64(30))) * np.uint64(0xBF58476D1CE4E5B9)

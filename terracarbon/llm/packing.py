@@ -60,7 +60,7 @@ def token_pieces(
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = _encoder(vocabulary.value)
         task, seen = TaskContext.get().partitionId(), defaultdict(int)
-        for batch in batches:
+        for batch in (b.slice(at, 200) for b in batches for at in range(0, b.num_rows, 200)):
             rows = []
             for i, content in enumerate(batch.column(1)):
                 ids = np.array([*encoder.encode_ordinary(content.as_py() or ""), SEPARATOR], "<u4")

@@ -25,7 +25,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from terracarbon.llm.byte_text import mix, prefix_hashes, slices, span_hashes, text_buffer
+from terracarbon.llm.byte_text import in_parts, mix, prefix_hashes, slices, span_hashes, text_buffer
 from terracarbon.session import shared_dir
 from terracarbon.sources.files import write_and_read
 
@@ -121,6 +121,9 @@ def repeated_passages(docs: DataFrame, key: str = "doc_id", text: str = "text",
 
     @F.arrow_udf("array<struct<span:long,hashes:array<long>>>")
     def string_hashes(column: pa.Array, wanted: pa.Array) -> pa.Array:
+        return in_parts(hash_some, column, wanted, rows=100)
+
+    def hash_some(column: pa.Array, wanted: pa.Array) -> pa.Array:
         data, offsets = text_buffer(column)
         out = []
         for i, request in enumerate(wanted.to_pylist()):
@@ -150,6 +153,9 @@ def repeated_passages(docs: DataFrame, key: str = "doc_id", text: str = "text",
 
     @F.arrow_udf("struct<kept:binary,n_bytes:long,n_removed:long,n_spans:long>")
     def cut(column: pa.Array, cuts: pa.Array) -> pa.Array:
+        return in_parts(cut_some, column, cuts)
+
+    def cut_some(column: pa.Array, cuts: pa.Array) -> pa.Array:
         data, offsets = text_buffer(column)
         out = []
         for i in range(len(column)):
@@ -179,7 +185,7 @@ def repeated_passages(docs: DataFrame, key: str = "doc_id", text: str = "text",
 @F.arrow_udf(T.StringType())
 def without_partial_characters(kept: pa.Array) -> pa.Array:
     """UTF-8 text of the bytes, less the rest of any character that a cut went through."""
-    return pa.array([b.decode("utf-8", "ignore") for b in kept.to_pylist()], pa.string())
+    return in_parts(lambda some: pa.array([b.decode("utf-8", "ignore") for b in some.to_pylist()], pa.string()), kept)
 
 
 def run_repeated_passages(spark, root: str) -> DataFrame:
