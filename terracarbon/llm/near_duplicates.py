@@ -234,7 +234,9 @@ def near_duplicates(
     wanted = pairs.select(F.explode(F.array("a", "b")).alias("class")).unionByName(grouped.select("class")).distinct()
     sources = classes.select("class", "key").join(wanted, "class").select(F.col("key").alias("_wanted")).distinct()
     texts = keyed.join(sources, F.col("key").eqNullSafe(F.col("_wanted")), "left_semi")
-    full = _whole_sets(texts, size).dropDuplicates(["class"]).join(wanted, "class")
+    # Repeated rows go while the texts still lie together by key, so the sets need no shuffle of their own.
+    texts = texts.withColumn("_text", F.xxhash64("text")).dropDuplicates(["key", "_text"]).drop("_text")
+    full = _whole_sets(texts, size)
     full = write_and_read(full, f"{home}/shingles")
 
     compared = (
