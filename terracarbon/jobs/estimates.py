@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -92,6 +93,9 @@ def farm_frame(spark: SparkSession, root: str, target_year: int = 2019, past: Se
     return frame
 
 
+FORECAST_FOLDS = 5
+
+
 def forecast_farm(rows: DataFrame, train: DataFrame, levels=FARM_LEVELS) -> DataFrame:
     model = est.fit_farm_table(train, levels)
     scored = est.apply_farm_table(rows, model)
@@ -101,7 +105,14 @@ def forecast_farm(rows: DataFrame, train: DataFrame, levels=FARM_LEVELS) -> Data
 
 
 def run_farm_class_forecast(spark: SparkSession, root: str) -> DataFrame:
-    """Farm probability of every pixel of the 2019 overlay, learned from 2012 and 2016 status."""
+    """Farm probability of every pixel of the 2019 overlay, learned from 2012 and 2016 status.
+
+    Pixels are scored in folds by tables of the other folds, so no pixel's own label reaches its score.
+    """
     checkpoint_dir(spark)
-    frame = farm_frame(spark, root).checkpoint()
-    return forecast_farm(frame, frame)
+    fold = F.floor(est.unit_hash(F.col("pointid"), seed=5) * FORECAST_FOLDS)
+    frame = farm_frame(spark, root).withColumn("_fold", fold).checkpoint()
+    scored = [
+        forecast_farm(frame.where(F.col("_fold") == i), frame.where(F.col("_fold") != i)) for i in range(FORECAST_FOLDS)
+    ]
+    return reduce(DataFrame.unionByName, scored)

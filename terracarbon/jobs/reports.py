@@ -8,11 +8,17 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from terracarbon.config import LEGACY_FACTORS, SURVEY_YEARS
-from terracarbon.jobs.inventory import ledger_for, ledger_plan, run_landscape_inventory, run_multi_year_landscape_inventory
+from terracarbon.jobs.inventory import (
+    LANDSCAPE_INVENTORY_SQL,
+    ledger_for,
+    ledger_plan,
+    run_landscape_inventory,
+    run_multi_year_landscape_inventory,
+)
 from terracarbon.jobs.ledger_sql import LEDGER_CTES, acres_sql, class_inventory_sql, exact_sum_sql, zero_sum_sql
 from terracarbon.plans import inventory as inv
 from terracarbon.plans import reports as rp
-from terracarbon.sources.tables import load_tables
+from terracarbon.sources.tables import load_tables, read_table
 
 DEFAULT_YEAR = 2016
 
@@ -22,6 +28,14 @@ def run_practice_potential(spark: SparkSession, root: str) -> DataFrame:
     return rp.practice_potential(load_tables(spark, root).practices)
 
 
+def run_practice_by_land_class(spark: SparkSession, root: str, year: int = DEFAULT_YEAR) -> DataFrame:
+    """Practice potentials of each land class, to compare with the class's acres and carbon stock."""
+    crop_map = read_table(spark, root, "practice_crop_map")
+    return rp.practice_by_land_class(
+        run_practice_potential(spark, root), crop_map, run_landscape_inventory(spark, root, year)
+    )
+
+
 def run_adoption_scenarios(spark: SparkSession, root: str) -> DataFrame:
     """CO2e of every practice at 25, 50, 75 and 100 % adoption on 2016 and 2030 crop acres."""
     return rp.adoption_scenarios(load_tables(spark, root).practices)
@@ -103,9 +117,9 @@ def run_class_storage_intensity(spark: SparkSession, root: str) -> DataFrame:
     return rp.class_storage_intensity(run_multi_year_landscape_inventory(spark, root))
 
 
-def run_farm_crop_mix(spark: SparkSession, root: str, years: Sequence[int] = SURVEY_YEARS) -> DataFrame:
-    """Crops grown on surveyed farm pixels per year and farm class, from the whole crop lists."""
-    survey = load_tables(spark, root).survey.where(F.col("survey_year").isin(*years))
+def run_farm_crop_mix(spark: SparkSession, root: str) -> DataFrame:
+    """Crops grown on surveyed farm pixels per survey year and farm class, from the whole crop lists."""
+    survey = load_tables(spark, root).survey
     current = inv.current_survey_rows(survey.select("objectid", "survey_year", "ag_class", "nitrogren_", "crop_list", "loaded_at"))
     normalized = inv.apply_survey_rules(current).join(
         current.select(F.col("objectid").alias("pointid"), "survey_year", "crop_list"), ["pointid", "survey_year"]
@@ -147,6 +161,16 @@ SELECT crop, count(*) AS practices,
 FROM practices GROUP BY crop
 """
 
+PRACTICE_BY_LAND_CLASS_SQL = f"""
+SELECT m.land_class, count(*) AS crops, sum(p.practices)::BIGINT AS practices,
+       sum(p.potential_2016) AS potential_2016, sum(p.potential_2030) AS potential_2030,
+       any_value(i.acres) AS class_acres, any_value(i.total_stock_t_c) AS class_stock_t_c
+FROM ({PRACTICE_POTENTIAL_SQL}) p
+LEFT JOIN practice_crop_map m ON m.crop = p.crop
+LEFT JOIN ({LANDSCAPE_INVENTORY_SQL}) i ON i.land_class = m.land_class
+GROUP BY m.land_class
+"""
+
 ADOPTION_SCENARIOS_SQL = f"""
 SELECT crop, practice, CAST(pct AS INTEGER) AS adoption_pct, CAST(yr AS INTEGER) AS acreage_year,
        CASE WHEN yr = 2016 THEN acres_2016 ELSE acres_2030 END AS acres,
@@ -378,7 +402,7 @@ FARM_CROP_MIX_SQL = (
     WHERE n.ag_class IS NOT NULL AND c.crop_list IS NOT NULL
 )
 SELECT survey_year, ag_class, crop, count(*) AS pixels, {acres_sql('count(*)')} AS acres
-FROM crops WHERE crop <> '' AND survey_year IN (2012, 2016, 2019) GROUP BY ALL
+FROM crops WHERE crop <> '' GROUP BY ALL
 """
 )
 

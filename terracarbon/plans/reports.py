@@ -40,6 +40,25 @@ def practice_potential(practices: DataFrame) -> DataFrame:
     )
 
 
+def practice_by_land_class(potential: DataFrame, crop_map: DataFrame, inventory: DataFrame) -> DataFrame:
+    """Practice potentials per land class beside that class's acres and stock.
+
+    Crop labels are matched exactly; crops without a class share one row whose
+    class, acres and stock are null.
+    """
+    mapped = potential.join(sized_broadcast(crop_map.select("crop", "land_class")), "crop", "left")
+    by_class = mapped.groupBy("land_class").agg(
+        F.count(F.lit(1)).alias("crops"),
+        F.sum("practices").alias("practices"),
+        exact_sum(F.col("potential_2016")).alias("potential_2016"),
+        exact_sum(F.col("potential_2030")).alias("potential_2030"),
+    )
+    classes = inventory.select(
+        "land_class", F.col("acres").alias("class_acres"), F.col("total_stock_t_c").alias("class_stock_t_c")
+    )
+    return by_class.join(classes, "land_class", "left")
+
+
 def adoption_scenarios(
     practices: DataFrame, pcts: Sequence[int] = ADOPTION_PCTS, years: Sequence[int] = ACREAGE_YEARS
 ) -> DataFrame:

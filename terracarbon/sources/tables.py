@@ -53,6 +53,7 @@ SCHEMAS: dict[str, T.StructType] = {
         ("ch4", _S),
         ("payment", _S),
     ),
+    "practice_crop_map": _schema(("crop", _S), ("land_class", _S)),
 }
 
 

@@ -12,6 +12,7 @@ from .conftest import assert_same_rows, data_root, duck_frame
 
 CASES = [
     ("practice_potential", J.run_practice_potential, J.PRACTICE_POTENTIAL_SQL, ["crop"]),
+    ("practice_by_land_class", J.run_practice_by_land_class, J.PRACTICE_BY_LAND_CLASS_SQL, ["land_class"]),
     ("adoption_scenarios", J.run_adoption_scenarios, J.ADOPTION_SCENARIOS_SQL, ["crop", "practice", "adoption_pct", "acreage_year"]),
     ("practice_coefficients", J.run_practice_coefficients, J.PRACTICE_COEFFICIENTS_SQL, ["crop", "gas", "practice_code"]),
     ("lookup_gaps", J.run_lookup_gaps, J.LOOKUP_GAPS_SQL, ["evt_name"]),
