@@ -27,6 +27,7 @@ from pyspark.sql import functions as F
 from terracarbon.llm.byte_text import mix
 from terracarbon.llm.shingles import shingle_sets
 from terracarbon.operators.components import connected_components
+from terracarbon.operators.lookup import sized_broadcast
 from terracarbon.session import shared_dir
 from terracarbon.sources.files import write_and_read
 
@@ -233,6 +234,8 @@ def near_duplicates(
 
     wanted = pairs.select(F.explode(F.array("a", "b")).alias("class")).unionByName(grouped.select("class")).distinct()
     sources = classes.select("class", "key").join(wanted, "class").select(F.col("key").alias("_wanted")).distinct()
+    # While the wanted keys are few enough to send around, the other texts are dropped where they are read.
+    sources = sized_broadcast(write_and_read(sources, f"{home}/wanted"))
     texts = keyed.join(sources, F.col("key").eqNullSafe(F.col("_wanted")), "left_semi")
     # Repeated rows go while the texts still lie together by key, so the sets need no shuffle of their own.
     texts = texts.withColumn("_text", F.xxhash64("text")).dropDuplicates(["key", "_text"]).drop("_text")
