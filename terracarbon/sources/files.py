@@ -11,7 +11,8 @@ from __future__ import annotations
 
 import re
 import uuid
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -30,13 +31,26 @@ def run_path(spark: SparkSession, path: str) -> str:
     return f"{path.rstrip('/')}/run={run_id(spark)}-{uuid.uuid4().hex[:12]}"
 
 
+@contextmanager
+def _shuffles_end_with_the_write(spark: SparkSession) -> Iterator[None]:
+    """Let Spark delete the shuffle files of a write once its table stands; nothing reads them after that."""
+    name = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+    before = spark.conf.get(name)
+    spark.conf.set(name, "true")
+    try:
+        yield
+    finally:
+        spark.conf.set(name, before)
+
+
 def write_table(df: DataFrame, path: str, partition_by: Sequence[str] = ()) -> str:
     """Write Parquet to a new folder below ``path``; return that folder."""
     target = run_path(df.sparkSession, path)
     writer = df.write.mode("errorifexists")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
-    writer.parquet(target)
+    with _shuffles_end_with_the_write(df.sparkSession):
+        writer.parquet(target)
     return target
 
 
