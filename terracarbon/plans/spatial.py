@@ -13,6 +13,8 @@ import math
 from collections.abc import Sequence
 from dataclasses import dataclass
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -21,6 +23,7 @@ from terracarbon.functions.columns import exact_mean, exact_sum
 from terracarbon.functions.geo import hex_centre, invalid_reason, lcc_forward, lcc_inverse, valid_lonlat
 from terracarbon.operators.components import connected_components
 from terracarbon.operators.lookup import sized_broadcast
+from terracarbon.session import checkpoint_dir
 
 SQ_FT_PER_ACRE = 43560.0
 
@@ -371,35 +374,73 @@ def hex_summary(projected: DataFrame, grid: HexGrid, value: str = "total_stock")
 
 
 # ---------------------------------------------------------------------------
-# Connected patches (large-star / small-star, Kiveris et al., SoCC 2014)
-
-
-def same_class_edges(cells: DataFrame, ncols: int) -> DataFrame:
-    """Undirected edges (a < b) between edge-adjacent cells of one class, by cell id.
-
-    Each cell proposes its right and lower neighbour; an equi-join on
-    (row, col, class_code) keeps the pairs that exist.
+# Connected patches: labels inside tiles, then connected components of the tile borders
+
+
+def _labels_in_tile(ncols: int):
+    def label(cells: pa.Table) -> pa.Table:
+        """Cells of one tile with ``part``: the smallest cell id that same-class neighbours in the tile lead to."""
+        cells = cells.sort_by("id")
+        ids, codes, cols = (cells[name].to_numpy() for name in ("id", "class_code", "col"))
+        pairs = []
+        for step in (1, ncols):
+            at = np.minimum(np.searchsorted(ids, ids + step), len(ids) - 1)
+            beside = (ids[at] == ids + step) & (codes[at] == codes)
+            if step == 1:
+                # The last cell of a grid row has no right neighbour, though the next id exists.
+                beside &= cols + 1 < ncols
+            pairs.append(np.stack([np.flatnonzero(beside), at[beside]]))
+        a, b = np.concatenate(pairs, axis=1)
+        root = np.arange(len(ids))
+        while (apart := root[a] != root[b]).any():
+            x, y = root[a[apart]], root[b[apart]]
+            np.minimum.at(root, np.maximum(x, y), np.minimum(x, y))
+            while (root[root] != root).any():
+                root = root[root]
+        return cells.append_column("part", pa.array(ids[root]))
+
+    return label
+
+
+def _border_links(cells: DataFrame, tile: int) -> DataFrame:
+    """(a, b) parts of one class that touch across the border of two tiles."""
+    links = []
+    for along, across in (("row", "col"), ("col", "row")):
+        last = cells.where(F.col(across) % tile == tile - 1)
+        last = last.select(along, (F.col(across) + 1).alias(across), "class_code", F.col("part").alias("a"))
+        first = cells.where(F.col(across) % tile == 0).select("row", "col", "class_code", F.col("part").alias("b"))
+        links.append(last.join(first, ["row", "col", "class_code"]).select("a", "b"))
+    return links[0].unionByName(links[1]).distinct()
+
+
+def class_patches(raster: DataFrame, grid: RasterGrid, tile: int = 256) -> DataFrame:
+    """Maximal edge-connected sets of same-class cells, with size, acres and top-left cell.
+
+    Cells are first joined inside square tiles of ``tile`` cells a side, which
+    bounds what a task holds.  Only parts that touch a tile border are then
+    connected across tiles, so a large patch is a few parts, not a node a cell.
     """
-    ids = cells.select("row", "col", "class_code", (F.col("row") * ncols + F.col("col")).alias("id"))
-    right = ids.select((F.col("col") + 1).alias("col"), "row", "class_code", F.col("id").alias("a"))
-    below = ids.select("col", (F.col("row") + 1).alias("row"), "class_code", F.col("id").alias("a"))
-    proposals = right.unionByName(below)
-    return proposals.join(ids, ["row", "col", "class_code"]).select("a", F.col("id").alias("b"))
-
-
-def class_patches(raster: DataFrame, grid: RasterGrid) -> DataFrame:
-    """Maximal edge-connected sets of same-class cells, with size, acres and top-left cell."""
-    cells = raster.where(F.col("class_code").isNotNull()).select("row", "col", "class_code")
-    cells = cells.withColumn("id", F.col("row") * grid.ncols + F.col("col"))
-    components = connected_components(same_class_edges(cells, grid.ncols))
-    labelled = cells.join(components, cells["id"] == components["node"], "left").select(
-        "row", "col", "class_code", F.coalesce(F.col("component"), F.col("id")).alias("patch_id")
+    checkpoint_dir(raster.sparkSession)
+    cells = raster.where(F.col("class_code").isNotNull()).select(
+        F.col("row").cast("long").alias("row"), F.col("col").cast("long").alias("col"), "class_code"
     )
-    acres_per_cell = grid.resolution * grid.resolution / SQ_FT_PER_ACRE
-    return labelled.groupBy("patch_id").agg(
+    cells = cells.withColumn("id", F.col("row") * grid.ncols + F.col("col"))
+    kind = f"row long, col long, class_code {cells.schema['class_code'].dataType.simpleString()}, id long, part long"
+    tiles = cells.groupBy(F.floor(F.col("row") / tile), F.floor(F.col("col") / tile))
+    cells = tiles.applyInArrow(_labels_in_tile(grid.ncols), kind).checkpoint()
+    # Parts are summed up before they meet their patch, so a patch of many cells is no hot key.
+    parts = cells.groupBy("part").agg(
         F.first("class_code").alias("class_code"),
         F.count(F.lit(1)).alias("cells"),
         F.min(F.struct("row", "col")).alias("_first"),
+    )
+    components = connected_components(_border_links(cells, tile))
+    parts = parts.join(components, parts["part"] == components["node"], "left")
+    acres_per_cell = grid.resolution * grid.resolution / SQ_FT_PER_ACRE
+    return parts.groupBy(F.coalesce("component", "part").alias("patch_id")).agg(
+        F.first("class_code").alias("class_code"),
+        F.sum("cells").alias("cells"),
+        F.min("_first").alias("_first"),
     ).select(
         F.col("patch_id").cast("bigint").alias("patch_id"),
         "class_code",

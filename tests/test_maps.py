@@ -149,6 +149,30 @@ def test_class_patches_match_flood_fill(spark, dataset):
     assert all(math.isclose(a, c * 300.0 * 300.0 / 43560.0) for a, c in zip(got["acres"], got["cells"]))
 
 
+def test_patches_that_wind_through_many_tiles(spark):
+    # A spiral and a comb of class 1 in class 2, and cells on the last and first column of neighbouring grid rows.
+    picture = [
+        "1111111.1",
+        "2222221.1",
+        "1111121.1",
+        "1222121.1",
+        "1211121.1",
+        "1222221.2",
+        "1111111.2",
+        ".......11",
+        "1.1.1.1..",
+        "111111111",
+    ]
+    cells = [(r, c, int(k)) for r, line in enumerate(picture) for c, k in enumerate(line) if k != "."]
+    grid = sp.RasterGrid(0.0, 0.0, 300.0, ncols=9, nrows=len(picture))
+    raster = spark.createDataFrame(cells, "row BIGINT, col BIGINT, class_code INT")
+    for tile in (2, 3, 256):
+        got = sp.class_patches(raster, grid, tile).collect()
+        rows = sorted((r.patch_id, r.class_code, r.cells, r.first_row, r.first_col) for r in got)
+        assert rows == _brute_patches(cells, 9)
+    assert sp.class_patches(raster.limit(0), grid).count() == 0
+
+
 def test_tile_export_is_versioned_and_resumable(spark, tmp_path):
     root = data_root("sf0.001")
     out = str(tmp_path / "export")
