@@ -150,6 +150,8 @@ def repeated_passages(docs: DataFrame, key: str = "doc_id", text: str = "text",
     partly = places.join(whole, "span", "left_anti")
     removed = found.join(whole.unionByName(partly), "span")
     removed = removed.groupBy("row").agg(F.collect_list(F.struct("start", "starts", "places")).alias("_removed"))
+    # Written before the texts are shuffled to meet it, so that the two never fill the disks together.
+    removed = write_and_read(removed, f"{home}/removed")
 
     @F.arrow_udf("struct<kept:binary,n_bytes:long,n_removed:long,n_spans:long>")
     def cut(column: pa.Array, cuts: pa.Array) -> pa.Array:
