@@ -123,14 +123,18 @@ class MedianModel:
     """Median label per value of each feature level, and the overall median."""
 
     levels: tuple
-    medians: DataFrame  # (level, key, median)
+    medians: DataFrame  # (level, key, median, n)
     overall: float
+    weight: float
 
 
 def fit_soil_medians(
-    train: DataFrame, levels: Sequence[str] = ("evt_name", "type_group"), min_count: int = 30, label: str = "soc0_30"
+    train: DataFrame, levels: Sequence[str] = ("evt_name", "type_group"), weight: float = 30.0, label: str = "soc0_30"
 ) -> MedianModel:
-    """Learn medians per feature value, kept where at least ``min_count`` pixels support them.
+    """Learn medians per feature value, each with the number of pixels behind it.
+
+    A coarser level's prediction counts as much as ``weight`` pixels against
+    them, so medians of few pixels lean on the coarser level.
 
     Medians minimise absolute error, which is how imputations are judged.
     The overall median is one number and is brought to the driver as such.
@@ -138,31 +142,31 @@ def fit_soil_medians(
     parts = [
         train.groupBy(F.col(level).alias("key"))
         .agg(F.percentile_approx(label, 0.5, QUANTILE_ACCURACY).alias("median"), F.count(F.lit(1)).alias("n"))
-        .where(F.col("n") >= min_count)
-        .select(F.lit(level).alias("level"), "key", "median")
+        .where("median IS NOT NULL")
+        .select(F.lit(level).alias("level"), "key", "median", "n")
         for level in levels
     ]
     medians = parts[0]
     for p in parts[1:]:
         medians = medians.unionByName(p)
     overall = train.agg(F.percentile_approx(label, 0.5, QUANTILE_ACCURACY)).first()[0]
-    return MedianModel(tuple(levels), medians, 0.0 if overall is None else float(overall))
+    return MedianModel(tuple(levels), medians, 0.0 if overall is None else float(overall), float(weight))
 
 
 def apply_soil_medians(targets: DataFrame, model: MedianModel, upper: float) -> DataFrame:
-    """Prediction per row: the first level whose value has a median, else the overall median, in [0, upper].
+    """Prediction per row in [0, upper]: the overall median, drawn towards that of each level, coarsest first.
 
     A null feature value is a value of its own (matched null-safely).
     """
     out = targets
-    picks = []
-    for i, level in enumerate(model.levels):
+    pred = F.lit(model.overall)
+    for i, level in reversed(list(enumerate(model.levels))):
         lut = model.medians.where(F.col("level") == level).select(
-            F.col("key").alias(f"_k{i}"), F.col("median").alias(f"_m{i}")
+            F.col("key").alias(f"_k{i}"), F.col("median").alias(f"_m{i}"), F.col("n").alias(f"_n{i}")
         )
         out = out.join(sized_broadcast(lut), F.col(level).eqNullSafe(F.col(f"_k{i}")), "left")
-        picks.append(F.col(f"_m{i}"))
-    pred = F.coalesce(*picks, F.lit(model.overall))
+        drawn = (F.col(f"_n{i}") * F.col(f"_m{i}") + model.weight * pred) / (F.col(f"_n{i}") + model.weight)
+        pred = F.coalesce(drawn, pred)
     return out.withColumn("predicted_soc0_30", F.least(F.greatest(pred, F.lit(0.0)), F.lit(float(upper))))
 
 
