@@ -6,68 +6,83 @@ ceil((j + 1) / w).  Giving each slot to the open block with the earliest
 deadline meets all deadlines, so after any number of slots each source is
 within one block of its share: the proportional-fairness schedule.
 
-Weights are rounded to a whole number of slots per period.  All deadlines fall
-due at the end of a period, so the schedule of one period repeats, and the
-slot of every block follows from a small table.  Nothing but that table is
-ever scheduled in sequence; rows are numbered within small hash ranges.
+Only the blocks are scheduled in sequence, from the number each source has:
+some microseconds and eight bytes per block.  Rows are numbered within small
+hash ranges and look up the slot of their block.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+import math
+from array import array
+from heapq import heapify, heappop, heappush
+
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from terracarbon.session import shared_dir
 from terracarbon.sources.files import write_and_read
 
+# Weights are held as whole parts, at most two to this power in all, so that no rounding adds up over the blocks.
+PART_BITS = 62
+# Blocks whose slots are kept in one row.
+STRETCH = 1024
+
 
-def slot_shares(weights: DataFrame, slots: int = 1000) -> DataFrame:
-    """(source, weight) as (source, share): whole slots per period that add up to ``slots``.
+def block_slots(weights: list[float | None], blocks: list[int]) -> list[array]:
+    """The slot of every block of every source, by earliest deadline first.
 
-    Largest remainders round up.  A source with no or no positive weight gets
-    one slot, so none of its rows are lost.  ``slots`` must exceed the number
-    of sources.
+    Once a source runs dry its slots stay empty.  Sources without a positive
+    weight have no share beside the others: they follow after them, in equal shares.
     """
-    all_sources = Window.partitionBy(F.lit(0))
-    least = F.greatest(F.coalesce(F.col("weight").cast("double"), F.lit(0.0)), F.lit(0.0))
-    spare = F.lit(slots) - F.count("*").over(all_sources)
-    exact = weights.withColumn("_w", least).withColumn("_sum", F.sum("_w").over(all_sources))
-    exact = exact.withColumn(
-        "_exact", spare * F.when(F.col("_sum") > 0, F.col("_w") / F.col("_sum")).otherwise(F.lit(1.0) / F.count("*").over(all_sources))
-    )
-    whole = exact.withColumn("_whole", F.floor("_exact"))
-    rank = F.row_number().over(all_sources.orderBy(F.desc(F.col("_exact") - F.col("_whole")), "source"))
-    left = spare - F.sum("_whole").over(all_sources)
-    return whole.select("source", (F.lit(1) + F.col("_whole") + (rank <= left).cast("int")).cast("long").alias("share"))
-
-
-def period_schedule(shares: DataFrame) -> DataFrame:
-    """One period by earliest deadline first: (source, share, turn, slot), ``turn`` counting a source's blocks from 0."""
-    row = shares.agg(
-        F.array_sort(F.collect_list(F.struct("source", "share"))).alias("sources"), F.sum("share").alias("slots")
-    ).where("slots > 0")
-    slots = F.col("slots")
-
-    def give_slot(state: Column, slot: Column) -> Column:
-        def window(source: Column, i: Column) -> Column:
-            turn, share = F.get(state["turns"], i), source["share"]
-            open_now = (turn < share) & (F.floor(turn * slots / share) <= slot)
-            return F.when(open_now, F.struct(F.ceil((turn + 1) * slots / share).alias("deadline"), i.alias("i")))
-
-        first = F.array_min(F.transform(F.col("sources"), window))["i"]
-        return F.struct(
-            F.transform(state["turns"], lambda turn, i: F.when(i == first, turn + 1).otherwise(turn)).alias("turns"),
-            F.concat(state["order"], F.array(first)).alias("order"),
-        )
-
-    start = F.struct(
-        F.transform("sources", lambda s: F.lit(0).cast("long")).alias("turns"), F.array().cast("array<int>").alias("order")
-    )
-    order = F.aggregate(F.sequence(F.lit(0).cast("long"), slots - 1), start, give_slot, lambda state: state["order"])
-    run = row.select("sources", F.posexplode(order).alias("slot", "i"))
-    run = run.select(F.get("sources", F.col("i")).alias("s"), "slot").select("s.source", "s.share", "slot")
-    turn = F.row_number().over(Window.partitionBy("source").orderBy("slot")) - 1
-    return run.withColumn("turn", turn.cast("long"))
+    shares = [w if w is not None and math.isfinite(w) and w > 0 else 0.0 for w in weights]
+    slots = [array("q", bytes(8 * n)) for n in blocks]
+    weighted = [i for i, w in enumerate(shares) if w]
+    end = _schedule(weighted, shares, slots, 0)
+    _schedule([i for i, w in enumerate(shares) if not w], [1.0] * len(shares), slots, end)
+    return slots
+
+
+def _schedule(sources: list[int], weights: list[float], slots: list[array], start: int) -> int:
+    """Fill in the slots of these sources from ``start`` on; returns the first slot after them."""
+    scale = PART_BITS - len(sources).bit_length() - max((math.frexp(weights[i])[1] for i in sources), default=0)
+    # At least one part per block, so that the last slot stays a long.
+    parts = {i: max(len(slots[i]), int(math.ldexp(weights[i], scale))) for i in sources}
+    whole = sum(parts.values())
+    turns = dict.fromkeys(sources, 0)
+    waiting = [(0, i) for i in sources if len(slots[i])]
+    heapify(waiting)
+    ready: list[tuple[int, int]] = []
+    slot = 0
+    while waiting or ready:
+        if not ready:
+            slot = max(slot, waiting[0][0])
+        while waiting and waiting[0][0] <= slot:
+            i = heappop(waiting)[1]
+            heappush(ready, (-(-(turns[i] + 1) * whole // parts[i]), i))
+        i = heappop(ready)[1]
+        slots[i][turns[i]] = start + slot
+        turns[i] += 1
+        slot += 1
+        if turns[i] < len(slots[i]):
+            heappush(waiting, (turns[i] * whole // parts[i], i))
+    return start + slot
+
+
+def _slot_table(spark: SparkSession, target: DataFrame, block_size: int) -> DataFrame:
+    """(source, size, weight) as (_source, _stretch, _slots): the slots of each STRETCH blocks of a source."""
+    sources = target.select("source", "size", F.col("weight").cast("double")).orderBy("source").collect()
+    # A row without length may start where its source ends.
+    slots = block_slots([s["weight"] for s in sources], [s["size"] // block_size + 1 for s in sources])
+    rows = [
+        (source["source"], at // STRETCH, own[at : at + STRETCH].tolist())
+        for source, own in zip(sources, slots, strict=True)
+        for at in range(0, len(own), STRETCH)
+    ]
+    names, stretches, lists = zip(*rows, strict=True) if rows else ((), (), ())
+    columns = [pa.array(names, pa.string()), pa.array(stretches, pa.int64()), pa.array(lists, pa.list_(pa.int64()))]
+    return spark.createDataFrame(pa.table(columns, ["_source", "_stretch", "_slots"]))
 
 
 def mix_sources(
@@ -78,7 +93,6 @@ def mix_sources(
     weights: DataFrame | None = None,
     tempering: float = 0.5,
     block_size: int = 100_000,
-    slots: int = 1000,
     range_rows: int = 200_000,
 ) -> DataFrame:
     """Add ``mix_block``, ``mix_slot`` and ``mix_offset`` to every row; sort by the last two to read the mixture.
@@ -89,8 +103,9 @@ def mix_sources(
     block in which it starts, ``mix_offset`` into its source.
     Once a source runs dry its slots stay empty and the others go on in their
     proportions.  A null source counts as the empty name.
-    ``weights`` has one row (source, weight) per source; by default a source's
-    weight is its size to the power ``tempering``, which damps the largest.
+    ``weights`` has one row (source, weight) per source; one without a positive
+    weight follows after all others.  By default a source's weight is its size
+    to the power ``tempering``, which damps the largest.
     Columns with the names added are replaced.
     """
     rows = docs.drop("mix_block", "mix_slot", "mix_offset").withColumns(
@@ -109,10 +124,9 @@ def mix_sources(
 
     sizes = sums.groupBy(F.col("_source").alias("source")).agg(F.sum("_chars").alias("size"))
     if weights is None:
-        target = sizes.select("source", F.pow(F.greatest("size", F.lit(1)), F.lit(tempering)).alias("weight"))
+        target = sizes.select("source", "size", F.pow(F.greatest("size", F.lit(1)), F.lit(tempering)).alias("weight"))
     else:
         target = sizes.join(weights.select("source", "weight").dropDuplicates(["source"]), "source", "left")
-    schedule = period_schedule(slot_shares(target, slots)).withColumnsRenamed({"source": "_source", "slot": "_in_period"})
 
     before = F.sum("_chars").over(Window.partitionBy("_source").orderBy("_range")) - F.col("_chars")
     starts = sums.select("_source", "_range", before.alias("_start"))
@@ -120,15 +134,11 @@ def mix_sources(
     placed = rows.withColumn("_inside", F.coalesce(F.sum("_size").over(running), F.lit(0))).join(starts, ["_source", "_range"])
     placed = placed.withColumn("mix_offset", F.col("_start") + F.col("_inside"))
     placed = placed.withColumn("mix_block", F.floor(F.col("mix_offset") / block_size).cast("long"))
-    # The schedule has one row per slot of a period, so it is small whatever the corpus.
-    shares = schedule.groupBy("_source").agg(
-        F.first("share").alias("_share"), F.array_sort(F.collect_list(F.struct("turn", "_in_period"))).alias("_turns")
-    )
-    placed = placed.join(F.broadcast(shares), "_source")
-    turn = F.get("_turns", F.pmod("mix_block", "_share").cast("int"))["_in_period"]
-    slot = F.floor(F.col("mix_block") / F.col("_share")) * slots + turn
+    placed = placed.withColumn("_stretch", F.floor(F.col("mix_block") / STRETCH).cast("long"))
+    placed = placed.join(F.broadcast(_slot_table(spark, target, block_size)), ["_source", "_stretch"])
+    slot = F.get("_slots", F.pmod("mix_block", F.lit(STRETCH)).cast("int"))
     own = [c for c in docs.columns if c not in ("mix_block", "mix_slot", "mix_offset")]
-    return placed.withColumn("mix_slot", slot.cast("long")).select(*own, "mix_block", "mix_slot", "mix_offset")
+    return placed.withColumn("mix_slot", slot).select(*own, "mix_block", "mix_slot", "mix_offset")
 
 
 def run_mixing(spark, root: str) -> DataFrame:

@@ -9,29 +9,37 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from terracarbon.llm.fingerprints import fingerprint, fit_lexicon, likeness
-from terracarbon.llm.mixing import mix_sources, period_schedule, slot_shares
+from terracarbon.llm.mixing import block_slots, mix_sources
 from terracarbon.llm.packing import pack_documents, plan_packing
 
 
-def test_schedule_stays_within_one_block(spark):
-    weights = spark.createDataFrame([("a", 0.5), ("b", 0.3), ("c", 0.12), ("d", 0.08), ("e", None)], "source string, weight double")
-    run = period_schedule(slot_shares(weights, 100)).orderBy("slot").collect()
-    assert [r.slot for r in run] == list(range(100))
-    given = dict.fromkeys("abcde", 0)
-    shares = {r.source: r.share for r in run}
-    for t, r in enumerate(run, 1):
-        given[r.source] += 1
-        assert all(abs(n - shares[s] * t / 100) < 1 for s, n in given.items())
+def test_schedule_stays_within_one_block():
+    weights, blocks = [50, 30, 12, 8, None], [5000, 3000, 1200, 800, 3]
+    slots = block_slots(weights, blocks)
+    order = sorted((slot, i) for i, own in enumerate(slots) for slot in own)
+    assert [slot for slot, _ in order] == list(range(sum(blocks)))
+    given = [0] * 5
+    for t, (_, i) in enumerate(order[:10_000], 1):
+        given[i] += 1
+        assert all(abs(100 * n - (w or 0) * t) < 100 for n, w in zip(given, weights, strict=True))
 
 
 def test_mixing_keeps_every_row_and_gives_each_block_a_slot(docs, nothing):
-    mixed = mix_sources(docs, block_size=500, slots=50)
+    mixed = mix_sources(docs, block_size=500)
     assert sorted(map(str, mixed.select("doc_id", "text").collect())) == sorted(map(str, docs.select("doc_id", "text").collect()))
     blocks = mixed.select(F.coalesce("source", F.lit("")), "mix_block", "mix_slot").distinct()
     assert blocks.count() == blocks.select("mix_slot").distinct().count()
     assert mix_sources(nothing).count() == 0
 
 
+def test_mixing_keeps_the_rows_of_thousands_of_sources(spark):
+    source = F.when(F.col("id") % 3 == 0, "large").otherwise(F.concat(F.lit("site"), F.col("id") % 2500))
+    many = spark.range(9000).select(F.col("id").alias("doc_id"), source.alias("source"), F.repeat(F.lit("word "), 20).alias("text"))
+    mixed = mix_sources(many, block_size=1000)
+    assert mixed.select("doc_id").distinct().count() == mixed.count() == 9000
+    assert mixed.where("mix_slot is null or mix_slot < 0").count() == 0
+
+
 def test_packing_gives_back_every_token(docs, nothing):
     tokenizer = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
     packed = pack_documents(docs, capacity=64).collect()
