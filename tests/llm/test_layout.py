@@ -24,6 +24,17 @@ def test_schedule_stays_within_one_block():
         assert all(abs(100 * n - (w or 0) * t) < 100 for n, w in zip(given, weights, strict=True))
 
 
+def test_targets_hold_with_one_large_source_among_many():
+    """The square roots of the sizes are the targets; one source holds a third of the text."""
+    for many in (20, 500):
+        blocks = [20_000] + [40_000 // (many - 1)] * (many - 1)
+        weights = [n**0.5 for n in blocks]
+        slots = block_slots(weights, blocks)
+        for own, weight in ((slots[0], weights[0]), (slots[-1], weights[-1])):
+            share = weight / sum(weights)
+            assert all(abs(turn - share * slot) < 1 and abs(turn + 1 - share * (slot + 1)) < 1 for turn, slot in enumerate(own))
+
+
 def test_mixing_keeps_every_row_and_gives_each_block_a_slot(docs, nothing):
     mixed = mix_sources(docs, block_size=500)
     assert sorted(map(str, mixed.select("doc_id", "text").collect())) == sorted(map(str, docs.select("doc_id", "text").collect()))
