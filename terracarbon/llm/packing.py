@@ -19,6 +19,7 @@ with the runs each finds its own place; no piece passes through the driver.
 from __future__ import annotations
 
 import base64
+import json
 import os
 import zlib
 from collections import defaultdict
@@ -41,29 +42,36 @@ SEPARATOR = 0
 
 
 @lru_cache(maxsize=2)
-def _encoder(ranks: bytes) -> tiktoken.Encoding:
+def _encoder(ranks: bytes, added: tuple[tuple[str, int], ...]) -> tiktoken.Encoding:
     merges = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, ranks.splitlines())}
-    return tiktoken.Encoding("corpus", pat_str=SPLIT, mergeable_ranks=merges, special_tokens={})
+    return tiktoken.Encoding("corpus", pat_str=SPLIT, mergeable_ranks=merges, special_tokens=dict(added))
 
 
 def token_pieces(
-    docs: DataFrame, ranks: bytes, capacity: int = 2048, key: str = "doc_id", text: str = "text", with_ids: bool = True
+    docs: DataFrame,
+    ranks: bytes,
+    added: tuple[tuple[str, int], ...] = (),
+    capacity: int = 2048,
+    key: str = "doc_id",
+    text: str = "text",
+    with_ids: bool = True,
 ) -> DataFrame:
     """Pieces of every document: key, piece, start, length, ids_crc32, ids, and the piece's task and number in it.
 
     A document is its token ids and a separator; a null text is empty.  Only
     longer ones are cut, so that all pieces but the first are full.  ``ids`` is
-    null unless ``with_ids``.
+    null unless ``with_ids``.  ``added`` are the strings that have an id of
+    their own wherever they stand in a text.
     """
     vocabulary = docs.sparkSession.sparkContext.broadcast(ranks)
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = _encoder(vocabulary.value)
+        encoder = _encoder(vocabulary.value, added)
         task, seen = TaskContext.get().partitionId(), defaultdict(int)
         for batch in (b.slice(at, 200) for b in batches for at in range(0, b.num_rows, 200)):
             rows = []
             for i, content in enumerate(batch.column(1)):
-                ids = np.array([*encoder.encode_ordinary(content.as_py() or ""), SEPARATOR], "<u4")
+                ids = np.array([*encoder.encode(content.as_py() or "", allowed_special="all"), SEPARATOR], "<u4")
                 first = len(ids) % capacity or capacity
                 cuts = [0, *range(first, len(ids) + 1, capacity)] if len(ids) > capacity else [0, len(ids)]
                 for piece, (a, b) in enumerate(zip(cuts[:-1], cuts[1:], strict=True)):
@@ -200,7 +208,9 @@ def pack_documents(
     folder = tokenizer_dir or os.environ["TOKENIZER_DIR"]
     with open(os.path.join(folder, "byte_bpe_50k.tiktoken"), "rb") as file:
         ranks = file.read()
-    pieces = token_pieces(docs, ranks, capacity, with_ids=with_ids, **columns)
+    with open(os.path.join(folder, "byte_bpe_50k.json"), encoding="utf-8") as file:
+        added = tuple((token["content"], token["id"]) for token in json.load(file)["added_tokens"])
+    pieces = token_pieces(docs, ranks, added, capacity, with_ids=with_ids, **columns)
     return pack(write_and_read(pieces, f"{shared_dir(docs.sparkSession)}/corpus/pieces"), capacity)
 
 

@@ -68,6 +68,15 @@ def test_packing_gives_back_every_token(docs, nothing):
     assert pack_documents(nothing).count() == 0
 
 
+def test_added_tokens_keep_their_one_id(spark):
+    tokenizer = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
+    # Made up for the test: web text that quotes the end mark of a text.
+    texts = ["one  <|endoftext|>  two", "<|endoftext|><|endoftext|>", "a <|endoftext |> b\n\n<|endoftext|>"]
+    packed = pack_documents(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"), capacity=64)
+    ids = {p.doc_id: p.ids for p in packed.collect()}
+    assert [ids[i] for i in range(3)] == [tokenizer.encode(t, add_special_tokens=False).ids + [0] for t in texts]
+
+
 def test_plan_is_near_the_lower_bound():
     counts = np.zeros(101, np.int64)
     for n in np.random.default_rng(1).integers(1, 101, 5000):
