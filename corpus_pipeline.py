@@ -8,7 +8,7 @@ costs at most one stage's work.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from terracarbon.llm.mixing import mix_sources
@@ -51,9 +51,21 @@ def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     return mix_sources(docs).orderBy("mix_slot", "mix_offset").select(*docs.columns)
 
 
+def with_written_position(docs: DataFrame) -> DataFrame:
+    """Add ``_position``, the place from 0 up at which a row of a sorted, written table was written.
+
+    Spark may read files in any order, but their names number the parts of the sort.
+    """
+    marked = docs.select("*", F.col("_metadata.file_name").alias("_file"), F.col("_metadata.row_index").alias("_row"))
+    files = marked.groupBy("_file").agg(F.count("*").alias("_n"))
+    before = F.sum("_n").over(Window.orderBy(F.length("_file"), "_file")) - F.col("_n")
+    placed = marked.join(F.broadcast(files.select("_file", before.alias("_before"))), "_file")
+    return placed.select(*docs.columns, (F.col("_before") + F.col("_row")).alias("_position"))
+
+
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Token pieces of the documents with their place in training sequences."""
-    return pack_documents(docs)
+    """Token pieces of the documents with their place in training sequences, which follow the mixture."""
+    return pack_documents(with_written_position(docs), position="_position")
 
 
 STAGES = [

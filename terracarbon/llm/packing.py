@@ -14,6 +14,9 @@ tokens.  Lengths are taken from the longest down:
 The plan is a short list of runs: "pieces a to b of length n take sequences s
 onwards at offset o".  Pieces are numbered per length within their task, and
 with the runs each finds its own place; no piece passes through the driver.
+
+Documents in a given order, such as a mixture of sources, are packed stretch by
+stretch, so the sequences follow that order too.
 """
 
 from __future__ import annotations
@@ -39,6 +42,8 @@ from terracarbon.sources.files import write_and_read
 # How the byte-pair vocabulary splits text before merging.
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 SEPARATOR = 0
+# Documents packed together where their order counts: enough for full sequences, few beside a corpus.
+STRETCH_DOCS = 4096
 
 
 @lru_cache(maxsize=2)
@@ -177,6 +182,14 @@ def plan_packing(counts: np.ndarray, capacity: int) -> list[tuple[int, int, int,
     return plan.runs
 
 
+def _places(runs: np.ndarray, length: np.ndarray, rank: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Sequence and offset of the pieces with these lengths and numbers, by sorted runs."""
+    # One sorted key for (length, piece): a piece's run is the last one that does not start after it.
+    starts = (runs[:, 0] << 48) + runs[:, 1]
+    run = runs[np.searchsorted(starts, (length << 48) + rank, side="right") - 1]
+    return run[:, 2] + rank - run[:, 1], run[:, 3]
+
+
 def pack(pieces: DataFrame, capacity: int = 2048) -> DataFrame:
     """Give each written piece its ``sequence_id`` and ``offset``; pieces of a sequence follow without a gap."""
     tasks = pieces.groupBy("length", "task").agg(F.count("*").alias("n"))
@@ -185,33 +198,80 @@ def pack(pieces: DataFrame, capacity: int = 2048) -> DataFrame:
     for row in tasks.groupBy("length").agg(F.sum("n").alias("n")).collect():
         counts[row["length"]] = row["n"]
     runs = np.array(sorted(plan_packing(counts, capacity)), np.int64).reshape(-1, 4)
-    # One sorted key for (length, piece): a piece's run is the last one that does not start after it.
-    starts = (runs[:, 0] << 48) + runs[:, 1]
 
     @F.arrow_udf("struct<sequence_id:long,offset:long>")
     def place(length: pa.Array, rank: pa.Array) -> pa.Array:
-        rank = rank.to_numpy()
-        run = runs[np.searchsorted(starts, (length.to_numpy() << 48) + rank, side="right") - 1]
-        return pa.StructArray.from_arrays(
-            [pa.array(run[:, 2] + rank - run[:, 1]), pa.array(run[:, 3])], ["sequence_id", "offset"]
-        )
+        sequence, offset = _places(runs, length.to_numpy(), rank.to_numpy())
+        return pa.StructArray.from_arrays([pa.array(sequence), pa.array(offset)], ["sequence_id", "offset"])
 
     numbered = pieces.join(tasks.select("length", "task", before.alias("_before")), ["length", "task"])
     placed = numbered.withColumn("_place", place("length", F.col("number") + F.col("_before")))
     return placed.select(*[c for c in pieces.columns if c not in ("task", "number")], "_place.*")
 
 
+def pack_in_order(pieces: DataFrame, capacity: int = 2048, stretch_docs: int = STRETCH_DOCS) -> DataFrame:
+    """Like ``pack``, with sequences in the order of ``_position``, the place of a piece's document from 0 up.
+
+    A sequence holds pieces of one stretch of about ``stretch_docs`` documents
+    and is numbered by the place of its first piece, the longest.
+    """
+    total = pieces.where("piece = 0").count()
+    many = max(1, total // stretch_docs)
+    stretch = F.floor(F.col("_position") * many / max(1, total)).cast("long")
+
+    def plan(table: pa.Table) -> pa.Table:
+        table = table.sort_by([("_position", "ascending"), ("piece", "ascending")])
+        length = table["length"].to_numpy()
+        by_length = np.argsort(length, kind="stable")
+        counts = np.bincount(length, minlength=capacity + 1)
+        rank = np.empty_like(length)
+        rank[by_length] = np.arange(len(length)) - np.repeat(np.cumsum(counts) - counts, counts)
+        runs = np.array(sorted(plan_packing(counts, capacity)), np.int64).reshape(-1, 4)
+        sequence, offset = _places(runs, length, rank)
+        first = sequence[offset == 0]
+        number = np.empty(len(first), np.int64)
+        number[first] = np.arange(len(first))
+        return table.drop_columns("length").append_column("_number", pa.array(number[sequence])).append_column("offset", pa.array(offset))
+
+    light = pieces.select(stretch.alias("_stretch"), "_position", "piece", "length")
+    placed = light.groupBy("_stretch").applyInArrow(plan, "_stretch long, _position long, piece int, _number long, offset long")
+    placed = write_and_read(placed, f"{shared_dir(pieces.sparkSession)}/corpus/places")
+    sizes = placed.groupBy("_stretch").agg((F.max("_number") + 1).alias("_n"))
+    before = F.sum("_n").over(Window.orderBy("_stretch")) - F.col("_n")
+    placed = placed.join(F.broadcast(sizes.select("_stretch", before.alias("_before"))), "_stretch")
+    placed = placed.select("_position", "piece", (F.col("_before") + F.col("_number")).alias("sequence_id"), "offset")
+    own = [c for c in pieces.columns if c not in ("task", "number", "_position")]
+    return pieces.join(placed, ["_position", "piece"]).select(*own, "sequence_id", "offset")
+
+
 def pack_documents(
-    docs: DataFrame, tokenizer_dir: str | None = None, capacity: int = 2048, with_ids: bool = True, **columns: str
+    docs: DataFrame,
+    tokenizer_dir: str | None = None,
+    capacity: int = 2048,
+    with_ids: bool = True,
+    position: str | None = None,
+    stretch_docs: int = STRETCH_DOCS,
+    **columns: str,
 ) -> DataFrame:
-    """Tokenise documents and pack their pieces; ``tokenizer_dir`` defaults to the variable TOKENIZER_DIR."""
+    """Tokenise documents and pack their pieces; ``tokenizer_dir`` defaults to the variable TOKENIZER_DIR.
+
+    ``position`` names a column that numbers the documents from 0 in the order
+    the sequences are to follow; without it they follow none.
+    """
     folder = tokenizer_dir or os.environ["TOKENIZER_DIR"]
     with open(os.path.join(folder, "byte_bpe_50k.tiktoken"), "rb") as file:
         ranks = file.read()
     with open(os.path.join(folder, "byte_bpe_50k.json"), encoding="utf-8") as file:
         added = tuple((token["content"], token["id"]) for token in json.load(file)["added_tokens"])
+    key = columns.get("key", "doc_id")
+    if position:
+        docs = docs.withColumn(key, F.struct(F.col(key).alias("key"), F.col(position).cast("long").alias("position")))
     pieces = token_pieces(docs, ranks, added, capacity, with_ids=with_ids, **columns)
-    return pack(write_and_read(pieces, f"{shared_dir(docs.sparkSession)}/corpus/pieces"), capacity)
+    pieces = write_and_read(pieces, f"{shared_dir(docs.sparkSession)}/corpus/pieces")
+    if not position:
+        return pack(pieces, capacity)
+    pieces = pieces.withColumns({"_position": F.col(key)["position"], key: F.col(key)["key"]})
+    return pack_in_order(pieces, capacity, stretch_docs)
 
 
 def run_packing(spark, root: str) -> DataFrame:

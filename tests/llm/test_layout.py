@@ -8,6 +8,7 @@ import numpy as np
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+from corpus_pipeline import mix, with_written_position
 from terracarbon.llm.fingerprints import fingerprint, fit_lexicon, likeness
 from terracarbon.llm.mixing import block_slots, mix_sources
 from terracarbon.llm.packing import pack_documents, plan_packing
@@ -77,6 +78,26 @@ def test_added_tokens_keep_their_one_id(spark):
     assert [ids[i] for i in range(3)] == [tokenizer.encode(t, add_special_tokens=False).ids + [0] for t in texts]
 
 
+def test_sequences_follow_the_written_mixture(spark, docs, nothing, tmp_path):
+    mix(spark, docs, "").repartition(1).sortWithinPartitions("doc_id").write.parquet(f"{tmp_path}/one")
+    spark.read.parquet(f"{tmp_path}/one").repartitionByRange(6, "doc_id").sortWithinPartitions("doc_id").write.parquet(f"{tmp_path}/six")
+    written = with_written_position(spark.read.parquet(f"{tmp_path}/six"))
+    places = [r.doc_id for r in written.orderBy("_position").collect()]
+    assert places == sorted(places, key=lambda i: (i is not None, i))
+    assert sorted(r._position for r in written.collect()) == list(range(docs.count()))
+    packed = pack_documents(written.withColumn("doc_id", F.col("_position")), capacity=64, position="_position", stretch_docs=30).collect()
+    plain = pack_documents(written, capacity=64).collect()
+    assert sorted((p.length, p.ids) for p in packed) == sorted((p.length, p.ids) for p in plain)
+    stretches, total = docs.count() // 30, docs.count()
+    in_order = sorted((p.sequence_id, p.offset, p.doc_id * stretches // total, p.doc_id, p.length) for p in packed)
+    assert [stretch for _, _, stretch, _, _ in in_order] == sorted(stretch for _, _, stretch, _, _ in in_order)
+    firsts = [(sequence, doc) for sequence, offset, _, doc, _ in in_order if offset == 0]
+    assert [s for s, _ in firsts] == list(range(len(firsts))) and [d for _, d in firsts] == sorted(d for _, d in firsts)
+    for (s, o, _, _, n), (after, at, *_) in zip(in_order, in_order[1:]):
+        assert o + n <= 64 and (at == o + n if after == s else at == 0)
+    assert pack_documents(nothing.withColumn("at", F.lit(0)), position="at").count() == 0
+
+
 def test_plan_is_near_the_lower_bound():
     counts = np.zeros(101, np.int64)
     for n in np.random.default_rng(1).integers(1, 101, 5000):
