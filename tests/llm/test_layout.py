@@ -127,3 +127,21 @@ def test_fingerprints_tell_edits_from_other_texts(docs, nothing):
     assert row[0] == 1.0 and row[1] > 0.5 > 0.1 > row[2]
     assert fit_lexicon(nothing) == [0] * len(lexicon)
     assert docs.where("text is null").select(fingerprint(text, lexicon)).first()[0].strip("0-") == ""
+
+
+def test_copies_of_a_common_text_are_known_after_an_edit(spark):
+    """Made-up texts, a third of them copies of one, whose last third is replaced by another text's start."""
+    rng = np.random.default_rng(5)
+    words = [f"w{i}" for i in range(3000)]
+    texts = [" ".join(rng.choice(words, 150)) for _ in range(400)]
+    rows = [(i, texts[0] if i % 3 == 0 else text, texts[i - 1]) for i, text in enumerate(texts)]
+    rows += [(1000, "one two three four five six", "w1 w2 w3")]
+    table = spark.createDataFrame(rows, "doc_id long, text string, other string")
+    lexicon = fit_lexicon(table)
+    n = F.length("text")
+    third = F.floor(n / 3).cast("int")
+    edited = F.concat(F.substring("text", F.lit(1), n - third), F.substring("other", F.lit(1), third))
+    near = table.select("doc_id", likeness(fingerprint(F.col("text"), lexicon), fingerprint(edited, lexicon)).alias("near"))
+    copies = near.where("doc_id % 3 = 0")
+    assert copies.where("near = 0").count() == 0
+    assert near.where("doc_id = 1000").first().near > 0
