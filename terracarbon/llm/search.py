@@ -1,4 +1,4 @@
-"""Exact top-k search by BM25 over an inverted index, with block-max WAND pruning.
+"""Exact top-k search by BM25 over an inverted index, pruned by block maxima.
 
 The documents are indexed in shards of some thousand, each one row of a
 written table: its words, their postings, and the length of every document.
