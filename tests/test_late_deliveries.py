@@ -24,7 +24,7 @@ def county(spark, tmp_path):
     root = tmp_path / "county"
     root.mkdir()
     for name in sorted(set(SCHEMAS) - {"farm_survey"}):
-        shutil.copy(os.path.join(data_root("sf0.001"), f"{name}.parquet"), root / f"{name}.parquet")
+        shutil.copyfile(os.path.join(data_root("sf0.001"), f"{name}.parquet"), root / f"{name}.parquet")
     whole = spark.read.parquet(os.path.join(data_root("sf0.001"), "farm_survey.parquet"))
     late = (F.col("objectid") % 400 == 0) & (F.col("survey_year") == 2016)
 
