@@ -40,8 +40,8 @@ OTHER = 0
 FILTER_BITS = 1 << 26
 BUCKET_BITS = 1 << 15
 # A prefix that stands at one of this many places or more often has its stripe cut into parts.
-COMMON = 10_000
-PARTS = 256
+COMMON = 1_000
+PARTS = 64
 # Entries that a task holds before it passes its stripes on.
 HELD = 2_000_000
 
@@ -86,14 +86,22 @@ class _Stripes:
 
     def sum(self) -> int:
         """Add up equal pairs; return how many different ones there are."""
-        ids, following, n, lang, prefix = (np.concatenate(part) for part in zip(*self.rows, strict=True))
+        columns, self.rows = [list(part) for part in zip(*self.rows, strict=True)], []
+
+        def next_column() -> np.ndarray:
+            return np.concatenate(columns.pop(0))
+
+        ids, following = next_column(), next_column()
         order = np.lexsort((following, ids))
         ids, following = ids[order], following[order]
         new = np.ones(len(ids), bool)
         new[1:] = (ids[1:] != ids[:-1]) | (following[1:] != following[:-1])
         first = np.flatnonzero(new)
-        n = np.add.reduceat(n[order], first) if len(first) else n
-        self.rows = [[ids[first], following[first], n, lang[order[first]], prefix[order[first]]]]
+        ids, following = ids[first], following[first]
+        n = next_column()[order]
+        n = np.add.reduceat(n, first) if len(first) else n
+        first = order[first]
+        self.rows = [[ids, following, n, next_column()[first], next_column()[first]]]
         self.pending = 0
         return len(first)
 
@@ -347,7 +355,8 @@ def collocations(
         phrases = phrases.unionByName(_with_parts(stripes))
         totals = totals.unionByName(stripes.select("id", "total"))
     phrases = write_and_read(phrases, f"{home}/phrases")
-    totals = write_and_read(totals.groupBy("id").agg(F.sum("total").alias("total")), f"{home}/totals")
+    totals = totals.groupBy("id").agg(F.sum("total").alias("total")).where(F.col("total") >= least)
+    totals = write_and_read(totals, f"{home}/totals")
 
     # A phrase inside a much longer one is also inside one that is longer by a word and at least as frequent.
     inner = F.explode(F.array(F.element_at("before", -1), F.element_at("after", 1)))
