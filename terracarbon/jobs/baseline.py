@@ -9,11 +9,13 @@ from pyspark.sql import functions as F
 
 from terracarbon.config import ALL_CLASSES, SERIES_MEASURES, SURVEY_YEARS, WIDE_CLASSES, RangelandParams
 from terracarbon.jobs.inventory import ledger_for
-from terracarbon.jobs.ledger_sql import LEDGER_CTES, WORKING_LANDS_CTES
+from terracarbon.jobs.ledger_sql import LEDGER_CTES, WORKING_LANDS_CTES, exact_sum_sql
 from terracarbon.plans import baseline as bl
 from terracarbon.plans import inventory as inv
 from terracarbon.session import output_dir
-from terracarbon.sources.files import write_and_read, write_csv
+from terracarbon.sources.files import read_csv, write_and_read
+from terracarbon.sources.releases import release
+from terracarbon.sources.tables import load_tables
 
 SERIES_SCHEMA = "survey_year INT, variable STRING, land_class STRING, value DOUBLE"
 
@@ -54,16 +56,9 @@ def predicted_for(
     return bl.baseline_projection(coefficients_for(spark, root, panel), years)
 
 
-def _export_csv(spark: SparkSession, df: DataFrame, path: str, schema: str) -> DataFrame:
-    written = write_csv(df, path)
-    return (
-        spark.read.schema(schema)
-        .option("header", True)
-        .option("nullValue", "NA")
-        .option("ignoreLeadingWhiteSpace", False)
-        .option("ignoreTrailingWhiteSpace", False)
-        .csv(written)
-    )
+def _export_csv(spark: SparkSession, df: DataFrame, out: str, name: str, schema: str) -> DataFrame:
+    """Release one table as a headed CSV folder, which becomes the current one, and return what it holds."""
+    return read_csv(spark, release(spark, f"{out}/{name}", {name: df})[name], schema)
 
 
 def run_rangeland_estimate(spark: SparkSession, root: str, params: RangelandParams = RangelandParams()) -> DataFrame:
@@ -85,7 +80,7 @@ def run_storage_intensity(spark: SparkSession, root: str) -> DataFrame:
 def run_observed_series(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     """Observed long series with all-class totals, exported as a headed CSV folder."""
     out = out or output_dir(spark, root, "baseline")
-    return _export_csv(spark, observed_for(spark, root), f"{out}/observed_series", SERIES_SCHEMA)
+    return _export_csv(spark, observed_for(spark, root), out, "observed_series", SERIES_SCHEMA)
 
 
 def run_observed_series_wide(spark: SparkSession, root: str) -> DataFrame:
@@ -102,7 +97,7 @@ def run_trend_coefficients(spark: SparkSession, root: str) -> DataFrame:
 def run_baseline_projection(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     """Each series' line at 2012, 2016, 2019 and 2030 with all-class totals, exported as CSV."""
     out = out or output_dir(spark, root, "baseline")
-    return _export_csv(spark, predicted_for(spark, root), f"{out}/baseline_projection", SERIES_SCHEMA)
+    return _export_csv(spark, predicted_for(spark, root), out, "baseline_projection", SERIES_SCHEMA)
 
 
 def run_baseline_projection_wide(spark: SparkSession, root: str) -> DataFrame:
@@ -143,7 +138,20 @@ def run_splice_forecast(spark: SparkSession, root: str, forecast_year: int = 203
     spliced = bl.splice_forecast(
         stock_series_for(spark, root, "observed", panel), stock_series_for(spark, root, "predicted", panel), forecast_year
     )
-    return _export_csv(spark, spliced, f"{out}/splice_forecast", SERIES_SCHEMA + ", is_forecast BOOLEAN")
+    return _export_csv(spark, spliced, out, "splice_forecast", SERIES_SCHEMA + ", is_forecast BOOLEAN")
+
+
+def run_baseline_backtest(
+    spark: SparkSession, root: str, forecast_year: int = 2030, params: RangelandParams = RangelandParams()
+) -> DataFrame:
+    """Baseline refitted after each survey year found in the deliveries, with its forecasts and later observations."""
+    home = f"{output_dir(spark, root, 'baseline')}/every_year"
+    ledger = write_and_read(ledger_for(spark, root, None), home, ["survey_year"])
+    inventory = inv.class_inventory(ledger.where(F.col("survey_year") == params.inventory_year).drop("survey_year"))
+    surveyed = load_tables(spark, root).survey.select("survey_year").distinct()
+    rangeland = bl.rangeland_estimate(inventory, params).join(F.broadcast(surveyed), "survey_year", "left_semi")
+    panel = bl.working_lands_panel(inv.working_lands_inventory(ledger), rangeland).checkpoint()
+    return bl.backtest(bl.observed_series(panel), forecast_year)
 
 
 def run_composition_units(
@@ -275,3 +283,31 @@ SELECT land_class, value, share,
        CAST(CASE WHEN part THEN base + CASE WHEN rk <= missing THEN 1 ELSE 0 END ELSE 0 END AS INTEGER) AS units
 FROM comp_rank"""
 )
+
+BASELINE_BACKTEST_SQL = (
+    LEDGER_CTES
+    + WORKING_LANDS_CTES
+    + f"""
+, years AS (SELECT DISTINCT survey_year FROM farm_survey)
+, known AS (
+    SELECT y.survey_year AS as_of_year, o.* FROM observed o JOIN years y ON o.survey_year <= y.survey_year
+    WHERE o.land_class <> 'total_allclasses' AND o.value IS NOT NULL
+), fits AS (
+    SELECT as_of_year, variable, land_class, count(*) AS n_points, avg(value) AS y, avg(survey_year::DOUBLE) AS x,
+           CASE WHEN count(DISTINCT survey_year) > 1 THEN regr_slope(value, survey_year::DOUBLE) ELSE 0.0 END AS slope
+    FROM known GROUP BY ALL
+), targets AS (SELECT survey_year AS target_year FROM years UNION SELECT 2030)
+, classes AS (
+    SELECT as_of_year, target_year, variable, land_class, n_points, y + slope * (target_year - x) AS forecast
+    FROM fits JOIN targets ON target_year > as_of_year
+), every AS (
+    SELECT * FROM classes
+    UNION ALL
+    SELECT as_of_year, target_year, variable, 'total_allclasses', NULL, {exact_sum_sql('forecast')} FROM classes
+    GROUP BY as_of_year, target_year, variable
+)
+SELECT e.*, o.value AS observed
+FROM every e LEFT JOIN observed o
+  ON o.survey_year = e.target_year AND o.variable = e.variable AND o.land_class = e.land_class
+"""
+)

@@ -2,24 +2,19 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from terracarbon.config import DEFAULT_FACTORS, SURVEY_YEARS, Factors
 from terracarbon.jobs.ledger_sql import LEDGER_CTES, acres_sql, class_inventory_sql, exact_sum_sql, zero_sum_sql
 from terracarbon.plans import inventory as inv
 from terracarbon.session import output_dir
-from terracarbon.sources.files import read_csv, write_and_read, write_csv, write_table
-from terracarbon.sources.tables import LandTables, load_tables
-
-
-CLASS_MAP_SCHEMA = T.StructType(
-    [T.StructField("pointid", T.LongType(), True), T.StructField("land_class", T.StringType(), True)]
-)
+from terracarbon.sources.files import write_and_read, write_csv, write_table
+from terracarbon.sources.releases import release
+from terracarbon.sources.tables import LandTables, load_deliveries, load_tables
 
 
 @dataclass(frozen=True)
@@ -36,13 +31,13 @@ class LedgerPlan:
 
 def ledger_plan(
     tables: LandTables,
-    years: Sequence[int] = SURVEY_YEARS,
+    years: Sequence[int] | None = SURVEY_YEARS,
     factors: Factors = DEFAULT_FACTORS,
     rules: inv.SurveyRules = inv.DEFAULT_RULES,
     overlay: inv.OverlayOptions = inv.OverlayOptions(),
     stack: DataFrame | None = None,
 ) -> LedgerPlan:
-    """Stack, overlay and ledger for ``years`` as one lazy plan."""
+    """Stack, overlay and ledger for ``years`` (None: every year surveyed) as one lazy plan."""
     if stack is None:
         stack = inv.vegetation_stack(tables.evc, tables.evh, tables.evt, tables.veg_groups, tables.evt_reclass)
     usable, quarantined = inv.split_repeated_pointids(stack)
@@ -52,7 +47,7 @@ def ledger_plan(
     return LedgerPlan(stack, usable, quarantined, survey, over, ledger)
 
 
-def ledger_for(spark: SparkSession, root: str, years: Sequence[int] = SURVEY_YEARS) -> DataFrame:
+def ledger_for(spark: SparkSession, root: str, years: Sequence[int] | None = SURVEY_YEARS) -> DataFrame:
     """The lazy pixel ledger of ``years`` (all ledger columns, keyed by survey_year, pointid)."""
     return ledger_plan(load_tables(spark, root), years).ledger
 
@@ -115,6 +110,17 @@ def run_multi_year_landscape_inventory(
     )
 
 
+def inventory_from_deliveries(
+    spark: SparkSession, deliveries: Mapping[str, str | Sequence[str]], year: int = 2016
+) -> DataFrame:
+    """The land-class inventory of one survey year, computed from raw CSV deliveries alone.
+
+    ``deliveries`` maps table names to files or folders.  Each table is
+    parsed once, where the plan reads it.
+    """
+    return inv.class_inventory(ledger_plan(load_deliveries(spark, deliveries), [year]).ledger.drop("survey_year"))
+
+
 def run_pixel_ledger(spark: SparkSession, root: str, year: int = 2016, out: str | None = None) -> DataFrame:
     """Per-pixel class, stocks, N2O and source of one year, written partitioned by year."""
     out = out or output_dir(spark, root, "inventory")
@@ -143,11 +149,14 @@ def run_overlay_landcover(spark: SparkSession, root: str, year: int = 2016) -> D
 
 
 def run_class_map(spark: SparkSession, root: str, year: int = 2016, out: str | None = None) -> DataFrame:
-    """Final class of every overlaid pixel (soil not required), exported as CSV with NA for null."""
+    """Final class of every overlaid pixel (soil not required), released as CSV with NA for null.
+
+    Returns the rows themselves: in the CSV a class that reads ``NA`` could not be told from none.
+    """
     out = out or output_dir(spark, root, "inventory")
-    class_map = overlay_for(spark, root, [year]).select("pointid", "land_class")
-    path = f"{out}/class_map/survey_year={year}"
-    return read_csv(spark, write_csv(class_map, path), CLASS_MAP_SCHEMA)
+    class_map = write_and_read(overlay_for(spark, root, [year]).select("pointid", "land_class"), f"{out}/class_map_rows")
+    release(spark, f"{out}/class_map_{year}", {"class_map": class_map})
+    return class_map
 
 
 def run_class_acreage(spark: SparkSession, root: str, year: int = 2016) -> DataFrame:

@@ -16,12 +16,14 @@ from pyspark.sql import functions as F
 from terracarbon.config import DEFAULT_PROJECTION
 from terracarbon.functions.columns import exact_sum
 from terracarbon.jobs.inventory import ledger_plan
-from terracarbon.jobs.ledger_sql import LEDGER_CTES
+from terracarbon.jobs.ledger_sql import LEDGER_CTES, class_inventory_sql, zero_sum_sql
 from terracarbon.plans import inventory as inv
 from terracarbon.plans import spatial as sp
+from terracarbon.plans.boundaries import in_outlines
 from terracarbon.session import checkpoint_dir, output_dir
 from terracarbon.sources.exports import export_tiled, fingerprint, read_export
 from terracarbon.sources.files import write_and_read, write_table
+from terracarbon.sources.releases import release
 from terracarbon.sources.tables import load_tables
 
 DEFAULT_YEAR = 2016
@@ -186,6 +188,41 @@ def run_raster_tile_export(
     )
 
 
+# The grid that change maps of all counties share (projected feet).
+TEMPLATE_GRID = sp.RasterGrid(xmin=5_400_000.0, ymax=2_500_000.0, resolution=300.0, ncols=6000, nrows=6000)
+
+
+def run_stock_change_raster(
+    spark: SparkSession,
+    root: str,
+    before: int = 2012,
+    after: int = 2019,
+    grid: sp.RasterGrid = TEMPLATE_GRID,
+    out: str | None = None,
+) -> DataFrame:
+    """Carbon gained and lost per cell of the template grid between two survey years, released with the grid."""
+    out = out or output_dir(spark, root, "maps")
+    tables = load_tables(spark, root)
+    changes = sp.stock_changes(ledger_plan(tables, sorted({before, after})).ledger, before, after)
+    positions = sp.project_points(sp.valid_points(tables.coords))
+    cells = sp.change_raster(changes.join(positions, "pointid"), grid)
+    shape = spark.createDataFrame(
+        [(grid.xmin, grid.ymax, grid.resolution, grid.ncols, grid.nrows, before, after)],
+        "x0 DOUBLE, y0 DOUBLE, resolution DOUBLE, ncols BIGINT, nrows BIGINT, before_year INT, after_year INT",
+    )
+    folders = release(spark, f"{out}/stock_change", {"cells": cells, "grid": shape}, write_table)
+    return spark.read.schema(cells.schema).parquet(folders["cells"])
+
+
+def run_inventory_by_boundary(spark: SparkSession, root: str, year: int = DEFAULT_YEAR) -> DataFrame:
+    """Land-class inventory of every outline, and of the pixels outside them all (``shape_id`` null)."""
+    tables = load_tables(spark, root)
+    ledger = ledger_plan(tables, [year]).ledger.drop("survey_year")
+    positions = sp.project_points(sp.valid_points(tables.coords))
+    placed = in_outlines(ledger.join(positions, "pointid", "left"), tables.boundary)
+    return inv.class_inventory(placed, by=["shape_id"])
+
+
 def run_raster_legend(spark: SparkSession, root: str, year: int = DEFAULT_YEAR) -> DataFrame:
     """Class codes present in the class raster with their land-class names."""
     plan = raster_plan(spark, root, year)
@@ -492,3 +529,42 @@ CLASS_STOCK_DENSITY_MAP_SQL = (
            AS stock_per_acre
 FROM binned GROUP BY row, col, land_class"""
 )
+
+STOCK_CHANGE_RASTER_SQL = (
+    MAP_CTES
+    + f"""
+, pixel AS (
+    SELECT l.survey_year, l.pointid, l.land_class, p.x_ft, p.y_ft,
+           coalesce(l.soil_t_c, 0.0) + coalesce(l.aboveground_t_c, 0.0) AS stock
+    FROM ledger l JOIN projected p ON p.pointid = l.pointid
+    WHERE p.x_ft BETWEEN 5400000 AND 7200000 AND p.y_ft BETWEEN 700000 AND 2500000
+), both_years AS (
+    SELECT least(CAST(floor((2500000 - a.y_ft) / 300) AS BIGINT), 5999) AS row,
+           least(CAST(floor((a.x_ft - 5400000) / 300) AS BIGINT), 5999) AS col,
+           a.land_class IS DISTINCT FROM b.land_class AS changed, b.stock - a.stock AS d
+    FROM pixel a JOIN pixel b ON b.pointid = a.pointid AND a.survey_year = 2012 AND b.survey_year = 2019
+)
+SELECT row, col, count(*) AS pixels, CAST(count(*) FILTER (changed) AS BIGINT) AS class_changes,
+       {zero_sum_sql('CASE WHEN d > 0 THEN d END')} AS gain_t_c, {zero_sum_sql('CASE WHEN d < 0 THEN d END')} AS loss_t_c
+FROM both_years GROUP BY row, col
+"""
+)
+
+# Every pixel against every edge.
+INVENTORY_BY_BOUNDARY_SQL = (
+    MAP_CTES
+    + """
+, edges AS (
+    SELECT shape_id, x AS x1, y AS y1,
+           coalesce(lead(x) OVER w, first_value(x) OVER w) AS x2, coalesce(lead(y) OVER w, first_value(y) OVER w) AS y2
+    FROM boundary_vertices WINDOW w AS (PARTITION BY shape_id ORDER BY seq)
+), inside AS (
+    SELECT p.pointid, e.shape_id FROM projected p JOIN edges e
+      ON (e.y1 > p.y_ft) <> (e.y2 > p.y_ft) AND p.x_ft < e.x1 + (p.y_ft - e.y1) * (e.x2 - e.x1) / (e.y2 - e.y1)
+    GROUP BY p.pointid, e.shape_id HAVING count(*) % 2 = 1
+), placed AS (
+    SELECT l.*, i.shape_id FROM ledger l LEFT JOIN inside i ON i.pointid = l.pointid WHERE l.survey_year = 2016
+)
+"""
+    + class_inventory_sql("true", by="shape_id").replace("FROM ledger", "FROM placed")
+)

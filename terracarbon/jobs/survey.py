@@ -15,6 +15,7 @@ from terracarbon.plans import survey as sv
 from terracarbon.session import output_dir
 from terracarbon.sources.files import write_and_read, write_table
 from terracarbon.sources.keyed_table import KeyedTable
+from terracarbon.sources.releases import release
 from terracarbon.sources.tables import LandTables, load_tables, table_path
 from terracarbon.streaming.survey import CurrentSurvey, run_farm_acreage_stream, run_load_monitor_stream
 
@@ -40,14 +41,17 @@ def run_survey_ingest(spark: SparkSession, root: str, out: str | None = None) ->
 
     The validated table is written once and the two published tables are
     filtered from it, so the raw deliveries are scanned and shuffled once.
-    Every write goes to a new folder, so a run that stops leaves earlier ones
-    as they were.
+    Both become current together, so a run that stops leaves the earlier
+    ones as they were.
     """
     out = out or output_dir(spark, root, "survey_ingest")
     validated = sv.validate_deliveries(load_tables(spark, root).survey)
     validated = write_and_read(validated, f"{out}/deliveries", ["survey_year"])
-    write_table(validated.where("is_current"), f"{out}/current", ["survey_year"])
-    write_table(validated.where(~F.col("is_current") | ~F.col("known_class")), f"{out}/quarantine", ["survey_year"])
+    tables = {
+        "current": validated.where("is_current"),
+        "quarantine": validated.where(~F.col("is_current") | ~F.col("known_class")),
+    }
+    release(spark, f"{out}/tables", tables, lambda df, path: write_table(df, path, ["survey_year"]))
     return validated.select(*sv.INGEST_COLUMNS)
 
 

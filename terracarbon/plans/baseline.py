@@ -122,20 +122,22 @@ def series_to_wide(
     return keyed.groupBy("survey_year").agg(*cells)
 
 
-def trend_coefficients(series: DataFrame) -> DataFrame:
+def trend_coefficients(series: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """Least-squares line of value on year per (variable, land_class), all-class rows excluded.
 
     With one distinct year the slope is 0 and the intercept the mean value.
+    ``by`` names further keys that series are told apart by.
     """
     points = series.where((F.col("land_class") != ALL_CLASSES) & F.col("value").isNotNull())
     year = F.col("survey_year").cast("double")
-    fitted = points.groupBy("variable", "land_class").agg(
+    fitted = points.groupBy(*by, "variable", "land_class").agg(
         F.count(F.lit(1)).alias("n_points"),
         F.coalesce(F.regr_slope("value", year), F.lit(0.0)).alias("slope"),
         F.avg("value").alias("_mean_value"),
         F.avg(year).alias("_mean_year"),
     )
     return fitted.select(
+        *by,
         "variable",
         "land_class",
         "n_points",
@@ -264,3 +266,29 @@ def pct_change(series: DataFrame, percent: bool = False, first_as_zero: bool = F
             change.alias("pct_change"),
         )
     )
+
+
+def backtest(observed: DataFrame, forecast_year: int = 2030) -> DataFrame:
+    """Forecasts as they would have been made after each survey year, beside what was observed later.
+
+    Each year's fit sees the observations up to that year only.  There are a
+    handful of years, so every year takes a copy of its observations and all
+    lines are fitted in one aggregate.
+    """
+    keys = ["as_of_year", "target_year", "variable"]
+    years = observed.select("survey_year").distinct()
+    as_of = years.select(F.col("survey_year").alias("as_of_year"))
+    known = observed.join(F.broadcast(as_of), F.col("survey_year") <= F.col("as_of_year"))
+    lines = trend_coefficients(known, by=["as_of_year"])
+
+    forecast = years.sparkSession.range(1).select(F.lit(int(forecast_year)).alias("survey_year"))
+    targets = years.unionByName(forecast).distinct().select(F.col("survey_year").alias("target_year"))
+    classes = lines.join(F.broadcast(targets), F.col("target_year") > F.col("as_of_year")).select(
+        *keys, "land_class", "n_points", (F.col("intercept") + F.col("slope") * F.col("target_year")).alias("forecast")
+    )
+    totals = classes.groupBy(*keys).agg(exact_sum("forecast").alias("forecast"))
+    totals = totals.select(*keys, F.lit(ALL_CLASSES).alias("land_class"), F.lit(None).cast("long").alias("n_points"), "forecast")
+    later = observed.select(F.col("survey_year").alias("target_year"), "variable", "land_class", F.col("value").alias("observed"))
+    return classes.unionByName(totals).join(later, ["target_year", "variable", "land_class"], "left").select(
+        *keys, "land_class", "n_points", "forecast", "observed"
+    )

@@ -229,13 +229,17 @@ def normalize_survey(
 
 
 def overlay_landcover(
-    usable_stack: DataFrame, survey_rows: DataFrame, options: OverlayOptions = OverlayOptions()
+    usable_stack: DataFrame,
+    survey_rows: DataFrame,
+    options: OverlayOptions = OverlayOptions(),
+    keys: Sequence[str] = ("survey_year",),
 ) -> DataFrame:
     """Final class, stratum key, nitrogen category and source per pixel and year.
 
     An inner join on pointid: pixels missing from the stack or the survey
     year drop out.  A surveyed class wins outright, including its nitrogen
     category even when that is null; otherwise the stack supplies all three.
+    ``keys`` are the survey columns that tell a pixel's rows apart.
     """
     stack = usable_stack.select(
         "pointid",
@@ -243,12 +247,12 @@ def overlay_landcover(
         F.col("stratum_key").alias("_stack_key"),
         (F.col("stack_nitrogen") if options.stack_nitrogen else F.lit(None).cast("string")).alias("_stack_n"),
     )
-    survey = survey_rows.select("pointid", "survey_year", "ag_class", "nitrogen_cat", "source")
+    survey = survey_rows.select("pointid", *keys, "ag_class", "nitrogen_cat", "source")
     joined = stack.join(survey, "pointid")
     surveyed = F.col("ag_class").isNotNull()
     land_class = F.when(surveyed, F.col("ag_class")).otherwise(F.col("_stack_class"))
     return joined.select(
-        "survey_year",
+        *keys,
         "pointid",
         _recode(land_class, options.aliases).alias("land_class"),
         F.when(surveyed, F.col("ag_class")).otherwise(F.col("_stack_key")).alias("stratum_key"),
@@ -296,6 +300,7 @@ def pixel_ledger(
     density: DataFrame,
     rates: DataFrame,
     factors: Factors = DEFAULT_FACTORS,
+    keys: Sequence[str] = ("survey_year",),
 ) -> DataFrame:
     """Per-pixel stocks and emissions; pixels without a soil row drop out.
 
@@ -307,7 +312,7 @@ def pixel_ledger(
         soil_t_c = soil_t_c * F.lit(factors.stock_multiplier)
     with_soil = overlay.join(soil.select("pointid", "soc0_30"), "pointid").withColumn("soil_t_c", soil_t_c)
     return carbon_factors(with_soil, density, rates, factors).select(
-        "survey_year",
+        *keys,
         "pointid",
         "land_class",
         "aboveground_t_c",
@@ -356,8 +361,14 @@ def class_inventory(
     keeps the other.  Urban trees are added to Developed before the Total,
     which sums the class rows.
     """
-    keys = [*by, "land_class"]
-    classes = class_sums(ledger, keys, INVENTORY_MEASURES, factors)
+    classes = class_sums(ledger, [*by, "land_class"], INVENTORY_MEASURES, factors)
+    return inventory_of_classes(classes, by, factors, urban_trees)
+
+
+def inventory_of_classes(
+    classes: DataFrame, by: Sequence[str] = (), factors: Factors = DEFAULT_FACTORS, urban_trees: bool = True
+) -> DataFrame:
+    """Urban trees, Total rows and total stocks over the summed rows of ``class_sums``."""
     if urban_trees:
         classes = add_urban_trees(classes, factors)
     out = with_total_row(classes, "land_class", by, count_cols=["pixels"], sum_cols=INVENTORY_MEASURES)

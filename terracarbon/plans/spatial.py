@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from terracarbon.config import DEFAULT_PROJECTION, LambertConformalConic
-from terracarbon.functions.columns import exact_mean, exact_sum
+from terracarbon.functions.columns import exact_mean, exact_sum, sum_or_zero
 from terracarbon.functions.geo import hex_centre, invalid_reason, lcc_forward, lcc_inverse, valid_lonlat
 from terracarbon.operators.components import connected_components
 from terracarbon.operators.lookup import sized_broadcast
@@ -125,6 +125,12 @@ class RasterGrid:
         return F.least(raw, F.lit(self.nrows - 1).cast("bigint"))
 
 
+    def covers(self, x: Column, y: Column) -> Column:
+        """Whether a point lies on the grid, its edges included."""
+        width, height = self.ncols * self.resolution, self.nrows * self.resolution
+        return x.between(self.xmin, self.xmin + width) & y.between(self.ymax - height, self.ymax)
+
+
 def grid_extent(projected: DataFrame, resolution: float = 300.0) -> DataFrame:
     """One row: bounding box of the projected points and the grid shape; no row without points."""
     r = F.lit(float(resolution))
@@ -213,6 +219,35 @@ def rasterize(points: DataFrame, grid: RasterGrid, codes: DataFrame) -> DataFram
     )
 
 
+def stock_changes(ledger: DataFrame, before: int, after: int) -> DataFrame:
+    """Pixels in the ledger of both years: whether their class changed (null is one), and the change of total stock."""
+    zero = F.lit(0.0)
+    stock = F.coalesce("soil_t_c", zero) + F.coalesce("aboveground_t_c", zero)
+    state = F.struct("land_class", stock.alias("stock"))
+
+    def in_year(year: int) -> Column:
+        return F.max(F.when(F.col("survey_year") == year, state))
+
+    both = ledger.groupBy("pointid").agg(in_year(before).alias("a"), in_year(after).alias("b"))
+    return both.where("a is not null and b is not null").select(
+        "pointid",
+        (~F.col("a.land_class").eqNullSafe(F.col("b.land_class"))).alias("class_changed"),
+        (F.col("b.stock") - F.col("a.stock")).alias("change"),
+    )
+
+
+def change_raster(changes: DataFrame, grid: RasterGrid) -> DataFrame:
+    """Gains and losses per cell of a given grid; pixels outside it are dropped, so no cell depends on other land."""
+    x, y, change = F.col("x_ft"), F.col("y_ft"), F.col("change")
+    placed = changes.where(grid.covers(x, y))
+    return placed.groupBy(grid.row(y).alias("row"), grid.col(x).alias("col")).agg(
+        F.count(F.lit(1)).alias("pixels"),
+        F.count_if("class_changed").alias("class_changes"),
+        sum_or_zero(F.when(change > 0, change)).alias("gain_t_c"),
+        sum_or_zero(F.when(change < 0, change)).alias("loss_t_c"),
+    )
+
+
 RASTER_COLUMNS = [
     "row",
     "col",

@@ -14,11 +14,12 @@ import uuid
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from terracarbon.config import NULL_TOKENS
+from terracarbon.functions.columns import null_tokens_to_null, snake_case
 
 
 def run_id(spark: SparkSession) -> str:
@@ -66,6 +67,7 @@ def write_csv(df: DataFrame, path: str) -> str:
         df.write.mode("errorifexists")
         .option("header", True)
         .option("nullValue", "NA")
+        .option("emptyValue", '""')
         .option("escape", '"')
         .option("ignoreLeadingWhiteSpace", False)
         .option("ignoreTrailingWhiteSpace", False)
@@ -74,39 +76,41 @@ def write_csv(df: DataFrame, path: str) -> str:
     return target
 
 
-def read_csv(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
-    """Headed CSV with a declared schema; ``NA`` reads back as null."""
-    return (
-        spark.read.schema(schema)
-        .option("header", True)
-        .option("nullValue", "NA")
-        .option("escape", '"')
-        .option("ignoreLeadingWhiteSpace", False)
-        .option("ignoreTrailingWhiteSpace", False)
-        .csv(path)
+def _csv_reader(spark: SparkSession) -> DataFrameReader:
+    """Headed CSV whose quoted fields may hold commas, doubled quotes and line breaks; blanks are kept."""
+    return spark.read.options(
+        header=True, multiLine=True, quote='"', escape='"', ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False
     )
 
 
-def read_csv_with_null_tokens(
-    spark: SparkSession, path: str, schema: T.StructType, tokens: Sequence[str] = NULL_TOKENS
+def read_csv(spark: SparkSession, path: str, schema: T.StructType | str) -> DataFrame:
+    """Headed CSV with a declared schema; ``NA`` reads back as null."""
+    return _csv_reader(spark).schema(schema).option("nullValue", "NA").csv(path)
+
+
+def read_delivery(
+    spark: SparkSession, paths: str | Sequence[str], schema: T.StructType, tokens: Sequence[str] = NULL_TOKENS
 ) -> DataFrame:
-    """Headed CSV where several tokens ('', ' ', 'NoData', 'NA') all mean null.
+    """Raw CSV files of one table with declared names and types, where several texts mean null.
 
-    The CSV reader knows one null token only, so every column is read as text,
-    the tokens are nulled, and then the declared types are applied.
+    Columns are found by their header, whatever its case, punctuation,
+    byte-order mark or order; a declared column that no header names is an
+    error, and so are files that disagree on their header.  A field that is
+    exactly one of ``tokens`` is null, quoted or not; all other text arrives
+    unchanged.  Text that is no value of a declared number or time is null.
     """
-    text = T.StructType([T.StructField(f.name, T.StringType(), True) for f in schema.fields])
-    raw = (
-        spark.read.schema(text)
-        .option("header", True)
-        .option("escape", '"')
-        .option("ignoreLeadingWhiteSpace", False)
-        .option("ignoreTrailingWhiteSpace", False)
-        .csv(path)
-    )
-    return raw.select(
-        *[
-            F.when(~F.col(f.name).isin(*tokens), F.col(f.name)).try_cast(f.dataType).alias(f.name)
-            for f in schema.fields
-        ]
-    )
+    paths = [paths] if isinstance(paths, str) else list(paths)
+    header = _csv_reader(spark).csv(paths[0]).schema
+    named = {snake_case(name): position for position, name in enumerate(header.names)}
+    missing = [f.name for f in schema if snake_case(f.name) not in named]
+    if missing:
+        raise ValueError(f"{paths[0]} has no column for {', '.join(missing)}; its header is {header.names}")
+    raw = _csv_reader(spark).schema(header).option("enforceSchema", False).csv(paths)
+    raw = raw.toDF(*[f"c{i}" for i in range(len(header))])
+
+    def declared(field: T.StructField) -> Column:
+        # The reader gives null for a field without text.
+        text = F.coalesce(F.col(f"c{named[snake_case(field.name)]}"), F.lit(""))
+        return null_tokens_to_null(text, tokens).try_cast(field.dataType).alias(field.name)
+
+    return raw.select(*[declared(f) for f in schema])

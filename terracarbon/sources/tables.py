@@ -8,11 +8,15 @@ table below a root folder.
 
 from __future__ import annotations
 
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
+from terracarbon.config import NULL_TOKENS
+from terracarbon.sources.files import read_delivery
+
 _S, _L, _I, _D, _TS = T.StringType(), T.LongType(), T.IntegerType(), T.DoubleType(), T.TimestampType()
 
 
@@ -84,12 +88,36 @@ class LandTables:
     practices: DataFrame
 
 
+# What means "no value" in CSV deliveries, table by table; any other table uses "" and NA.
+DELIVERY_NULLS: dict[str, tuple[str, ...]] = {
+    "farm_survey": NULL_TOKENS,
+    "veg_groups": ("NA",),
+    "evt_reclass": ("NA",),
+    "carbon_density": ("NA",),
+    "nitrogen_rates": ("NA",),
+}
+
+
 def load_tables(spark: SparkSession, root: str) -> LandTables:
     """All raw tables below ``root``; nothing is scanned until an action runs."""
+    return _tables(lambda name: read_table(spark, root, name))
+
+
+def load_deliveries(spark: SparkSession, paths: Mapping[str, str | Sequence[str]]) -> LandTables:
+    """Raw tables straight from CSV files: table name to the files or folders of its deliveries.
+
+    A table without deliveries is empty.
+    """
+
+    def read(name: str) -> DataFrame:
+        if name not in paths:
+            return spark.createDataFrame([], SCHEMAS[name])
+        return read_delivery(spark, paths[name], SCHEMAS[name], DELIVERY_NULLS.get(name, ("", "NA")))
+
+    return _tables(read)
 
-    def r(name: str) -> DataFrame:
-        return read_table(spark, root, name)
 
+def _tables(r: Callable[[str], DataFrame]) -> LandTables:
     return LandTables(
         evc=r("evc_pixels"),
         evh=r("evh_pixels"),

@@ -2,13 +2,14 @@
 
 from __future__ import annotations
 
+import pytest
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from terracarbon.functions.columns import class_suffix, clean_names, snake_case
 from terracarbon.operators.lookup import lookup_join
 from terracarbon.operators.summaries import weighted_mean
-from terracarbon.sources.files import read_csv, read_csv_with_null_tokens, write_csv
+from terracarbon.sources.files import read_csv, read_delivery, write_csv
 
 
 def test_csv_round_trip_keeps_nulls_and_blanks(spark, tmp_path):
@@ -27,7 +28,7 @@ def test_null_tokens_read_as_null_and_other_text_stays_exact(spark, tmp_path):
     schema = T.StructType(
         [T.StructField("id", T.LongType()), T.StructField("ag_class", T.StringType()), T.StructField("n", T.DoubleType())]
     )
-    rows = sorted(read_csv_with_null_tokens(spark, str(path), schema).collect())
+    rows = sorted(read_delivery(spark, str(path), schema).collect())
     assert [(r.id, r.ag_class, r.n) for r in rows] == [
         (1, None, 46.0),
         (2, None, None),
@@ -37,6 +38,24 @@ def test_null_tokens_read_as_null_and_other_text_stays_exact(spark, tmp_path):
     ]
 
 
+def test_delivery_keeps_odd_text_and_finds_columns_by_name(spark, tmp_path):
+    # Made-up lookup files: byte-order mark, swapped columns, quotes, commas, line breaks and outer blanks.
+    schema = T.StructType([T.StructField("evt", T.StringType()), T.StructField("n_category", T.StringType())])
+    path = tmp_path / "lookup.csv"
+    text = '\ufeffN-Category,ignored,EVT\n"a, ""b""",1," Oak "\n,2,"two\nlines"\nNA,3,"r\r\nn"\n"NA",4,Écluse\n'
+    path.write_bytes(text.encode())
+    rows = {(r.evt, r.n_category) for r in read_delivery(spark, str(path), schema, ["NA"]).collect()}
+    assert rows == {(" Oak ", 'a, "b"'), ("two\nlines", ""), ("r\r\nn", None), ("Écluse", None)}
+    with pytest.raises(ValueError, match="no column for other"):
+        read_delivery(spark, str(path), T.StructType([T.StructField("other", T.StringType())]))
+
+
+def test_csv_copy_keeps_line_breaks(spark, tmp_path):
+    df = spark.createDataFrame([(1, "two\nlines"), (2, 'a "b", c'), (3, None), (4, " ")], "k INT, v STRING")
+    path = write_csv(df, str(tmp_path / "out"))
+    assert sorted(read_csv(spark, path, df.schema).collect()) == sorted(df.collect())
+
+
 def test_header_cleaning(spark):
     assert snake_case("\\ufeffOBJECTID".encode().decode("unicode_escape")) == "objectid"
     assert snake_case("Reclass 16") == "reclass_16"
