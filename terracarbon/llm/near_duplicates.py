@@ -8,10 +8,12 @@ are joined.  Pairs are dropped early if their lengths differ too much, if too
 few shingles remain after the shared position, or if the counts of shingles in
 hashed parts of the sets differ too much; what is left is compared once.
 
-A prefix shingle shared by few classes gives pairs through a plain join.
-Classes that meet in much larger groups are compared block by block instead:
-a task gets the sets of two blocks of a group and returns only a spanning
-forest of the links it finds.  So no group is ever expanded into pairs of rows.
+A group of many near copies has far more links than it takes to connect it,
+so pairs are formed in turns.  At first each class is compared with one other
+that it shares prefix shingles with.  Classes that are not connected to the
+others under their shingles by then try another partner a few times.  In the
+end all pairs are formed that still lie in different components, so no link is
+missed that could connect two of them.
 """
 
 from __future__ import annotations
@@ -33,11 +35,10 @@ from terracarbon.sources.files import write_and_read
 
 # Shingles are counted by this many leading bits of their hash.
 COUNT_BITS = 18
-# Up to this many classes under one shingle are paired by a join.
-JOINED = 64
-# Classes of a larger group that are compared with each other in one task.
-BLOCK = 256
-_PARTS = 16
+# How often a class is compared with a single partner before all its pairs are formed.
+TURNS = 3
+# Hashed parts of a set whose counts are compared before the sets are.
+_PARTS = 512
 
 
 def _as_long(values: np.ndarray) -> np.ndarray:
@@ -97,14 +98,15 @@ def _described(docs: DataFrame, size: int, percent: int, counts: np.ndarray) ->
                 n = len(shingles)
                 order = np.lexsort((shingles, frequency[(shingles >> np.uint64(64 - COUNT_BITS)).astype(np.int64)]))
                 prefixes.append(_as_long(shingles[order[: n + (-percent * n // 100) + 1 if n else 0]]))
-                parts.append(np.bincount((shingles % np.uint64(_PARTS)).astype(np.int64), minlength=_PARTS))
+                counts = np.bincount((shingles % np.uint64(_PARTS)).astype(np.int64), minlength=_PARTS)
+                parts.append(np.minimum(counts, 255).astype(np.uint8).tobytes())
             signatures = _as_long(np.array([_signature(s) for s in sets], np.uint64))
             columns = [keys, pa.array([len(s) for s in sets], pa.int64()), pa.array(signatures, pa.int64())]
-            columns += [_lists(prefixes, pa.int64()), _lists(parts, pa.int32())]
+            columns += [_lists(prefixes, pa.int64()), pa.array(parts, pa.binary())]
             yield pa.RecordBatch.from_arrays(columns, ["key", "n", "class", "prefix", "parts"])
 
     kind = docs.schema["key"].dataType.simpleString()
-    return docs.mapInArrow(describe, f"key {kind}, n long, class long, prefix array<long>, parts array<int>")
+    return docs.mapInArrow(describe, f"key {kind}, n long, class long, prefix array<long>, parts binary")
 
 
 def _whole_sets(docs: DataFrame, size: int) -> DataFrame:
@@ -119,107 +121,38 @@ def _whole_sets(docs: DataFrame, size: int) -> DataFrame:
     return docs.mapInArrow(read, "class long, shingles array<long>")
 
 
-def _possible(percent: int) -> Column:
-    """Length, positional and suffix filters for the joined prefix rows ``x`` and ``y``."""
-    n, m = F.col("x.n"), F.col("y.n")
-    # 100 |A & B| >= percent |A | B| holds from this overlap on.
-    needed = F.ceil(percent * (n + m) / F.lit(100 + percent))
+def _needed(n: Column, m: Column, percent: int) -> Column:
+    """100 |A & B| >= percent |A | B| holds from this overlap on."""
+    return F.ceil(percent * (n + m) / F.lit(100 + percent))
+
+
+def _possible(x: str, y: str, percent: int) -> Column:
+    """Length and positional filter for two prefix rows (n, position) that share a shingle."""
+    n, m = F.col(f"{x}.n"), F.col(f"{y}.n")
     lengths = 100 * F.least(n, m) >= percent * F.greatest(n, m)
-    apart = F.aggregate(
-        F.zip_with("x.parts", "y.parts", lambda a, b: F.abs(a - b)), F.lit(0), lambda total, d: total + d
-    )
     # The longest common part after this position bounds the overlap if the shingle is the first they share.
-    return lengths & (F.least(n - F.col("x.position"), m - F.col("y.position")) >= needed) & (apart <= n + m - 2 * needed)
-
-
-def _forest(n: int, links: Iterator[tuple[int, int]]) -> Iterator[tuple[int, int]]:
-    """The links that join two parts not yet connected."""
-    root = list(range(n))
-
-    def find(x: int) -> int:
-        while root[x] != x:
-            root[x] = root[root[x]]
-            x = root[x]
-        return x
-
-    for a, b in links:
-        x, y = find(a), find(b)
-        if x != y:
-            root[x] = y
-            yield a, b
-
-
-def _links_in_blocks(percent: int):
-    def compare(table: pa.Table) -> pa.Table:
-        """Links between the two blocks of this task, or within its one block."""
-        one, classes = table["block"].to_numpy(), table["class"].to_numpy()
-        shingles = table["shingles"].combine_chunks()
-        ends = shingles.offsets.to_numpy()
-        ids = np.unique(shingles.flatten().to_numpy(), return_inverse=True)[1]
-        sizes = np.diff(ends)
-        owner = np.repeat(np.arange(len(classes)), sizes)
-        mark = np.zeros(int(ids.max(initial=-1)) + 1, bool)
-
-        def links() -> Iterator[tuple[int, int]]:
-            for i in range(len(classes)):
-                own = ids[ends[i] - ends[0] : ends[i + 1] - ends[0]]
-                mark[own] = True
-                common = np.bincount(owner[mark[ids]], minlength=len(classes))
-                mark[own] = False
-                near = 100 * common >= percent * (sizes + sizes[i] - common)
-                if one.min() != one.max():
-                    near &= one != one[i]
-                for j in np.flatnonzero(near[:i]):
-                    yield i, int(j)
-
-        found = np.array(list(_forest(len(classes), links())), np.int64).reshape(-1, 2)
-        return pa.table({"a": classes[found[:, 0]], "b": classes[found[:, 1]]})
-
-    return compare
+    rest = F.least(n - F.col(f"{x}.position"), m - F.col(f"{y}.position"))
+    return lengths & (rest >= _needed(n, m, percent))
 
 
-def near_duplicates(
-    docs: DataFrame, key: str = "doc_id", text: str = "text", size: int = 5, percent: int = 80
-) -> DataFrame:
-    """The key of every row with ``n_shingles`` and ``component_id``.
+def _alike_in_parts(pairs: DataFrame, sets: DataFrame, percent: int, home: str) -> DataFrame:
+    """Suffix filter: pairs (a, b, ...) whose counts per hashed part differ by no more than their links allow."""
 
-    Two texts are linked if their sets of ``size``-word shingles have a Jaccard
-    similarity of at least ``percent`` / 100; a component is what links reach,
-    named by its smallest key.  A null or wordless text has no shingles and
-    stands alone.  Repeated rows and repeated keys are texts of their own.
-    """
-    spark = docs.sparkSession
-    home = f"{shared_dir(spark)}/corpus/near_duplicates"
-    counts = shingle_counts(docs, text, size)
-    keyed = docs.select(F.col(key).alias("key"), F.col(text).alias("text"))
-    sets = write_and_read(_described(keyed, size, percent, counts), f"{home}/sets")
+    @F.arrow_udf("int")
+    def apart(a: pa.Array, b: pa.Array) -> pa.Array:
+        x, y = (np.frombuffer(b"".join(c.to_pylist()), np.uint8).reshape(-1, _PARTS).astype(np.int32) for c in (a, b))
+        return pa.array(np.abs(x - y).sum(axis=1, dtype=np.int32))
+
+    pairs = write_and_read(pairs, f"{home}/candidates")
+    wanted = sized_broadcast(pairs.select(F.explode(F.array("a", "b")).alias("class")).distinct())
+    sides = sets.select("class", "n", "parts").join(wanted, "class", "left_semi").dropDuplicates(["class"])
+    both = pairs.join(sides.toDF("a", "n_a", "parts_a"), "a").join(sides.toDF("b", "n_b", "parts_b"), "b")
+    n, m = F.col("n_a"), F.col("n_b")
+    return both.where(apart("parts_a", "parts_b") <= n + m - 2 * _needed(n, m, percent)).select(*pairs.columns)
 
-    first = F.min(F.struct("key", "n", "prefix", "parts")).alias("s")
-    classes = write_and_read(sets.where("n > 0").groupBy("class").agg(first).select("class", "s.*"), f"{home}/classes")
-    rows = classes.select("class", "n", F.posexplode("prefix").alias("position", "shingle"))
-    groups = rows.groupBy("shingle").agg(F.count("*").alias("classes"), F.min("class").alias("least")).where("classes > 1")
-    met = write_and_read(rows.join(groups, "shingle"), f"{home}/prefixes")
-
-    # Classes that meet under crowded shingles, gathered into groups and cut into blocks.
-    crowded = met.where(F.col("classes") > JOINED)
-    grouped = connected_components(crowded.select(F.col("class").alias("a"), F.col("least").alias("b")))
-    grouped = grouped.select(F.col("node").alias("class"), F.col("component").alias("group"))
-    blocks = grouped.groupBy("group").agg(F.ceil(F.count("*") / BLOCK).cast("int").alias("blocks"))
-    grouped = write_and_read(grouped.join(blocks, "group"), f"{home}/groups")
-
-    small = met.where(F.col("classes") <= JOINED).join(classes.select("class", "parts"), "class")
-    pairs = small.alias("x").join(
-        small.alias("y"), (F.col("x.shingle") == F.col("y.shingle")) & (F.col("x.class") < F.col("y.class")) & _possible(percent)
-    )
-    pairs = pairs.select(F.col("x.class").alias("a"), F.col("y.class").alias("b")).distinct()
-    of = grouped.select("class", "group")
-    pairs = (
-        pairs.join(of.toDF("a", "group_a"), "a", "left")
-        .join(of.toDF("b", "group_b"), "b", "left")
-        .where(~F.coalesce(F.col("group_a") == F.col("group_b"), F.lit(False)))
-        .select("a", "b")
-    )
-    pairs = write_and_read(pairs, f"{home}/pairs")
+
+def _linked(pairs: DataFrame, classes: DataFrame, texts: DataFrame, size: int, percent: int, home: str) -> DataFrame:
+    """The pairs of classes (a, b) whose whole sets are similar enough; only their texts (key, text) are read."""
 
     @F.arrow_udf("boolean")
     def linked(a: pa.Array, b: pa.Array) -> pa.Array:
@@ -232,36 +165,84 @@ def near_duplicates(
             out.append(100 * common >= percent * (len(both) - common))
         return pa.array(out, pa.bool_())
 
-    wanted = pairs.select(F.explode(F.array("a", "b")).alias("class")).unionByName(grouped.select("class")).distinct()
+    pairs = write_and_read(pairs.select("a", "b"), f"{home}/pairs")
+    wanted = pairs.select(F.explode(F.array("a", "b")).alias("class")).distinct()
     sources = classes.select("class", "key").join(wanted, "class").select(F.col("key").alias("_wanted")).distinct()
     # While the wanted keys are few enough to send around, the other texts are dropped where they are read.
     sources = sized_broadcast(write_and_read(sources, f"{home}/wanted"))
-    texts = keyed.join(sources, F.col("key").eqNullSafe(F.col("_wanted")), "left_semi")
+    texts = texts.join(sources, F.col("key").eqNullSafe(F.col("_wanted")), "left_semi")
     # Repeated rows go while the texts still lie together by key, so the sets need no shuffle of their own.
     texts = texts.withColumn("_text", F.xxhash64("text")).dropDuplicates(["key", "_text"]).drop("_text")
-    full = _whole_sets(texts, size)
-    full = write_and_read(full, f"{home}/shingles")
-
-    compared = (
-        pairs.join(full.toDF("a", "shingles_a"), "a")
-        .join(full.toDF("b", "shingles_b"), "b")
-        .where(linked("shingles_a", "shingles_b"))
-        .select("a", "b")
+    full = write_and_read(_whole_sets(texts, size), f"{home}/shingles")
+    compared = pairs.join(full.toDF("a", "shingles_a"), "a").join(full.toDF("b", "shingles_b"), "b")
+    return write_and_read(compared.where(linked("shingles_a", "shingles_b")).select("a", "b").distinct(), f"{home}/links")
+
+
+def _apart(met: DataFrame, links: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Prefix rows of shingles whose classes are not all connected: those outside and inside the main component."""
+    found = connected_components(links).toDF("_class", "component")
+    placed = met.join(sized_broadcast(found), F.col("class") == F.col("_class"), "left").drop("_class")
+    placed = placed.withColumn("component", F.coalesce("component", "class"))
+    apart = placed.groupBy("shingle").agg(
+        F.min("component").alias("low"), F.max("component").alias("high"), F.mode("component", True).alias("main")
+    )
+    placed = placed.join(apart.where("low != high").select("shingle", "main"), "shingle")
+    return placed.where("component != main"), placed.where("component = main")
+
+
+def near_duplicates(
+    docs: DataFrame, key: str = "doc_id", text: str = "text", size: int = 5, percent: int = 80
+) -> DataFrame:
+    """The key of every row with ``n_shingles`` and ``component_id``.
+
+    Two texts are linked if their sets of ``size``-word shingles have a Jaccard
+    similarity of at least ``percent`` / 100; a component is what links reach,
+    named by its smallest key.  A null or wordless text has no shingles and
+    stands alone.  Repeated rows and repeated keys are texts of their own.
+    """
+    spark = docs.sparkSession
+    home = f"{shared_dir(spark)}/corpus/near_duplicates"
+    counts = shingle_counts(docs, text, size)
+    keyed = docs.select(F.col(key).alias("key"), F.col(text).alias("text"))
+    sets = write_and_read(_described(keyed, size, percent, counts), f"{home}/sets")
+
+    first = F.min(F.struct(F.col("key").isNull().alias("unnamed"), "key", "n", "prefix")).alias("s")
+    classes = write_and_read(sets.where("n > 0").groupBy("class").agg(first).select("class", "s.*").drop("unnamed"), f"{home}/classes")
+    rows = classes.select("class", "n", F.posexplode("prefix").alias("position", "shingle"))
+    shared = rows.groupBy("shingle").count().where("count > 1").drop("count")
+    met = write_and_read(rows.join(shared, "shingle"), f"{home}/prefixes")
+
+    links = spark.createDataFrame([], "a long, b long")
+    for turn in range(TURNS):
+        outside, inside = _apart(met, links)
+        partner = F.min_by(F.struct("class", "n", "position"), F.xxhash64("class", F.lit(turn))).alias("partner")
+        row = F.struct("class", "n", "position").alias("own")
+        stars = outside.join(inside.groupBy("shingle").agg(partner), "shingle").select(row, "partner")
+        stars = stars.where(_possible("own", "partner", percent))
+        stars = stars.groupBy(F.col("own.class").alias("a"), F.col("partner.class").alias("b")).count()
+        stars = _alike_in_parts(stars, sets, percent, f"{home}/turn_{turn}")
+        stars = stars.groupBy("a").agg(F.max_by("b", F.struct("count", "b")).alias("b"))
+        links = links.unionByName(_linked(stars, classes, keyed, size, percent, f"{home}/turn_{turn}"))
+
+    # Classes outside the main component under a shingle meet those in it, and each other.
+    outside, inside = (side.select("shingle", F.struct("class", "n", "position", "component").alias("c")) for side in _apart(met, links))
+    x, y = outside.withColumnRenamed("c", "x"), outside.withColumnRenamed("c", "y")
+    each_other = x.join(y, "shingle").where("x.class < y.class and x.component != y.component")
+    rest = each_other.unionByName(x.join(inside.withColumnRenamed("c", "y"), "shingle")).where(_possible("x", "y", percent))
+    rest = rest.select(F.least("x.class", "y.class").alias("a"), F.greatest("x.class", "y.class").alias("b")).distinct()
+    rest = _alike_in_parts(rest, sets, percent, f"{home}/rest")
+    components = connected_components(links.unionByName(_linked(rest, classes, keyed, size, percent, f"{home}/rest")))
+
+    named = classes.select("class", "key").join(components.toDF("class", "component"), "class", "left")
+    named = named.withColumn("component", F.coalesce("component", "class"))
+    names = named.groupBy("component").agg(F.min("key").alias("name"))
+    named = write_and_read(named.join(names, "component").select("class", "name"), f"{home}/names")
+    # A text without words is a component of its own.
+    own = sets.where("n = 0").select("key", "n", F.col("key").alias("name"))
+    members = sets.where("n > 0").join(named, "class").select("key", "n", "name").unionByName(own)
+    return members.select(
+        F.col("key").alias(key), F.col("n").alias("n_shingles"), F.coalesce("name", "key").alias("component_id")
     )
-    own = F.pmod(F.xxhash64("class"), "blocks").cast("int")
-    other = F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("other")
-    dealt = full.join(grouped, "class").withColumn("block", own).select("class", "shingles", "group", "block", other)
-    dealt = dealt.withColumns({"low": F.least("block", "other"), "high": F.greatest("block", "other")})
-    in_groups = dealt.groupBy("group", "low", "high").applyInArrow(_links_in_blocks(percent), "a long, b long")
-    components = connected_components(compared.unionByName(in_groups))
-
-    members = sets.select("key", "n", "class").join(components.toDF("class", "component"), "class", "left")
-    # A text without words is a component of its own; all others go by their class.
-    members = members.withColumn("component", F.when(F.col("n") > 0, F.coalesce("component", "class")))
-    names = members.where("n > 0").groupBy("component").agg(F.min("key").alias("name"))
-    named = members.join(names, "component", "left")
-    named = named.select("key", F.col("n").alias("n_shingles"), F.coalesce("name", "key").alias("component_id"))
-    return named.withColumnRenamed("key", key)
 
 
 def run_near_duplicates(spark, root: str) -> DataFrame:
