@@ -37,7 +37,7 @@ _NESTED = frozenset(
     "article aside blockquote details dialog div dl fieldset figure footer form head header main menu nav ol section table ul "
     "span td tr a".split()
 )
-_FRAME_TAGS = frozenset("aside dialog fieldset footer form head menu nav".split())
+_FRAME_TAGS = frozenset("aside dialog fieldset footer head menu nav".split())
 _FRAME_ROLES = frozenset("alert alertdialog banner complementary contentinfo dialog form menu menubar navigation search".split())
 # Words in a class or id that name a part of the page's frame.
 _FRAME_NAMES = frozenset(
@@ -64,18 +64,18 @@ LINKED, FEW_STOP_WORDS, MANY_STOP_WORDS = 0.4, 0.1, 0.25
 @dataclass
 class _Block:
     in_article: bool
-    framed: bool
+    mark: str  # what part of the frame it lies in, if any
     parts: list[str] = field(default_factory=list)
     linked: int = 0
     text: str = ""
 
 
 def _frame_mark(tag: str, attributes: str, in_article: bool) -> str:
-    """"comment" or "frame" if this element starts such a part of the page, else nothing."""
+    """"comment", "form" or "frame" if this element starts such a part of the page, else nothing."""
     if tag in _FRAME_TAGS or (tag == "header" and not in_article):
         return "frame"
     if "=" not in attributes or tag in ("a", "main"):
-        return ""
+        return tag if tag == "form" else ""
     names = set()
     for kind, value in _NAMED.findall(attributes):
         value = value.strip("\"'")
@@ -86,15 +86,19 @@ def _frame_mark(tag: str, attributes: str, in_article: bool) -> str:
             names.update(x.lower() for x in _PARTS.findall(value))
     if names & _COMMENT_NAMES:
         return "comment"
-    return "frame" if names & _FRAME_NAMES else ""
+    if in_article:
+        # The header of an article holds its title.
+        names.discard("header")
+    return "frame" if names & _FRAME_NAMES else tag if tag == "form" else ""
 
 
 def _blocks(page: str) -> list[_Block]:
-    """Text blocks in page order, with what surrounds them."""
+    """Text blocks outside the frame, in page order."""
     open_elements: list[tuple[str, bool, str, bool]] = []  # tag, and the state outside it
     in_article, mark, in_link = False, "", False
     done: list[_Block] = []
-    block = _Block(False, False)
+    forms = 0
+    block = _Block(False, "")
 
     def text(part: str) -> None:
         if part:
@@ -121,6 +125,9 @@ def _blocks(page: str) -> list[_Block]:
             elif not found["attributes"].endswith("/"):
                 open_elements.append((tag, in_article, mark, in_link))
                 own = _frame_mark(tag, found["attributes"], in_article)
+                if own == "form":
+                    forms += 1
+                    own = f"form {forms}"
                 if tag == "a":
                     in_link = True
                 elif tag in ("article", "main") and not own and mark != "comment":
@@ -130,22 +137,24 @@ def _blocks(page: str) -> list[_Block]:
                     mark = mark if mark == "comment" else own or mark
         if tag in _BLOCK_TAGS:
             done.append(block)
-        if tag in _BLOCK_TAGS or bool(mark) != block.framed:
+        if tag in _BLOCK_TAGS or mark != block.mark:
             if tag not in _BLOCK_TAGS:
                 done.append(block)
-            block = _Block(in_article, bool(mark))
+            block = _Block(in_article, mark)
     text(page[at:])
     done.append(block)
     for b in done:
         b.text = " ".join(html.unescape("".join(b.parts)).split()) if b.parts else ""
-    return [b for b in done if b.text]
+    # A form around running text wraps the page, as some servers write it, and is no part of the frame.
+    wrappers = {b.mark for b in done if b.mark.startswith("form") and len(b.text) >= LONG and not b.linked}
+    return [b for b in done if b.text and (not b.mark or b.mark in wrappers)]
 
 
 def _first_pass(block: _Block, known_language: bool) -> bool | None:
     """True for main text, False for page frame, None if undecided."""
     size = len(block.text)
     if block.linked > LINKED * sum(map(len, block.parts)):
-        return False
+        return None if block.in_article else False
     if size < SHORT:
         return None
     words = _LETTERS.findall(block.text.lower())
@@ -158,10 +167,10 @@ def _first_pass(block: _Block, known_language: bool) -> bool | None:
 def extract_main_text(page: str | None) -> str:
     """Main text of one page: blocks joined by an empty line; empty for a null or textless page.
 
-    Inside a marked article a block without a decided neighbour is kept; so is
-    a page that consists of short blocks only.
+    Everything inside a marked article is kept but the parts of the frame that
+    stand there; so is a page that consists of short blocks only.
     """
-    blocks = [b for b in _blocks(page or "") if not b.framed]
+    blocks = _blocks(page or "")
     if any(b.in_article for b in blocks):
         blocks = [b for b in blocks if b.in_article]
     known = any(w in STOP_WORDS for b in blocks for w in _LETTERS.findall(b.text.lower()))
@@ -176,7 +185,7 @@ def extract_main_text(page: str | None) -> str:
         after = labels[i] if labels[i] is not None else after
         if labels[i] is None:
             neighbours = {before[i], after} - {None}
-            keep = neighbours != {False} or blocks[i].in_article and not blocks[i].linked
+            keep = neighbours != {False} or blocks[i].in_article
         else:
             keep = bool(labels[i])
         if keep:

@@ -32,6 +32,7 @@ from functools import lru_cache
 import numpy as np
 import pyarrow as pa
 import tiktoken
+import tokenizers
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -52,10 +53,29 @@ def _encoder(ranks: bytes, added: tuple[tuple[str, int], ...]) -> tiktoken.Encod
     return tiktoken.Encoding("corpus", pat_str=SPLIT, mergeable_ranks=merges, special_tokens=dict(added))
 
 
+@lru_cache(maxsize=2)
+def _patient_encoder(description: str) -> tokenizers.Tokenizer:
+    return tokenizers.Tokenizer.from_str(description)
+
+
+def _token_ids(text: str, ranks: bytes, description: str) -> list[int]:
+    """Token ids of a text, the same from either library: tiktoken is faster but gives up on very long blank runs."""
+    added = tuple((token["content"], token["id"]) for token in _added_tokens(description))
+    try:
+        return _encoder(ranks, added).encode(text, allowed_special="all")
+    except ValueError:
+        return _patient_encoder(description).encode(text, add_special_tokens=False).ids
+
+
+@lru_cache(maxsize=2)
+def _added_tokens(description: str) -> list[dict]:
+    return json.loads(description)["added_tokens"]
+
+
 def token_pieces(
     docs: DataFrame,
     ranks: bytes,
-    added: tuple[tuple[str, int], ...] = (),
+    description: str,
     capacity: int = 2048,
     key: str = "doc_id",
     text: str = "text",
@@ -65,18 +85,18 @@ def token_pieces(
 
     A document is its token ids and a separator; a null text is empty.  Only
     longer ones are cut, so that all pieces but the first are full.  ``ids`` is
-    null unless ``with_ids``.  ``added`` are the strings that have an id of
-    their own wherever they stand in a text.
+    null unless ``with_ids``.  ``ranks`` is the byte-pair vocabulary and
+    ``description`` the tokenizer's own file; the strings it adds have an id
+    of their own wherever they stand in a text.
     """
-    vocabulary = docs.sparkSession.sparkContext.broadcast(ranks)
+    vocabulary = docs.sparkSession.sparkContext.broadcast((ranks, description))
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = _encoder(vocabulary.value, added)
         task, seen = TaskContext.get().partitionId(), defaultdict(int)
         for batch in (b.slice(at, 200) for b in batches for at in range(0, b.num_rows, 200)):
             rows = []
             for i, content in enumerate(batch.column(1)):
-                ids = np.array([*encoder.encode(content.as_py() or "", allowed_special="all"), SEPARATOR], "<u4")
+                ids = np.array([*_token_ids(content.as_py() or "", *vocabulary.value), SEPARATOR], "<u4")
                 first = len(ids) % capacity or capacity
                 cuts = [0, *range(first, len(ids) + 1, capacity)] if len(ids) > capacity else [0, len(ids)]
                 for piece, (a, b) in enumerate(zip(cuts[:-1], cuts[1:], strict=True)):
@@ -262,11 +282,11 @@ def pack_documents(
     with open(os.path.join(folder, "byte_bpe_50k.tiktoken"), "rb") as file:
         ranks = file.read()
     with open(os.path.join(folder, "byte_bpe_50k.json"), encoding="utf-8") as file:
-        added = tuple((token["content"], token["id"]) for token in json.load(file)["added_tokens"])
+        description = file.read()
     key = columns.get("key", "doc_id")
     if position:
         docs = docs.withColumn(key, F.struct(F.col(key).alias("key"), F.col(position).cast("long").alias("position")))
-    pieces = token_pieces(docs, ranks, added, capacity, with_ids=with_ids, **columns)
+    pieces = token_pieces(docs, ranks, description, capacity, with_ids=with_ids, **columns)
     pieces = write_and_read(pieces, f"{shared_dir(docs.sparkSession)}/corpus/pieces")
     if not position:
         return pack(pieces, capacity)

@@ -194,5 +194,10 @@ def run_repeated_passages(spark, root: str) -> DataFrame:
     """What is left of every document once all passages of 400 bytes that stand elsewhere are gone."""
     docs = spark.read.parquet(f"{root.rstrip('/')}/documents.parquet").select("doc_id", "text")
     return repeated_passages(docs).select(
-        "doc_id", "n_bytes", "n_removed", "n_spans", F.sha2(F.col("kept"), 256).alias("kept_sha256")
+        "doc_id",
+        "n_bytes",
+        "n_removed",
+        "n_spans",
+        F.sha2(F.col("kept"), 256).alias("kept_sha256"),
+        without_partial_characters("kept").alias("text"),
     )

@@ -78,6 +78,17 @@ def test_added_tokens_keep_their_one_id(spark):
     assert [ids[i] for i in range(3)] == [tokenizer.encode(t, add_special_tokens=False).ids + [0] for t in texts]
 
 
+def test_long_runs_of_blanks_are_packed(spark):
+    # Made up for the test: runs so long that the faster library gives up on them.
+    texts = ["a" + " " * 2_000_000 + "b", "\n" * 1_000_001]
+    packed = pack_documents(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"), with_ids=True)
+    with_json = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
+    rows = packed.orderBy("doc_id", "piece").select("doc_id", "ids").collect()
+    for i, text in enumerate(texts):
+        got = [x for r in rows if r.doc_id == i for x in r.ids]
+        assert got == [*with_json.encode(text, add_special_tokens=False).ids, 0]
+
+
 def test_sequences_follow_the_written_mixture(spark, docs, nothing, tmp_path):
     mix(spark, docs, "").repartition(1).sortWithinPartitions("doc_id").write.parquet(f"{tmp_path}/one")
     spark.read.parquet(f"{tmp_path}/one").repartitionByRange(6, "doc_id").sortWithinPartitions("doc_id").write.parquet(f"{tmp_path}/six")

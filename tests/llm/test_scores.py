@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from terracarbon.llm import language_id, quality, toxicity
-from terracarbon.llm.main_text import extract_main_text
+from terracarbon.llm.main_text import extract_main_text, main_text
 from tests.conftest import data_root
 
 
@@ -58,3 +58,25 @@ def test_main_text_leaves_the_frame_out():
     ]
     assert extract_main_text(None) == extract_main_text("") == extract_main_text("<p> </p>") == ""
     assert extract_main_text("a < b & c") == "a < b & c"
+
+
+RUNNING = "The sea rises and falls twice a day as the moon and the sun pull on it, and this is well known. " * 3
+
+
+def test_main_text_keeps_a_page_inside_one_form():
+    # Made-up page as some servers write it, with a second form that does belong to the frame.
+    page = f'''<body><form id="page" action="/"><div class="nav">Home</div><h1>Tides</h1><p>{RUNNING}</p><input>
+    <p>End of it.</p></form><form><label>Your name and mail</label></form></body>'''
+    assert extract_main_text(page).split("\n\n") == ["Tides", RUNNING.strip(), "End of it."]
+
+
+def test_main_text_keeps_titles_and_links_of_the_article(spark):
+    page = f'''<article><header class="post-header"><h1>Tides</h1></header><div class="entry-header">By Ann</div>
+    <p>{RUNNING}</p><p><a href="x">The whole table of tides of this harbour for all of the year</a></p>
+    <ul><li><a>One</a></li><li><a>Two</a></li></ul><div class="share">Share</div></article>'''
+    table = "The whole table of tides of this harbour for all of the year"
+    expected = ["Tides", "By Ann", RUNNING.strip(), table, "One", "Two"]
+    pages = spark.createDataFrame([(1, page, "old"), (2, None, "old")], "page_id int, html string, text string")
+    found = {r.page_id: r.text for r in main_text(pages).collect()}
+    assert found == {1: "\n\n".join(expected), 2: ""}
+    assert main_text(pages.limit(0)).count() == 0
