@@ -87,26 +87,27 @@ def _some_at_a_time(batches: Iterator[pa.RecordBatch], size: int) -> Iterator[tu
 
 
 def _described(docs: DataFrame, size: int, percent: int, counts: np.ndarray) -> DataFrame:
-    """Per row (key, text): number of shingles, signature, rare-first prefix, and shingles per hashed part."""
+    """Per row (key, text): shingles, signature, rare-first prefix, shingles per hashed part, and which of these are odd."""
     table = docs.sparkSession.sparkContext.broadcast(counts)
 
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         frequency = table.value
         for keys, sets in _some_at_a_time(batches, size):
-            prefixes, parts = [], []
+            prefixes, parts, odd = [], [], []
             for shingles in sets:
                 n = len(shingles)
                 order = np.lexsort((shingles, frequency[(shingles >> np.uint64(64 - COUNT_BITS)).astype(np.int64)]))
                 prefixes.append(_as_long(shingles[order[: n + (-percent * n // 100) + 1 if n else 0]]))
                 counts = np.bincount((shingles % np.uint64(_PARTS)).astype(np.int64), minlength=_PARTS)
                 parts.append(np.minimum(counts, 255).astype(np.uint8).tobytes())
+                odd.append(np.packbits(counts % 2 == 1).view(np.int64))
             signatures = _as_long(np.array([_signature(s) for s in sets], np.uint64))
             columns = [keys, pa.array([len(s) for s in sets], pa.int64()), pa.array(signatures, pa.int64())]
-            columns += [_lists(prefixes, pa.int64()), pa.array(parts, pa.binary())]
-            yield pa.RecordBatch.from_arrays(columns, ["key", "n", "class", "prefix", "parts"])
+            columns += [_lists(prefixes, pa.int64()), pa.array(parts, pa.binary()), _lists(odd, pa.int64())]
+            yield pa.RecordBatch.from_arrays(columns, ["key", "n", "class", "prefix", "parts", "odd"])
 
     kind = docs.schema["key"].dataType.simpleString()
-    return docs.mapInArrow(describe, f"key {kind}, n long, class long, prefix array<long>, parts binary")
+    return docs.mapInArrow(describe, f"key {kind}, n long, class long, prefix array<long>, parts binary, odd array<long>")
 
 
 def _whole_sets(docs: DataFrame, size: int) -> DataFrame:
@@ -135,6 +136,13 @@ def _possible(x: str, y: str, percent: int) -> Column:
     return lengths & (rest >= _needed(n, m, percent))
 
 
+def _alike_in_odd_parts(x: str, y: str, percent: int) -> Column:
+    """The suffix filter within a join: a part that is odd in one set only holds a shingle that the other lacks."""
+    differ = [F.bit_count(F.col(f"{x}.odd")[i].bitwiseXOR(F.col(f"{y}.odd")[i])) for i in range(_PARTS // 64)]
+    n, m = F.col(f"{x}.n"), F.col(f"{y}.n")
+    return sum(differ[1:], differ[0]) <= n + m - 2 * _needed(n, m, percent)
+
+
 def _alike_in_parts(pairs: DataFrame, sets: DataFrame, percent: int, home: str) -> DataFrame:
     """Suffix filter: pairs (a, b, ...) whose counts per hashed part differ by no more than their links allow."""
 
@@ -206,7 +214,7 @@ def near_duplicates(
     keyed = docs.select(F.col(key).alias("key"), F.col(text).alias("text"))
     sets = write_and_read(_described(keyed, size, percent, counts), f"{home}/sets")
 
-    first = F.min(F.struct(F.col("key").isNull().alias("unnamed"), "key", "n", "prefix")).alias("s")
+    first = F.min(F.struct(F.col("key").isNull().alias("unnamed"), "key", "n", "prefix", "odd")).alias("s")
     classes = write_and_read(sets.where("n > 0").groupBy("class").agg(first).select("class", "s.*").drop("unnamed"), f"{home}/classes")
     rows = classes.select("class", "n", F.posexplode("prefix").alias("position", "shingle"))
     shared = rows.groupBy("shingle").count().where("count > 1").drop("count")
@@ -225,10 +233,13 @@ def near_duplicates(
         links = links.unionByName(_linked(stars, classes, keyed, size, percent, f"{home}/turn_{turn}"))
 
     # Classes outside the main component under a shingle meet those in it, and each other.
-    outside, inside = (side.select("shingle", F.struct("class", "n", "position", "component").alias("c")) for side in _apart(met, links))
+    row = F.struct("class", "n", "position", "component", "odd")
+    odd = classes.select("class", "odd")
+    outside, inside = (side.join(odd, "class").select("shingle", row.alias("c")) for side in _apart(met, links))
     x, y = outside.withColumnRenamed("c", "x"), outside.withColumnRenamed("c", "y")
-    each_other = x.join(y, "shingle").where("x.class < y.class and x.component != y.component")
-    rest = each_other.unionByName(x.join(inside.withColumnRenamed("c", "y"), "shingle")).where(_possible("x", "y", percent))
+    likely = _possible("x", "y", percent) & _alike_in_odd_parts("x", "y", percent)
+    each_other = x.join(y, "shingle").where(likely & F.expr("x.class < y.class and x.component != y.component"))
+    rest = each_other.unionByName(x.join(inside.withColumnRenamed("c", "y"), "shingle").where(likely))
     rest = rest.select(F.least("x.class", "y.class").alias("a"), F.greatest("x.class", "y.class").alias("b")).distinct()
     rest = _alike_in_parts(rest, sets, percent, f"{home}/rest")
     components = connected_components(links.unionByName(_linked(rest, classes, keyed, size, percent, f"{home}/rest")))
