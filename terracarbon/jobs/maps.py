@@ -14,7 +14,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from terracarbon.config import DEFAULT_PROJECTION
-from terracarbon.functions.columns import exact_sum
 from terracarbon.jobs.inventory import ledger_plan
 from terracarbon.jobs.ledger_sql import LEDGER_CTES, class_inventory_sql, zero_sum_sql
 from terracarbon.plans import inventory as inv
@@ -148,7 +147,7 @@ def _export(
     )
     legend = sp.raster_legend(cells, plan.codes)
     # A digest of the cell table itself, so an unfinished export is resumed only for the same cells.
-    digest = cells.agg(F.count(F.lit(1)), F.sum("n_points"), exact_sum("mean_total_stock"), F.sum("class_code")).first()
+    digest = cells.agg(F.count(F.lit(1)), F.sum(F.xxhash64(*cells.columns).cast("decimal(38,0)"))).first()
     stamp = fingerprint(root, year, resolution, tile, grid, *digest)
     export_tiled(spark, cells.drop("has_farmland"), {"grid": grid_table, "legend": legend}, base, tile, stamp)
     return base
@@ -164,7 +163,7 @@ def run_carbon_rasters(
 ) -> DataFrame:
     """Five raster layers as one cell table, exported by tile with grid and legend tables."""
     base = _export(spark, root, "carbon_rasters", year, resolution, tile, out)
-    return read_export(spark, base).select(*sp.RASTER_COLUMNS)
+    return read_export(spark, base, empty=_empty_raster(spark)).select(*sp.RASTER_COLUMNS)
 
 
 def run_raster_tile_export(
@@ -177,7 +176,7 @@ def run_raster_tile_export(
 ) -> DataFrame:
     """Tiled export of the rasters, replaced only when complete; returns one row per written tile."""
     base = _export(spark, root, "raster_tiles", year, resolution, tile, out)
-    cells = read_export(spark, base)
+    cells = read_export(spark, base, empty=_empty_raster(spark))
     return cells.groupBy("tile_row", "tile_col").agg(
         F.count(F.lit(1)).alias("cells"), F.sum("n_points").alias("n_points")
     ).select(

@@ -146,7 +146,7 @@ def refresh_ledger(
         rows = _ledger_rows(tables, usable_stack(tables.evt), sv.current_rows(start.select(*sv.RAW_COLUMNS)), years, factors)
         rows = rows.select(*LEDGER_OUTPUT).withColumn("bucket", ledger.bucket_of())
         parts = [KeyedTable.partition_name(y, b) for y in years for b in range(ledger.buckets)]
-        ledger.write(rows, parts, "initial build", None)
+        ledger.write(rows, parts, "initial build", _last_loaded(start))
         current.merge(start, note="initial load")
 
     pending = current.news(new_rows.select(*sv.RAW_COLUMNS)).where(F.col("survey_year").isin(*years))
@@ -160,11 +160,16 @@ def refresh_ledger(
     recomputed = _ledger_rows(tables, usable_stack(evt), pending, years, factors).select(*LEDGER_OUTPUT)
     kept = ledger.rows(parts).drop("bucket").join(touched.drop("bucket"), ["pointid", "survey_year"], "left_anti")
     merged = kept.select(*LEDGER_OUTPUT).unionByName(recomputed).withColumn("bucket", ledger.bucket_of())
-    ledger.write(merged, parts, "refresh", None)
+    ledger.write(merged, parts, "refresh", _last_loaded(pending))
     current.merge(pending, note="refresh")
     return ledger
 
 
+def _last_loaded(deliveries: DataFrame) -> int | None:
+    """Latest ``loaded_at`` among the deliveries (epoch microseconds), kept with the commit that applies them."""
+    return deliveries.agg(F.max(F.unix_micros("loaded_at"))).first()[0]
+
+
 def _inputs_digest(tables: LandTables) -> str:
     """Fingerprint of what the ledger is computed from besides the survey; it ignores the order of rows."""
     parts = None

@@ -134,8 +134,11 @@ def export_tiled(
     return version
 
 
-def read_export(spark: SparkSession, base: str, table: str = "cells") -> DataFrame:
-    """A table of the latest committed export (cells carry tile_row and tile_col)."""
+def read_export(spark: SparkSession, base: str, table: str = "cells", empty: DataFrame | None = None) -> DataFrame:
+    """A table of the latest committed export (cells carry tile_row and tile_col).
+
+    An export without cells has no files to take columns from; it reads as ``empty``.
+    """
     row = _committed(spark, base)
     if row is None:
         raise FileNotFoundError(f"no committed export below {base}")
@@ -144,5 +147,8 @@ def read_export(spark: SparkSession, base: str, table: str = "cells") -> DataFra
         return spark.read.parquet(f"{root}/{table}/run={row.run}")
     paths = [f"{root}/cells/tile_row={band}/run={run}" for band, run in sorted(_band_runs(spark, base, row.version).items())]
     if not paths:
-        raise FileNotFoundError(f"the export below {base} has no cells")
+        if empty is None:
+            raise FileNotFoundError(f"the export below {base} has no cells")
+        tile = F.lit(None).cast("long")
+        return empty.withColumns({"tile_row": tile, "tile_col": tile}).limit(0)
     return spark.read.option("basePath", f"{root}/cells").parquet(*paths).drop("run")

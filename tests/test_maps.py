@@ -221,3 +221,8 @@ def test_stopped_export_resumes_and_rewrites_only_unfinished_bands(spark, tmp_pa
     back = exports.read_export(spark, base)
     assert back.count() == len(rows)
     assert back.select("tile_row").distinct().count() == 3
+
+
+def test_a_year_without_survey_gives_no_raster_cells(spark, tmp_path):
+    assert J.run_carbon_rasters(spark, data_root("sf0.001"), year=2014, out=str(tmp_path)).count() == 0
+    assert J.run_raster_tile_export(spark, data_root("sf0.001"), year=2014, out=str(tmp_path)).count() == 0
