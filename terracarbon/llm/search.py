@@ -6,17 +6,24 @@ The number of documents, their mean length and every word's document count are
 taken over all shards, so scores from different shards compare and the best of
 each shard merge into the exact best of all.
 
-Within a shard a query reads its words from the largest possible contribution
-down.  What it has read so far bounds the k-th best score from below; what the
-unread words could still add, looked up per block of documents, bounds every
-document from above.  Documents that cannot reach the k-th best are dropped,
-and once few are left the remaining words are looked up for those alone.
+Within a shard a query walks the blocks of documents in order (block-max WAND).
+The most that its words can give any document of a block is known without
+reading postings; blocks whose sum stays below the score to beat are skipped.
+Of the blocks that remain it reads the words from the largest contribution
+down, until the unread ones alone cannot reach the score to beat.  Only
+documents that could still get there then have their remaining words looked up.
+
+The score to beat is the k-th best found so far in any shard.  Shards are
+therefore searched in turns, a few first and then about four times as many
+each turn, so that most shards are read with a score that is hard to beat and
+return few documents.
 
 Queries are handed to the shards in blocks of bounded size.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import reduce
@@ -39,8 +46,15 @@ SHARD_DOCS = 8192
 SHARD_WORDS = 4_000_000
 # Documents that share one upper bound per word.
 BLOCK_DOCS = 128
+# Blocks that a query without a score to beat reads first; the number doubles from there.
+FIRST_BLOCKS = 8
+# Each turn searches about this many times the shards of the one before; there are at most so many turns.
+TURN_GROWTH = 4
+TURNS = 12
 # Query words that are handed to all shards at a time.
 WORDS_AT_ONCE = 2_000_000
+# Looking up a word in a document takes about as long as reading this many postings.
+LOOKUP_COST = 8
 # Scores are compared at this many decimals, so equal texts tie whatever the order of addition.
 DECIMALS = 6
 
@@ -166,27 +180,17 @@ class _Shard:
         term_of = np.repeat(np.arange(len(self.terms)), self.counts)
         self.place = term_of * self.size + self.docs
         self.n_blocks = -(-self.size // BLOCK_DOCS)
+        # Postings of one word within one block lie together: a run.
         block = term_of * self.n_blocks + self.docs // BLOCK_DOCS
-        firsts = np.flatnonzero(np.diff(block, prepend=-1))
-        self.block = block[firsts] % self.n_blocks
-        self.block_most = np.maximum.reduceat(self.gain, firsts) if len(firsts) else np.zeros(0)
-        self.block_starts = np.searchsorted(firsts, self.starts)
-        self.block_counts = np.diff(self.block_starts, append=len(firsts))
-        self.most = np.maximum.reduceat(self.gain, self.starts) if len(self.starts) else np.zeros(0)
-
-    def _sums(self, terms: np.ndarray, weights: np.ndarray) -> np.ndarray:
-        """What these words give each document."""
-        counts = self.counts[terms]
-        at = _places(self.starts[terms], counts)
-        return np.bincount(self.docs[at], self.gain[at] * np.repeat(weights, counts), minlength=self.size)
-
-    def _block_bounds(self, terms: np.ndarray, weights: np.ndarray) -> np.ndarray:
-        """The most that these words can give any document of each block."""
-        counts = self.block_counts[terms]
-        at = _places(self.block_starts[terms], counts)
-        return np.bincount(self.block[at], self.block_most[at] * np.repeat(weights, counts), minlength=self.n_blocks)
-
-    def _sums_of(self, docs: np.ndarray, terms: np.ndarray, weights: np.ndarray) -> np.ndarray:
+        self.runs = np.flatnonzero(np.diff(block, prepend=-1))
+        self.run_sizes = np.diff(self.runs, append=len(block))
+        self.run_block = block[self.runs] % self.n_blocks
+        self.run_most = np.maximum.reduceat(self.gain, self.runs)
+        self.first_run = np.searchsorted(self.runs, self.starts)
+        self.n_runs = np.diff(self.first_run, append=len(self.runs))
+        self.most = np.maximum.reduceat(self.gain, self.starts)
+
+    def sums_of(self, docs: np.ndarray, terms: np.ndarray, weights: np.ndarray) -> np.ndarray:
         """What these words give the documents ``docs``, by looking up each pair."""
         wanted = terms[:, None] * self.size + docs
         at = np.minimum(np.searchsorted(self.place, wanted), len(self.place) - 1)
@@ -194,39 +198,88 @@ class _Shard:
 
     def best(self, terms: np.ndarray, weights: np.ndarray, k: int, floor: float) -> tuple[np.ndarray, np.ndarray]:
         """Up to k documents with the highest scores that reach ``floor``, and the scores."""
-        most = weights * self.most[terms]
-        order = np.argsort(-most)
-        terms, weights = terms[order], weights[order]
-        unread = np.append(np.cumsum(most[order][::-1])[::-1], 0.0)  # the most that words from here on can add
-        left = np.append(np.cumsum(self.counts[terms][::-1])[::-1], 0)  # their postings
+        walk = _Walk(self, terms, weights)
         slack = 10.0**-DECIMALS
-        scores, at = np.zeros(self.size), 0
-        docs = None
-        while at < len(terms):
-            to = max(at + 1, int(np.searchsorted(-unread, -unread[at] / 2)))
-            scores += self._sums(terms[at:to], weights[at:to])
-            at = to
-            if self.size >= k:
+        docs, scores = np.zeros(0, np.int64), np.zeros(0)
+        at, step = 0, self.n_blocks if floor else FIRST_BLOCKS
+        while at < self.n_blocks:
+            pivots = at + np.flatnonzero(walk.bounds[at:] >= max(floor - slack, slack))[:step]
+            if not len(pivots):
+                break
+            more, theirs = walk.read(pivots, max(floor - slack, slack))
+            docs, scores = np.concatenate([docs, more]), np.concatenate([scores, np.round(theirs, DECIMALS)])
+            if len(scores) >= k:
                 floor = max(floor, np.partition(scores, -k)[-k])
-            if at < len(terms) and unread[at] < floor:
-                bounds = self._block_bounds(terms[at:], weights[at:])
-                possible = np.flatnonzero(scores + np.repeat(bounds, BLOCK_DOCS)[: self.size] >= floor - slack)
-                if len(possible) * (len(terms) - at) * 8 < left[at]:
-                    docs = possible
-                    scores = scores[docs] + self._sums_of(docs, terms[at:], weights[at:])
-                    break
-        if docs is None:
-            docs = np.flatnonzero(scores >= max(floor - slack, slack))
-            scores = scores[docs]
-        scores = np.round(scores, DECIMALS)
-        keep = scores > 0
-        if len(docs) > k:
-            keep &= scores >= np.partition(scores, -k)[-k]
-        docs, scores = docs[keep], scores[keep]
+                keep = scores >= floor
+                docs, scores = docs[keep], scores[keep]
+            at, step = pivots[-1] + 1, step * 2
         first = np.lexsort((self.rank[docs], -scores))[:k]
         return docs[first], scores[first]
 
 
+class _Walk:
+    """One query on its way through a shard, its words from the largest possible contribution down."""
+
+    def __init__(self, shard: _Shard, terms: np.ndarray, weights: np.ndarray) -> None:
+        most = weights * shard.most[terms]
+        order = np.argsort(-most)
+        self.shard, self.terms, self.weights = shard, terms[order], weights[order]
+        # What the words from each place on can add at most, and how many postings they have.
+        self.unread = np.append(np.cumsum(most[order][::-1])[::-1], 0.0)
+        self.left = np.append(np.cumsum(shard.counts[self.terms][::-1])[::-1], 0)
+        n_runs = shard.n_runs[self.terms]
+        self.cut = np.append(0, np.cumsum(n_runs))
+        self.runs = _places(shard.first_run[self.terms], n_runs)
+        self.run_weight = np.repeat(self.weights, n_runs)
+        self.run_block = shard.run_block[self.runs]
+        self.run_most = shard.run_most[self.runs] * self.run_weight
+        self.bounds = self._bounds(0)
+
+    def _bounds(self, at: int) -> np.ndarray:
+        """The most that the words from ``at`` on can give any document of each block."""
+        cut = self.cut[at]
+        return np.bincount(self.run_block[cut:], self.run_most[cut:], minlength=self.shard.n_blocks)
+
+    def _sums(self, at: int, to: int, chosen: np.ndarray | None) -> np.ndarray:
+        """What the words from ``at`` to ``to`` give each document of the chosen blocks, None for all."""
+        part = slice(self.cut[at], self.cut[to])
+        runs, weights = self.runs[part], self.run_weight[part]
+        if chosen is not None:
+            wanted = chosen[self.run_block[part]]
+            runs, weights = runs[wanted], weights[wanted]
+        sizes = self.shard.run_sizes[runs]
+        places = _places(self.shard.runs[runs], sizes)
+        gains = self.shard.gain[places] * np.repeat(weights, sizes)
+        return np.bincount(self.shard.docs[places], gains, minlength=self.shard.size)
+
+    def read(self, pivots: np.ndarray, floor: float) -> tuple[np.ndarray, np.ndarray]:
+        """The documents of these blocks whose scores reach ``floor``, and the scores."""
+        size, end = self.shard.size, len(self.terms)
+        chosen = None
+        if len(pivots) < self.shard.n_blocks:
+            chosen = np.zeros(self.shard.n_blocks, bool)
+            chosen[pivots] = True
+        scores, at = np.zeros(size), 0
+        # Every document that reaches the floor has one of the words up to here.
+        to = int(np.searchsorted(-self.unread, -floor, side="right"))
+        while at < end:
+            to = min(max(to, at + 1), end)
+            scores += self._sums(at, to, chosen)
+            at = to
+            if at < end:
+                rest = self._bounds(at)
+                if chosen is not None:
+                    rest[~chosen] = -np.inf
+                possible = np.flatnonzero(scores + np.repeat(rest, BLOCK_DOCS)[:size] >= floor)
+                if len(possible) * (end - at) * LOOKUP_COST < self.left[at] * len(pivots) / self.shard.n_blocks:
+                    scores = scores[possible] + self.shard.sums_of(possible, self.terms[at:], self.weights[at:])
+                    reach = scores >= floor
+                    return possible[reach], scores[reach]
+                to = int(np.searchsorted(-self.unread, -self.unread[at] / 2))
+        docs = np.flatnonzero(scores >= floor)
+        return docs, scores[docs]
+
+
 @dataclass(frozen=True)
 class _Queries:
     """A block of queries: where each one's words end, the words as places in a sorted list, and their weights."""
@@ -250,13 +303,15 @@ def _query_block(table: pa.Table, n_docs: int) -> _Queries:
     return _Queries(table["query"].combine_chunks(), ends - ends[0], word.astype(np.int32), terms, weights)
 
 
-def _search(index: DataFrame, queries: _Queries, k: int, mean_length: float, kinds: tuple[str, str]) -> DataFrame:
-    """The best of every shard for each query: (query, key, score)."""
-    shared = index.sparkSession.sparkContext.broadcast(queries)
+def _search(
+    index: DataFrame, queries: _Queries, floors: np.ndarray, k: int, mean_length: float, kinds: tuple[str, str]
+) -> DataFrame:
+    """The best of every shard for each query, if they reach its floor: (query, key, score)."""
+    shared = index.sparkSession.sparkContext.broadcast((queries, floors))
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        asked = shared.value
-        best = np.zeros((len(asked.keys), k))  # the k highest scores that this task has seen, ascending
+        asked, floors = shared.value
+        best = np.repeat(floors[:, None], k, axis=1)  # k scores to beat, ascending
         for batch in batches:
             for i in range(batch.num_rows):
                 shard = _Shard({name: batch.column(name)[i] for name in batch.schema.names}, mean_length)
@@ -279,6 +334,15 @@ def _search(index: DataFrame, queries: _Queries, k: int, mean_length: float, kin
     return index.mapInArrow(search, f"query {kinds[0]}, key {kinds[1]}, score double")
 
 
+def _floors(hits: DataFrame, queries: _Queries, k: int) -> np.ndarray:
+    """The k-th best score that each query of the block has so far, 0 if it has fewer."""
+    place = Window.partitionBy("query").orderBy(F.desc("score"))
+    reached = hits.withColumn("rank", F.row_number().over(place)).where(F.col("rank") == k)
+    table = reached.select("query", "score").toArrow()
+    at = pc.index_in(queries.keys, table["query"].combine_chunks())
+    return pc.fill_null(table["score"].combine_chunks().take(at), 0.0).to_numpy(zero_copy_only=False)
+
+
 def search(
     docs: DataFrame,
     queries: DataFrame,
@@ -297,7 +361,10 @@ def search(
     """
     spark = docs.sparkSession
     home = f"{shared_dir(spark)}/corpus/search"
-    index = write_and_read(build_index(docs, key, text), f"{home}/index")
+    # A shard's turn follows from what it holds: a TURN_GROWTH-th of the shards come one turn earlier, and so on.
+    chance = (F.pmod(F.xxhash64("lengths", "docs"), F.lit(1 << 30)) + 1) / F.lit(1 << 30)
+    turn = F.least(F.floor(-F.log(chance) / math.log(TURN_GROWTH)), F.lit(TURNS - 1)).cast("int")
+    index = write_and_read(build_index(docs, key, text).withColumn("turn", turn), f"{home}/index", ["turn"])
     size = index.agg(F.sum("n_docs").alias("docs"), F.sum("n_words").alias("words")).first()
     n_docs, mean_length = size["docs"] or 0, max(1, size["words"] or 0) / max(1, size["docs"] or 0)
 
@@ -306,14 +373,20 @@ def search(
     asked = write_and_read(asked, f"{home}/queries")
     parts = -(-(asked.agg(F.sum(F.size("words"))).first()[0] or 1) // WORDS_AT_ONCE)
     kinds = (queries.schema[query_key].dataType.simpleString(), docs.schema[key].dataType.simpleString())
+    turns = [r["turn"] for r in index.select("turn").distinct().orderBy(F.desc("turn")).collect()]
+    place = Window.partitionBy("query").orderBy(F.desc("score"), F.asc_nulls_first("key"))
     found = []
     for part in range(parts):
-        block = asked.where(F.pmod(F.xxhash64("query"), F.lit(parts)) == part).toArrow()
-        hits = _search(index, _query_block(block, n_docs), k, mean_length, kinds)
-        found.append(write_and_read(hits, f"{home}/hits"))
-
-    hits = reduce(DataFrame.unionByName, found)
-    place = Window.partitionBy("query").orderBy(F.desc("score"), F.asc_nulls_first("key"))
+        block = _query_block(asked.where(F.pmod(F.xxhash64("query"), F.lit(parts)) == part).toArrow(), n_docs)
+        floors, hits = np.zeros(len(block.keys)), []
+        for turn in turns:
+            if hits:
+                floors = _floors(reduce(DataFrame.unionByName, hits), block, k)
+            best = _search(index.where(F.col("turn") == turn), block, floors, k, mean_length, kinds)
+            hits.append(write_and_read(best, f"{home}/hits"))
+        found += hits
+
+    hits = reduce(DataFrame.unionByName, found or [spark.createDataFrame([], f"query {kinds[0]}, key {kinds[1]}, score double")])
     ranked = hits.withColumn("rank", F.row_number().over(place)).where(F.col("rank") <= k)
     return ranked.select(F.col("query").alias(query_key), "rank", F.col("key").alias(key), "score")
 
