@@ -6,12 +6,13 @@ The number of documents, their mean length and every word's document count are
 taken over all shards, so scores from different shards compare and the best of
 each shard merge into the exact best of all.
 
-Within a shard a query walks the blocks of documents in order (block-max WAND).
-The most that its words can give any document of a block is known without
+Queries walk a shard block by block in document order (block-max WAND).  The
+most that a query's words can give any document of a block is known without
 reading postings; blocks whose sum stays below the score to beat are skipped.
-Of the blocks that remain it reads the words from the largest contribution
-down, until the unread ones alone cannot reach the score to beat.  Only
-documents that could still get there then have their remaining words looked up.
+Documents with the same widespread words, which mostly means the same language,
+stand together, so that this sum is low for most others.  In the remaining
+blocks rare words are read from their postings, and the widespread ones, which
+make up most postings, from a table of words by documents.
 
 The score to beat is the k-th best found so far in any shard.  Shards are
 therefore searched in turns, a few first and then about four times as many
@@ -46,15 +47,19 @@ SHARD_DOCS = 8192
 SHARD_WORDS = 4_000_000
 # Documents that share one upper bound per word.
 BLOCK_DOCS = 128
-# Blocks that a query without a score to beat reads first; the number doubles from there.
-FIRST_BLOCKS = 8
+# Documents are ordered by which of this many most widespread words they hold.
+ORDER_WORDS = 24
+# Words in one of this many documents or more are kept in a table, which has a bounded number of cells.
+WIDESPREAD = 16
+TABLE_CELLS = 8_000_000
+# Queries that walk a shard together, and the postings that they may read.
+TOGETHER = 64
+POSTINGS_TOGETHER = 2_000_000
 # Each turn searches about this many times the shards of the one before; there are at most so many turns.
 TURN_GROWTH = 4
 TURNS = 12
 # Query words that are handed to all shards at a time.
 WORDS_AT_ONCE = 2_000_000
-# Looking up a word in a document takes about as long as reading this many postings.
-LOOKUP_COST = 8
 # Scores are compared at this many decimals, so equal texts tie whatever the order of addition.
 DECIMALS = 6
 
@@ -80,9 +85,17 @@ def _counted(column: pa.Array) -> Iterator[tuple[int, np.ndarray, np.ndarray, np
 def _shard(keys: list[pa.Array], runs: list[tuple[np.ndarray, ...]]) -> pa.RecordBatch:
     """One index row of the documents gathered so far."""
     docs, terms, times, lengths = (np.concatenate(c) for c in zip(*runs, strict=True))
-    order = np.argsort(terms, kind="stable")
-    terms, starts = np.unique(terms[order], return_index=True)
-    names = pa.concat_arrays(keys)
+    size = len(lengths)
+    found, word, counts = np.unique(terms, return_inverse=True, return_counts=True)
+    holds = np.zeros(size, np.int64)
+    for bit, common in enumerate(np.argsort(counts, kind="stable")[-ORDER_WORDS:]):
+        holds[docs[word == common]] |= 1 << bit
+    like = np.argsort(holds, kind="stable")
+    place = np.empty(size, np.int64)
+    place[like] = np.arange(size)
+    docs, lengths, names = place[docs], lengths[like], pa.concat_arrays(keys).take(pa.array(like))
+    order = np.lexsort((docs, word))
+    terms, starts = found, np.cumsum(counts) - counts
     return pa.RecordBatch.from_arrays(
         [
             pa.ListArray.from_arrays(pa.array([0, len(names)], pa.int32()), names),
@@ -178,7 +191,6 @@ class _Shard:
         times = numbers("times").astype(np.float64)
         self.gain = times * (SATURATION + 1) / (times + lengths[self.docs])
         term_of = np.repeat(np.arange(len(self.terms)), self.counts)
-        self.place = term_of * self.size + self.docs
         self.n_blocks = -(-self.size // BLOCK_DOCS)
         # Postings of one word within one block lie together: a run.
         block = term_of * self.n_blocks + self.docs // BLOCK_DOCS
@@ -188,96 +200,62 @@ class _Shard:
         self.run_most = np.maximum.reduceat(self.gain, self.runs)
         self.first_run = np.searchsorted(self.runs, self.starts)
         self.n_runs = np.diff(self.first_run, append=len(self.runs))
-        self.most = np.maximum.reduceat(self.gain, self.starts)
 
-    def sums_of(self, docs: np.ndarray, terms: np.ndarray, weights: np.ndarray) -> np.ndarray:
-        """What these words give the documents ``docs``, by looking up each pair."""
-        wanted = terms[:, None] * self.size + docs
-        at = np.minimum(np.searchsorted(self.place, wanted), len(self.place) - 1)
-        return (np.where(self.place[at] == wanted, self.gain[at], 0.0) * weights[:, None]).sum(axis=0)
-
-    def best(self, terms: np.ndarray, weights: np.ndarray, k: int, floor: float) -> tuple[np.ndarray, np.ndarray]:
-        """Up to k documents with the highest scores that reach ``floor``, and the scores."""
-        walk = _Walk(self, terms, weights)
+        common = np.argsort(-self.counts, kind="stable")[: TABLE_CELLS // self.size]
+        common = common[self.counts[common] * WIDESPREAD >= self.size]
+        self.row = np.full(len(self.terms), -1)  # each word's row in the table, -1 for rare words
+        self.row[common] = np.arange(len(common))
+        self.table = np.zeros((len(common), self.n_blocks * BLOCK_DOCS))
+        row = self.row[term_of]
+        self.table[row[row >= 0], self.docs[row >= 0]] = self.gain[row >= 0]
+        self.table_most = self.table.reshape(len(common), self.n_blocks, BLOCK_DOCS).max(axis=2)
+
+    def best(
+        self, query: np.ndarray, terms: np.ndarray, weights: np.ndarray, floors: np.ndarray, k: int
+    ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Up to k best documents of each query that reach its floor: query, document, score.
+
+        The queries are numbered by their place in ``floors``; each of their
+        words has its number in ``query``.
+        """
+        n, blocks, width = len(floors), self.n_blocks, self.n_blocks * BLOCK_DOCS
         slack = 10.0**-DECIMALS
-        docs, scores = np.zeros(0, np.int64), np.zeros(0)
-        at, step = 0, self.n_blocks if floor else FIRST_BLOCKS
-        while at < self.n_blocks:
-            pivots = at + np.flatnonzero(walk.bounds[at:] >= max(floor - slack, slack))[:step]
-            if not len(pivots):
-                break
-            more, theirs = walk.read(pivots, max(floor - slack, slack))
-            docs, scores = np.concatenate([docs, more]), np.concatenate([scores, np.round(theirs, DECIMALS)])
-            if len(scores) >= k:
-                floor = max(floor, np.partition(scores, -k)[-k])
-                keep = scores >= floor
-                docs, scores = docs[keep], scores[keep]
-            at, step = pivots[-1] + 1, step * 2
-        first = np.lexsort((self.rank[docs], -scores))[:k]
-        return docs[first], scores[first]
-
-
-class _Walk:
-    """One query on its way through a shard, its words from the largest possible contribution down."""
-
-    def __init__(self, shard: _Shard, terms: np.ndarray, weights: np.ndarray) -> None:
-        most = weights * shard.most[terms]
-        order = np.argsort(-most)
-        self.shard, self.terms, self.weights = shard, terms[order], weights[order]
-        # What the words from each place on can add at most, and how many postings they have.
-        self.unread = np.append(np.cumsum(most[order][::-1])[::-1], 0.0)
-        self.left = np.append(np.cumsum(shard.counts[self.terms][::-1])[::-1], 0)
-        n_runs = shard.n_runs[self.terms]
-        self.cut = np.append(0, np.cumsum(n_runs))
-        self.runs = _places(shard.first_run[self.terms], n_runs)
-        self.run_weight = np.repeat(self.weights, n_runs)
-        self.run_block = shard.run_block[self.runs]
-        self.run_most = shard.run_most[self.runs] * self.run_weight
-        self.bounds = self._bounds(0)
-
-    def _bounds(self, at: int) -> np.ndarray:
-        """The most that the words from ``at`` on can give any document of each block."""
-        cut = self.cut[at]
-        return np.bincount(self.run_block[cut:], self.run_most[cut:], minlength=self.shard.n_blocks)
-
-    def _sums(self, at: int, to: int, chosen: np.ndarray | None) -> np.ndarray:
-        """What the words from ``at`` to ``to`` give each document of the chosen blocks, None for all."""
-        part = slice(self.cut[at], self.cut[to])
-        runs, weights = self.runs[part], self.run_weight[part]
-        if chosen is not None:
-            wanted = chosen[self.run_block[part]]
-            runs, weights = runs[wanted], weights[wanted]
-        sizes = self.shard.run_sizes[runs]
-        places = _places(self.shard.runs[runs], sizes)
-        gains = self.shard.gain[places] * np.repeat(weights, sizes)
-        return np.bincount(self.shard.docs[places], gains, minlength=self.shard.size)
-
-    def read(self, pivots: np.ndarray, floor: float) -> tuple[np.ndarray, np.ndarray]:
-        """The documents of these blocks whose scores reach ``floor``, and the scores."""
-        size, end = self.shard.size, len(self.terms)
-        chosen = None
-        if len(pivots) < self.shard.n_blocks:
-            chosen = np.zeros(self.shard.n_blocks, bool)
-            chosen[pivots] = True
-        scores, at = np.zeros(size), 0
-        # Every document that reaches the floor has one of the words up to here.
-        to = int(np.searchsorted(-self.unread, -floor, side="right"))
-        while at < end:
-            to = min(max(to, at + 1), end)
-            scores += self._sums(at, to, chosen)
-            at = to
-            if at < end:
-                rest = self._bounds(at)
-                if chosen is not None:
-                    rest[~chosen] = -np.inf
-                possible = np.flatnonzero(scores + np.repeat(rest, BLOCK_DOCS)[:size] >= floor)
-                if len(possible) * (end - at) * LOOKUP_COST < self.left[at] * len(pivots) / self.shard.n_blocks:
-                    scores = scores[possible] + self.shard.sums_of(possible, self.terms[at:], self.weights[at:])
-                    reach = scores >= floor
-                    return possible[reach], scores[reach]
-                to = int(np.searchsorted(-self.unread, -self.unread[at] / 2))
-        docs = np.flatnonzero(scores >= floor)
-        return docs, scores[docs]
+        row = self.row[terms]
+        common = row >= 0
+        asked = np.zeros((n, len(self.table)))
+        asked[query[common], row[common]] = weights[common]
+        query, terms, weights = query[~common], terms[~common], weights[~common]
+
+        n_runs = self.n_runs[terms]
+        runs = _places(self.first_run[terms], n_runs)
+        run_query, run_weight = np.repeat(query, n_runs), np.repeat(weights, n_runs)
+        cell = run_query * blocks + self.run_block[runs]
+        bounds = np.bincount(cell, self.run_most[runs] * run_weight, minlength=n * blocks).reshape(n, blocks)
+        bounds = bounds + asked @ self.table_most
+
+        beat = np.maximum(floors - slack, slack)
+        open_ = (bounds >= beat[:, None]).ravel()[cell]
+        runs, run_query, run_weight = runs[open_], run_query[open_], run_weight[open_]
+        sizes = self.run_sizes[runs]
+        places = _places(self.runs[runs], sizes)
+        at = np.repeat(run_query * width, sizes) + self.docs[places]
+        scores = np.bincount(at, self.gain[places] * np.repeat(run_weight, sizes), minlength=n * width).reshape(n, width)
+
+        new = np.flatnonzero(floors <= 0)
+        for block in range(blocks):
+            pivots = np.flatnonzero(bounds[:, block] >= beat)
+            end = (block + 1) * BLOCK_DOCS
+            if len(pivots):
+                scores[pivots, end - BLOCK_DOCS : end] += asked[pivots] @ self.table[:, end - BLOCK_DOCS : end]
+            # After 1, 2, 4, ... blocks and the last, queries without a floor take the k-th best so far.
+            if len(new) and end >= k and (block & (block + 1) == 0 or block == blocks - 1):
+                beat[new] = np.maximum(beat[new], np.partition(scores[new, :end], -k, axis=1)[:, -k] - slack)
+        query, docs = np.nonzero(scores >= beat[:, None])
+        reached = np.round(scores[query, docs], DECIMALS)
+        order = np.lexsort((self.rank[docs], -reached, query))
+        query, docs, reached = query[order], docs[order], reached[order]
+        first = np.arange(len(query)) - np.searchsorted(query, query) < k
+        return query[first], docs[first], reached[first]
 
 
 @dataclass(frozen=True)
@@ -319,13 +297,24 @@ def _search(
                     continue
                 there = np.minimum(np.searchsorted(shard.terms, asked.terms), len(shard.terms) - 1)
                 known = shard.terms[there] == asked.terms
-                found = []
-                for q in range(len(asked.keys)):
-                    word = asked.word[asked.ends[q] : asked.ends[q + 1]]
-                    word = word[known[word]]
-                    docs, scores = shard.best(there[word], asked.weights[word], k, best[q, 0])
-                    best[q] = np.sort(np.concatenate([best[q], scores]))[-k:]
-                    found.append((np.full(len(docs), q), docs, scores))
+                here = known[asked.word]
+                query = np.repeat(np.arange(len(asked.keys)), np.diff(asked.ends))[here]
+                terms, weights = there[asked.word[here]], asked.weights[asked.word[here]]
+                read = np.append(0, np.cumsum(np.where(shard.row[terms] < 0, shard.counts[terms], 0)))
+                ends = np.searchsorted(query, np.arange(len(asked.keys) + 1))
+                found, a = [], 0
+                while a < len(asked.keys):
+                    b = int(np.searchsorted(read[ends], read[ends[a]] + POSTINGS_TOGETHER, side="right")) - 1
+                    b = min(max(b, a + 1), a + TOGETHER, len(asked.keys))
+                    part = slice(ends[a], ends[b])
+                    q, docs, scores = shard.best(query[part] - a, terms[part], weights[part], best[a:b, 0], k)
+                    q = q + a
+                    found.append((q, docs, scores))
+                    # The new scores join the k best of their queries.
+                    more = np.zeros((b - a, k))
+                    more[q - a, np.arange(len(q)) - np.searchsorted(q, q)] = scores
+                    best[a:b] = np.sort(np.concatenate([best[a:b], more], axis=1), axis=1)[:, -k:]
+                    a = b
                 if found:
                     q, docs, scores = (np.concatenate(c) for c in zip(*found, strict=True))
                     columns = [asked.keys.take(pa.array(q)), shard.keys.take(pa.array(docs)), pa.array(scores)]
