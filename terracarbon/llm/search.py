@@ -43,18 +43,18 @@ from terracarbon.sources.files import write_and_read
 SATURATION = 1.2
 LENGTH_WEIGHT = 0.75
 # A shard is closed once it has this many documents or words.
-SHARD_DOCS = 8192
-SHARD_WORDS = 4_000_000
+SHARD_DOCS = 4096
+SHARD_WORDS = 2_000_000
 # Documents that share one upper bound per word.
 BLOCK_DOCS = 128
 # Documents are ordered by which of this many most widespread words they hold.
 ORDER_WORDS = 24
 # Words in one of this many documents or more are kept in a table, which has a bounded number of cells.
 WIDESPREAD = 16
-TABLE_CELLS = 8_000_000
+TABLE_CELLS = 4_000_000
 # Queries that walk a shard together, and the postings that they may read.
 TOGETHER = 64
-POSTINGS_TOGETHER = 2_000_000
+POSTINGS_TOGETHER = 1_000_000
 # Each turn searches about this many times the shards of the one before; there are at most so many turns.
 TURN_GROWTH = 4
 TURNS = 12
@@ -239,7 +239,8 @@ class _Shard:
         sizes = self.run_sizes[runs]
         places = _places(self.runs[runs], sizes)
         at = np.repeat(run_query * width, sizes) + self.docs[places]
-        scores = np.bincount(at, self.gain[places] * np.repeat(run_weight, sizes), minlength=n * width).reshape(n, width)
+        gains = self.gain[places] * np.repeat(run_weight, sizes)
+        scores = np.bincount(at, gains, minlength=n * width).astype(float, copy=False).reshape(n, width)
 
         new = np.flatnonzero(floors <= 0)
         for block in range(blocks):
