@@ -3,13 +3,16 @@
 A stripe belongs to a prefix of up to three words in one language and counts
 the words that follow it.  Stripes are built in each task, shuffled by prefix
 and merged word by word.  They hold all that the mining needs: an entry is the
-count of a longer phrase, the sum of a stripe is the count of its prefix, and
-the largest entries over a phrase tell whether a longer one subsumes it.
+count of a phrase one word longer than the prefix, and so the total of that
+phrase's own stripe; the sum of the stripe of no words is the size of the
+language; and the largest entries over a phrase tell whether a longer one
+subsumes it.
 
 Prefixes grow by a word per pass over the texts.  A phrase can only be
 frequent if both phrases inside it that are one word shorter are, so each pass
-counts extensions of frequent prefixes alone; everything else that follows a
-prefix adds to its one entry ``OTHER``, which keeps the sums exact.  Frequent
+counts extensions of frequent prefixes alone.  Everything else that follows a
+single word adds to its one entry ``OTHER``, which keeps the word's spelling
+even where nothing frequent follows it.  Frequent
 phrases reach the tasks as a bit table of fixed size.  With very many of them it lets
 more through than needed, which costs time but changes nothing.
 
@@ -21,6 +24,7 @@ from __future__ import annotations
 
 import hashlib
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -172,7 +176,7 @@ def _count_stripes(size: int, frequent, common, held: int):
                     frequents = known(ids)
                     more &= np.append(frequents[1:], False)
                     following = np.where(more, np.append(word[size:], np.zeros(size, np.uint64)), np.uint64(OTHER))
-                    at = np.flatnonzero(whole & frequents)
+                    at = np.flatnonzero(more if size > 1 else whole & frequents)
                 else:
                     following, at = word, np.arange(len(word))
                 places = at[:, None] + np.arange(size)
@@ -350,12 +354,12 @@ def collocations(
     home = f"{shared_dir(docs.sparkSession)}/corpus/collocations"
     levels = prefix_stripes(docs, text, lang, least, home, held)
     phrases = _with_parts(levels[1])
-    totals = levels[1].select("id", "total")
     for stripes in levels[2:]:
         phrases = phrases.unionByName(_with_parts(stripes))
-        totals = totals.unionByName(stripes.select("id", "total"))
     phrases = write_and_read(phrases, f"{home}/phrases")
-    totals = totals.groupBy("id").agg(F.sum("total").alias("total")).where(F.col("total") >= least)
+    # The parts of a phrase have up to three words and are at least as frequent, so each is an entry of a shorter prefix.
+    entries = reduce(DataFrame.unionByName, [stripes.select("phrase", "n") for stripes in levels[:-1]])
+    totals = entries.select(F.explode(F.arrays_zip("phrase", "n")).alias("e")).select("e.phrase", "e.n")
     totals = write_and_read(totals, f"{home}/totals")
 
     # A phrase inside a much longer one is also inside one that is longer by a word and at least as frequent.
