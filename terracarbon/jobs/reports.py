@@ -7,7 +7,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from terracarbon.config import LEGACY_FACTORS, SURVEY_YEARS
+from terracarbon.config import ALL_CLASSES, LEGACY_FACTORS, SURVEY_YEARS
+from terracarbon.jobs.baseline import BASELINE_PROJECTION_SQL, predicted_for
 from terracarbon.jobs.inventory import (
     LANDSCAPE_INVENTORY_SQL,
     ledger_for,
@@ -41,6 +42,16 @@ def run_adoption_scenarios(spark: SparkSession, root: str) -> DataFrame:
     return rp.adoption_scenarios(load_tables(spark, root).practices)
 
 
+def run_mitigation_scenarios(spark: SparkSession, root: str, forecast_year: int = 2030) -> DataFrame:
+    """Baseline emissions of a forecast year beside what conservation practices would save on its acres."""
+    predicted = predicted_for(spark, root, [forecast_year]).where(F.col("land_class") != ALL_CLASSES)
+    forecast = predicted.groupBy("land_class").agg(
+        F.max(F.when(F.col("variable") == "acres", F.col("value"))).alias("acres"),
+        F.max(F.when(F.col("variable") == "noemit", F.col("value"))).alias("baseline_n2o"),
+    )
+    return rp.mitigation_scenarios(forecast, load_tables(spark, root).practices, read_table(spark, root, "practice_crop_map"))
+
+
 def run_practice_coefficients(spark: SparkSession, root: str) -> DataFrame:
     """Long per-acre carbon and N2O coefficients by crop and practice code, orchards left out."""
     return rp.practice_coefficients(load_tables(spark, root).practices)
@@ -178,6 +189,25 @@ SELECT crop, practice, CAST(pct AS INTEGER) AS adoption_pct, CAST(yr AS INTEGER)
 FROM practices, (VALUES (25), (50), (75), (100)) p(pct), (VALUES (2016), (2030)) y(yr)
 """
 
+MITIGATION_SCENARIOS_SQL = f"""
+WITH forecast AS (
+    SELECT land_class, max(value) FILTER (variable = 'acres') AS acres, max(value) FILTER (variable = 'noemit') AS baseline_n2o
+    FROM ({BASELINE_PROJECTION_SQL}) WHERE survey_year = 2030 AND land_class <> 'total_allclasses' GROUP BY land_class
+), adopted AS (
+    SELECT m.land_class, p.practice, {_RATE_SQL} AS rate
+    FROM practices p JOIN practice_crop_map m ON m.crop = p.crop WHERE {_RATE_SQL} > 0
+    QUALIFY row_number() OVER (PARTITION BY m.land_class ORDER BY {_RATE_SQL} DESC, p.practice) = 1
+), scenarios AS (
+    SELECT land_class, CAST(pct AS INTEGER) AS adoption_pct, acres, baseline_n2o, practice,
+           CASE WHEN rate IS NULL OR acres < 0 THEN 0 ELSE acres * rate * pct / 100.0 END AS saving_co2e
+    FROM forecast LEFT JOIN adopted USING (land_class), (VALUES (25), (50), (75), (100)) v(pct)
+)
+SELECT *, baseline_n2o - saving_co2e AS with_practices FROM scenarios
+UNION ALL
+SELECT 'total_allclasses', adoption_pct, sum(acres), sum(baseline_n2o), NULL, sum(saving_co2e), sum(baseline_n2o - saving_co2e)
+FROM scenarios GROUP BY adoption_pct
+"""
+
 PRACTICE_COEFFICIENTS_SQL = """
 WITH coded AS (
     SELECT crop, practice,

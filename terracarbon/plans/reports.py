@@ -12,7 +12,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from terracarbon.config import DEFAULT_FACTORS, LEGACY_FARM_CLASSES, RAW_SURVEY_CLASSES, Factors
+from terracarbon.config import ALL_CLASSES, DEFAULT_FACTORS, LEGACY_FARM_CLASSES, RAW_SURVEY_CLASSES, Factors
 from terracarbon.functions.columns import acres_of, exact_mean, exact_sum, number_or_null, number_or_zero, sum_or_zero
 from terracarbon.operators.lookup import sized_broadcast
 from terracarbon.operators.reshape import format_thousands, percent_label
@@ -85,6 +85,38 @@ def adoption_scenarios(
     )
 
 
+def mitigation_scenarios(
+    forecast: DataFrame, practices: DataFrame, crop_map: DataFrame, pcts: Sequence[int] = ADOPTION_PCTS
+) -> DataFrame:
+    """Forecast N2O of every land class beside what its best practice would save, per adoption rate.
+
+    ``forecast`` holds (land_class, acres, baseline_n2o).  Practices of a class
+    compete for the same acres, so only the one with the highest positive rate
+    is adopted, the first by name among equals.  A class without one, or with
+    negative forecast acres, saves nothing.  A row per rate sums up all classes.
+    """
+    rated = practices.join(crop_map.select("crop", "land_class"), "crop").select("land_class", "practice", practice_rate().alias("_rate"))
+    best = rated.where("_rate > 0").groupBy("land_class").agg(F.min(F.struct((-F.col("_rate")).alias("_cost"), "practice")).alias("_best"))
+    rate = -F.col("_best._cost")
+    scenarios = forecast.join(best, "land_class", "left").select(
+        "land_class",
+        F.explode(F.array(*[F.lit(int(p)) for p in pcts])).alias("adoption_pct"),
+        "acres",
+        "baseline_n2o",
+        F.col("_best.practice").alias("practice"),
+        rate.alias("_rate"),
+    )
+    saving = F.when(F.col("_rate").isNull() | (F.col("acres") < 0), F.lit(0.0)).otherwise(
+        F.col("acres") * F.col("_rate") * F.col("adoption_pct") / F.lit(100)
+    )
+    scenarios = scenarios.withColumn("saving_co2e", saving).withColumn("with_practices", F.col("baseline_n2o") - F.col("saving_co2e"))
+    columns = ["land_class", "adoption_pct", "acres", "baseline_n2o", "practice", "saving_co2e", "with_practices"]
+    sums = [exact_sum(c).alias(c) for c in ("acres", "baseline_n2o", "saving_co2e", "with_practices")]
+    totals = scenarios.groupBy("adoption_pct").agg(*sums)
+    totals = totals.withColumns({"land_class": F.lit(ALL_CLASSES), "practice": F.lit(None).cast("string")})
+    return scenarios.select(*columns).unionByName(totals.select(*columns))
+
+
 def practice_code(practice: str | Column = "practice") -> Column:
     """First parenthesised text of a practice name, brackets included; null when there is none."""
     c = F.col(practice) if isinstance(practice, str) else practice

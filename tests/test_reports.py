@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from terracarbon.jobs import inventory as I
 from terracarbon.jobs import reports as J
+from terracarbon.plans.reports import mitigation_scenarios
 
 from .conftest import assert_same_rows, data_root, duck_frame
 
@@ -14,6 +15,7 @@ CASES = [
     ("practice_potential", J.run_practice_potential, J.PRACTICE_POTENTIAL_SQL, ["crop"]),
     ("practice_by_land_class", J.run_practice_by_land_class, J.PRACTICE_BY_LAND_CLASS_SQL, ["land_class"]),
     ("adoption_scenarios", J.run_adoption_scenarios, J.ADOPTION_SCENARIOS_SQL, ["crop", "practice", "adoption_pct", "acreage_year"]),
+    ("mitigation_scenarios", J.run_mitigation_scenarios, J.MITIGATION_SCENARIOS_SQL, ["land_class", "adoption_pct"]),
     ("practice_coefficients", J.run_practice_coefficients, J.PRACTICE_COEFFICIENTS_SQL, ["crop", "gas", "practice_code"]),
     ("lookup_gaps", J.run_lookup_gaps, J.LOOKUP_GAPS_SQL, ["evt_name"]),
     ("distinct_label_counts", J.run_distinct_label_counts, J.DISTINCT_LABEL_COUNTS_SQL, ["layer"]),
@@ -43,6 +45,21 @@ def test_job_matches_reference_sql(spark, dataset, name, job, sql, key):
     assert_same_rows(got, expected, key, rel=1e-9, abs_tol=1e-6)
 
 
+def test_practices_of_a_class_share_its_acres(spark):
+    """Made-up classes: two equal practices, one that only emits, and negative forecast acres."""
+    forecast = spark.createDataFrame(
+        [("Orchard", 100.0, 50.0), ("Vineyard", 10.0, 5.0), ("Fodder", -4.0, 2.0)], "land_class STRING, acres DOUBLE, baseline_n2o DOUBLE"
+    )
+    rows = [("a", "Mulch", 0.5, "0.1", ""), ("a", "Hedge", 0.4, "0.2", None), ("b", "Till", -1.0, "N.E.", "0"), ("c", "Mulch", 1.0, "0", "0")]
+    practices = spark.createDataFrame(rows, "crop STRING, practice STRING, carbon DOUBLE, n2o STRING, ch4 STRING")
+    crops = spark.createDataFrame([("a", "Orchard"), ("b", "Vineyard"), ("c", "Fodder")], "crop STRING, land_class STRING")
+    got = {r.land_class: r for r in mitigation_scenarios(forecast, practices, crops, [50]).collect()}
+    assert (got["Orchard"].practice, got["Vineyard"].practice, got["Fodder"].practice) == ("Hedge", None, "Mulch")
+    assert [got[c].saving_co2e for c in ("Vineyard", "Fodder")] == [0, 0]
+    assert got["Orchard"].saving_co2e == pytest.approx(30) and got["Orchard"].with_practices == pytest.approx(20)
+    assert got["total_allclasses"].acres == pytest.approx(106) and got["total_allclasses"].with_practices == pytest.approx(27)
+
+
 def test_adoption_anchor(spark):
     # Made-up practice row carrying the published anchor values.
     df = spark.createDataFrame(
