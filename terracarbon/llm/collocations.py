@@ -54,7 +54,10 @@ _ENDS[[ord(c) for c in ".,;:!?\n\x0b\x0c\r"]] = True
 _WORD = ~_ENDS
 _WORD[[0x20, 0x09]] = False
 
-STRIPES = "key long, lang string, id long, prefix array<long>, word string, next array<long>, n array<long>"
+# Longer prefixes are frequent phrases of the level before, which knows their language and words.
+SPELLED = 1
+STRIPES = "id long, part byte, lang string, prefix array<long>, word string, next array<long>, n array<long>"
+MERGED = "lang string, id long, prefix array<long>, word string, total long, next array<long>, n array<long>, phrase array<long>"
 
 
 def _language_id(lang: str) -> np.uint64:
@@ -71,6 +74,13 @@ def _as_lists(values: np.ndarray, starts: np.ndarray) -> pa.ListArray:
     return pa.ListArray.from_arrays(pa.array(ends), pa.array(values.view(np.int64)))
 
 
+def _starts(ids: np.ndarray, parts: np.ndarray) -> np.ndarray:
+    """Where a new stripe, or part of one, begins in sorted rows."""
+    new = np.ones(len(ids), bool)
+    new[1:] = (ids[1:] != ids[:-1]) | (parts[1:] != parts[:-1])
+    return new
+
+
 class _Stripes:
     """Counts of (prefix, next word) pairs, kept sorted and summed."""
 
@@ -80,7 +90,7 @@ class _Stripes:
 
     def clear(self) -> None:
         self.pending = 0
-        self.rows = [[np.zeros(0, np.uint64)] * 2 + [np.zeros(0, np.int64)] * 2 + [np.zeros((0, self.size), np.uint64)]]
+        self.rows = [[np.zeros(0, np.uint64)] * 2 + [np.zeros(0, np.int64)] * 2 + [np.zeros(0, np.uint64)]]
 
     def add(self, ids: np.ndarray, following: np.ndarray, lang: np.ndarray, prefix: np.ndarray) -> None:
         self.rows.append([ids, following, np.ones(len(ids), np.int64), lang, prefix])
@@ -110,24 +120,30 @@ class _Stripes:
         return len(first)
 
     def batch(self, names: list[str], common: np.ndarray, spelled: dict[int, str]) -> pa.RecordBatch:
-        """The stripes as rows, those of common prefixes in parts."""
+        """The stripes as rows, those of common prefixes in parts.
+
+        The entries of a row go by their count, so that the shuffle can compress the many small ones.
+        """
         self.sum()
         ids, following, n, lang, prefix = self.rows[0]
-        part = following % np.uint64(PARTS)
+        part = (following % np.uint64(PARTS)).astype(np.int8)
         if self.size:
             part[~np.isin(ids, common)] = 0
-        keys = mix(ids + part)
-        order = np.argsort(keys, kind="stable")
-        keys = keys[order]
-        first = np.flatnonzero(np.append(True, keys[1:] != keys[:-1])) if len(keys) else np.zeros(0, np.int64)
+        order = np.lexsort((n, part, ids))
+        first = np.flatnonzero(_starts(ids[order], part[order]))
         head = order[first]
         self.clear()
+        if self.size > SPELLED:
+            language, words_before = pa.nulls(len(head), pa.string()), pa.nulls(len(head), pa.list_(pa.int64()))
+        else:
+            language = pa.array(names, pa.string()).take(pa.array(lang[head]))
+            words_before = _as_lists(prefix[head] if self.size else prefix[:0], np.arange(len(head)) * self.size)
         return pa.RecordBatch.from_arrays(
             [
-                pa.array(keys[first].view(np.int64)),
-                pa.array(names, pa.string()).take(pa.array(lang[head])),
                 pa.array(ids[head].view(np.int64)),
-                _as_lists(prefix[head].ravel(), np.arange(len(head)) * self.size),
+                pa.array(part[head]),
+                language,
+                words_before,
                 pa.array([spelled.get(int(i)) for i in ids[head]] if spelled else [None] * len(head), pa.string()),
                 _as_lists(following[order], first),
                 _as_lists(n[order], first),
@@ -179,8 +195,7 @@ def _count_stripes(size: int, frequent, common, held: int):
                     at = np.flatnonzero(more if size > 1 else whole & frequents)
                 else:
                     following, at = word, np.arange(len(word))
-                places = at[:, None] + np.arange(size)
-                stripes.add(ids[at], following[at], lang[at], word[places])
+                stripes.add(ids[at], following[at], lang[at], word[at])
                 if size == 1:
                     some, where = np.unique(ids[at], return_index=True)
                     for i, w in zip(some.tolist(), at[where], strict=True):
@@ -194,9 +209,8 @@ def _count_stripes(size: int, frequent, common, held: int):
 
 
 def _summed(table: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """Merge rows of equal key: first row of each stripe, then stripe, next word and count of each entry."""
-    keys = table["key"].to_numpy()
-    new = np.append(True, keys[1:] != keys[:-1])
+    """Merge rows of one stripe: first row of each stripe, then stripe, next word and count of each entry."""
+    new = _starts(table["id"].to_numpy(), table["part"].to_numpy())
     following, n = table["next"].combine_chunks(), table["n"].combine_chunks()
     stripe = np.repeat(np.cumsum(new) - 1, np.diff(following.offsets.to_numpy()))
     following, n = following.flatten().to_numpy(), n.flatten().to_numpy()
@@ -207,7 +221,7 @@ def _summed(table: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.nda
 
 
 def _merge_stripes(least: int):
-    """Stripes of equal key, which arrive one after the other, as one with its sum and its frequent entries."""
+    """Rows of one stripe, which arrive one after the other, as one with its sum and its frequent entries."""
 
     def finished(table: pa.Table) -> pa.RecordBatch:
         rows, stripe, following, n = _summed(table)
@@ -237,7 +251,7 @@ def _merge_stripes(least: int):
                 continue
             table = pa.Table.from_batches([batch])
             table = table if held is None else pa.concat_tables([held, table])
-            last = int(np.searchsorted(table["key"].to_numpy(), table["key"][-1].as_py()))
+            last = int(np.flatnonzero(_starts(table["id"].to_numpy(), table["part"].to_numpy()))[-1])
             if last:
                 yield finished(table.slice(0, last))
             held = shortened(table.slice(last))
@@ -261,7 +275,10 @@ def _frequent_phrases(stripes: DataFrame) -> np.ndarray:
 
 
 def prefix_stripes(docs: DataFrame, text: str, lang: str, least: int, home: str, held: int = HELD) -> list[DataFrame]:
-    """Merged stripes of the prefixes of 0, 1, 2 and 3 words: total, and the frequent next words with their counts."""
+    """Merged stripes of the prefixes of 0, 1, 2 and 3 words: total, and the frequent next words with their counts.
+
+    Prefixes of two and three words without a frequent next word are left out.
+    """
     spark = docs.sparkSession
     texts = docs.select(F.coalesce(F.col(lang), F.lit(UNKNOWN)).alias("lang"), F.col(text).alias("text"))
     levels: list[DataFrame] = []
@@ -276,14 +293,11 @@ def prefix_stripes(docs: DataFrame, text: str, lang: str, least: int, home: str,
             common = np.array([r["phrase"] for r in found], np.int64).view(np.uint64)
         send = spark.sparkContext.broadcast
         counted = texts.mapInArrow(_count_stripes(size, send(frequent), send(common), held), STRIPES)
-        merged = (
-            counted.repartition("key")
-            .sortWithinPartitions("key")
-            .mapInArrow(
-                _merge_stripes(least),
-                "lang string, id long, prefix array<long>, word string, total long, next array<long>, n array<long>, phrase array<long>",
-            )
-        )
+        merged = counted.repartition("id", "part").sortWithinPartitions("id", "part").mapInArrow(_merge_stripes(least), MERGED)
+        if size > SPELLED:
+            shorter = levels[-1].select("lang", "prefix", F.explode(F.arrays_zip("phrase", "next")).alias("e"))
+            shorter = shorter.select(F.col("e.phrase").alias("id"), "lang", F.concat("prefix", F.array("e.next")).alias("prefix"))
+            merged = merged.where(F.size("next") > 0).drop("lang", "prefix").join(shorter, "id")
         levels.append(write_and_read(merged, f"{home}/stripes_{size}"))
     return levels
 
