@@ -133,11 +133,10 @@ class _Stripes:
         first = np.flatnonzero(_starts(ids[order], part[order]))
         head = order[first]
         self.clear()
-        if self.size > SPELLED:
-            language, words_before = pa.nulls(len(head), pa.string()), pa.nulls(len(head), pa.list_(pa.int64()))
-        else:
-            language = pa.array(names, pa.string()).take(pa.array(lang[head]))
-            words_before = _as_lists(prefix[head] if self.size else prefix[:0], np.arange(len(head)) * self.size)
+        language = pa.array(names, pa.string()).take(pa.array(lang[head])) if self.size <= SPELLED else pa.nulls(len(head), pa.string())
+        # Empty and not null where it has no words: Spark takes far longer to hand on lists that are all null.
+        own = prefix[head] if self.size == SPELLED else prefix[:0]
+        words_before = _as_lists(own, np.minimum(np.arange(len(head)), len(own)))
         return pa.RecordBatch.from_arrays(
             [
                 pa.array(ids[head].view(np.int64)),
