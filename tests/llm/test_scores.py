@@ -10,8 +10,8 @@ from terracarbon.llm.main_text import extract_main_text, main_text
 from tests.conftest import data_root
 
 
-def _held_out(spark, found, label):
-    root = data_root("sf0.01")
+def _held_out(spark, found, label, size="sf0.01"):
+    root = data_root(size)
     table = "documents" if label == "lang" else "labels"
     truth = spark.read.parquet(f"{root}/{table}.parquet").select("doc_id", F.col(label).alias("truth"))
     return found.where("held_out").join(truth.where("truth is not null"), "doc_id")
@@ -30,6 +30,14 @@ def test_held_out_accuracy(spark, job, label, guess, least):
     assert rows.agg(F.avg((F.col(guess) == F.col("truth")).cast("int"))).first()[0] >= least
 
 
+def test_toxic_texts_are_found_and_others_left_alone(spark):
+    """Most texts are clean, so accuracy alone would also reward a model that never finds anything."""
+    rows = _held_out(spark, toxicity.run_toxicity(spark, data_root("sf0.1")), "toxic", "sf0.1")
+    found, toxic, both = rows.agg(F.sum("predicted"), F.sum("truth"), F.sum(F.col("predicted") * F.col("truth"))).first()
+    assert both >= 0.85 * toxic
+    assert both >= 0.85 * found
+
+
 def test_scores_of_odd_rows_and_empty_tables(docs, nothing):
     labels = docs.select("doc_id", F.lit(None).cast("int").alias("toxic"))
     scored = toxicity.score_toxicity(docs, toxicity.fit_toxicity_model(docs, labels))
