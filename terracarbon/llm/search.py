@@ -6,13 +6,13 @@ The number of documents, their mean length and every word's document count are
 taken over all shards, so scores from different shards compare and the best of
 each shard merge into the exact best of all.
 
-Queries walk a shard block by block in document order (block-max WAND).  The
-most that a query's words can give any document of a block is known without
-reading postings; blocks whose sum stays below the score to beat are skipped.
+Within a shard, a query's rare words are read from their postings first; they
+are few.  The widespread words, which make up most postings, are kept in a table
+of words by documents with the most that each word gives any document of a block
+(block maxima).  A document is scored in full only if its rare words and the
+maxima of its block together reach the score to beat; all others are skipped.
 Documents with the same widespread words, which mostly means the same language,
-stand together, so that this sum is low for most others.  In the remaining
-blocks rare words are read from their postings, and the widespread ones, which
-make up most postings, from a table of words by documents.
+stand together, so that these maxima are low for most other queries.
 
 The score to beat is the k-th best found so far in any shard.  Shards are
 therefore searched in turns, a few first and then about four times as many
@@ -46,12 +46,14 @@ LENGTH_WEIGHT = 0.75
 SHARD_DOCS = 4096
 SHARD_WORDS = 2_000_000
 # Documents that share one upper bound per word.
-BLOCK_DOCS = 128
+BLOCK_DOCS = 16
 # Documents are ordered by which of this many most widespread words they hold.
 ORDER_WORDS = 24
 # Words in one of this many documents or more are kept in a table, which has a bounded number of cells.
 WIDESPREAD = 16
 TABLE_CELLS = 4_000_000
+# A query with more than one in this many documents left to score has the whole table multiplied.
+MANY_PIVOTS = 8
 # Queries that walk a shard together, and the postings that they may read.
 TOGETHER = 64
 POSTINGS_TOGETHER = 1_000_000
@@ -173,14 +175,14 @@ def _places(starts: np.ndarray, counts: np.ndarray) -> np.ndarray:
 
 
 class _Shard:
-    """A shard ready for search: contribution of every posting, and its maxima per word and per block."""
+    """A shard ready for search: contribution of every posting, and a table of the widespread words with block maxima."""
 
     def __init__(self, row: dict[str, pa.Scalar], mean_length: float) -> None:
         def numbers(name: str, kind: str = "<u4") -> np.ndarray:
             return np.frombuffer(row[name].as_buffer(), kind)
 
         self.keys = row["keys"].values
-        self.terms, self.docs = numbers("terms", "<u8"), numbers("docs").astype(np.int64)
+        self.terms, self.docs = numbers("terms", "<u8"), numbers("docs").astype(np.int32)
         starts = numbers("starts").astype(np.int64)
         self.starts, self.counts = starts[:-1], np.diff(starts)
         self.size = len(self.keys)
@@ -190,24 +192,15 @@ class _Shard:
         lengths = SATURATION * (1 - LENGTH_WEIGHT + LENGTH_WEIGHT * numbers("lengths") / mean_length)
         times = numbers("times").astype(np.float64)
         self.gain = times * (SATURATION + 1) / (times + lengths[self.docs])
-        term_of = np.repeat(np.arange(len(self.terms)), self.counts)
         self.n_blocks = -(-self.size // BLOCK_DOCS)
-        # Postings of one word within one block lie together: a run.
-        block = term_of * self.n_blocks + self.docs // BLOCK_DOCS
-        self.runs = np.flatnonzero(np.diff(block, prepend=-1))
-        self.run_sizes = np.diff(self.runs, append=len(block))
-        self.run_block = block[self.runs] % self.n_blocks
-        self.run_most = np.maximum.reduceat(self.gain, self.runs)
-        self.first_run = np.searchsorted(self.runs, self.starts)
-        self.n_runs = np.diff(self.first_run, append=len(self.runs))
 
         common = np.argsort(-self.counts, kind="stable")[: TABLE_CELLS // self.size]
         common = common[self.counts[common] * WIDESPREAD >= self.size]
         self.row = np.full(len(self.terms), -1)  # each word's row in the table, -1 for rare words
         self.row[common] = np.arange(len(common))
         self.table = np.zeros((len(common), self.n_blocks * BLOCK_DOCS))
-        row = self.row[term_of]
-        self.table[row[row >= 0], self.docs[row >= 0]] = self.gain[row >= 0]
+        places = _places(self.starts[common], self.counts[common])
+        self.table[np.repeat(np.arange(len(common)), self.counts[common]), self.docs[places]] = self.gain[places]
         self.table_most = self.table.reshape(len(common), self.n_blocks, BLOCK_DOCS).max(axis=2)
 
     def best(
@@ -215,44 +208,52 @@ class _Shard:
     ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """Up to k best documents of each query that reach its floor: query, document, score.
 
-        The queries are numbered by their place in ``floors``; each of their
-        words has its number in ``query``.
+        The queries are numbered by their place in ``floors``, in ascending
+        order; each of their words has its number in ``query``.
         """
         n, blocks, width = len(floors), self.n_blocks, self.n_blocks * BLOCK_DOCS
         slack = 10.0**-DECIMALS
         row = self.row[terms]
         common = row >= 0
+        rows, row_weights = row[common], weights[common]
+        ends = np.searchsorted(query[common], np.arange(n + 1))
         asked = np.zeros((n, len(self.table)))
-        asked[query[common], row[common]] = weights[common]
+        asked[query[common], rows] = row_weights
+        bounds = asked @ self.table_most
+
         query, terms, weights = query[~common], terms[~common], weights[~common]
+        counts = self.counts[terms]
+        places = _places(self.starts[terms], counts)
+        at = np.repeat(query * width, counts)
+        at += self.docs[places]
+        gains = self.gain[places]
+        gains *= np.repeat(weights, counts)
+        scores = np.bincount(at, gains, minlength=n * width).astype(float, copy=False).reshape(n, width)
 
-        n_runs = self.n_runs[terms]
-        runs = _places(self.first_run[terms], n_runs)
-        run_query, run_weight = np.repeat(query, n_runs), np.repeat(weights, n_runs)
-        cell = run_query * blocks + self.run_block[runs]
-        bounds = np.bincount(cell, self.run_most[runs] * run_weight, minlength=n * blocks).reshape(n, blocks)
-        bounds = bounds + asked @ self.table_most
+        def add_widespread(i: int, docs: np.ndarray) -> np.ndarray:
+            """Whole scores of some documents for query i."""
+            mine = slice(ends[i], ends[i + 1])
+            return scores[i, docs] + row_weights[mine] @ self.table[rows[mine][:, None], docs]
 
         beat = np.maximum(floors - slack, slack)
-        open_ = (bounds >= beat[:, None]).ravel()[cell]
-        runs, run_query, run_weight = runs[open_], run_query[open_], run_weight[open_]
-        sizes = self.run_sizes[runs]
-        places = _places(self.runs[runs], sizes)
-        at = np.repeat(run_query * width, sizes) + self.docs[places]
-        gains = self.gain[places] * np.repeat(run_weight, sizes)
-        scores = np.bincount(at, gains, minlength=n * width).astype(float, copy=False).reshape(n, width)
-
         new = np.flatnonzero(floors <= 0)
-        for block in range(blocks):
-            pivots = np.flatnonzero(bounds[:, block] >= beat)
-            end = (block + 1) * BLOCK_DOCS
-            if len(pivots):
-                scores[pivots, end - BLOCK_DOCS : end] += asked[pivots] @ self.table[:, end - BLOCK_DOCS : end]
-            # After 1, 2, 4, ... blocks and the last, queries without a floor take the k-th best so far.
-            if len(new) and end >= k and (block & (block + 1) == 0 or block == blocks - 1):
-                beat[new] = np.maximum(beat[new], np.partition(scores[new, :end], -k, axis=1)[:, -k] - slack)
-        query, docs = np.nonzero(scores >= beat[:, None])
-        reached = np.round(scores[query, docs], DECIMALS)
+        if k < width and len(new):
+            # The k documents with the best rare words give a score that the k best of the shard reach.
+            for i, docs in zip(new, np.argpartition(scores[new], -k, axis=1)[:, -k:], strict=True):
+                beat[i] = max(beat[i], add_widespread(i, docs).min() - slack)
+        pivots = scores.reshape(n, blocks, BLOCK_DOCS) >= (beat[:, None] - bounds)[:, :, None]
+        query, docs = np.nonzero(pivots.reshape(n, width))
+        first = np.searchsorted(query, np.arange(n + 1))
+        reached = np.empty(len(query))
+        many = np.diff(first) * MANY_PIVOTS > width
+        for i, whole in zip(np.flatnonzero(many), asked[many] @ self.table, strict=True):
+            part = slice(first[i], first[i + 1])
+            reached[part] = scores[i, docs[part]] + whole[docs[part]]
+        for i in np.flatnonzero(~many & (np.diff(first) > 0)):
+            part = slice(first[i], first[i + 1])
+            reached[part] = add_widespread(i, docs[part])
+        above = reached >= beat[query]
+        query, docs, reached = query[above], docs[above], np.round(reached[above], DECIMALS)
         order = np.lexsort((self.rank[docs], -reached, query))
         query, docs, reached = query[order], docs[order], reached[order]
         first = np.arange(len(query)) - np.searchsorted(query, query) < k

@@ -6,6 +6,8 @@ import math
 import re
 from collections import Counter
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import functions as F
 
 from terracarbon.llm import search as engine
@@ -73,6 +75,30 @@ def test_large_shard_with_pruning(spark):
     _same(_found(search(docs, queries)), _by_hand(rows, rows[::100], 10))
 
 
+def test_a_shard_scores_only_documents_that_can_reach_the_floor(monkeypatch):
+    """Made-up postings: the best documents are the same whether all or only the pivots are scored in full."""
+    rng = np.random.default_rng(3)
+    text = np.repeat(np.arange(600), 30)
+    terms = np.minimum(rng.zipf(1.3, len(text)), 4000).astype(np.uint64)
+    pairs, times = np.unique(np.stack([text.astype(np.uint64), terms]), axis=1, return_counts=True)
+    run = (pairs[0].astype(np.int64), pairs[1], times, np.full(600, 30))
+    built = engine._shard([pa.array(range(600))], [run])
+    shard = engine._Shard({name: built.column(name)[0] for name in built.schema.names}, 30.0)
+    asked = np.flatnonzero(shard.counts > 1)[:200]
+    query, weights = np.repeat(np.arange(4), 50), np.linspace(5, 1, 200)
+    whole = np.zeros((4, 600))
+    for q, term, weight in zip(query, asked, weights, strict=True):
+        at = slice(shard.starts[term], shard.starts[term] + shard.counts[term])
+        whole[q, shard.docs[at]] += weight * shard.gain[at]
+    best = -np.sort(-whole, axis=1)[:, :5]
+    for pivots in (0, engine.MANY_PIVOTS, 10**9):
+        monkeypatch.setattr(engine, "MANY_PIVOTS", pivots)
+        for floors in (np.zeros(4), best[:, 2].copy()):
+            found, _, scores = shard.best(query, asked, weights, floors, 5)
+            for q in range(4):
+                assert np.allclose(scores[found == q], best[q][best[q] >= floors[q] - 1e-6], atol=1e-5)
+
+
 def test_empty_tables(docs, nothing):
     queries = docs.select(F.col("doc_id").alias("query_id"), "text")
     assert search(nothing, queries).count() == 0
