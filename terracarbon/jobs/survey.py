@@ -19,6 +19,8 @@ from terracarbon.sources.releases import release
 from terracarbon.sources.tables import LandTables, load_tables, table_path
 from terracarbon.streaming.survey import CurrentSurvey, run_farm_acreage_stream, run_load_monitor_stream
 
+# Survey years that a task writes side by side.
+YEARS_AT_ONCE = 16
 DEFAULT_CUTOFF = dt.datetime(2020, 1, 1, tzinfo=dt.timezone.utc)
 
 
@@ -46,12 +48,12 @@ def run_survey_ingest(spark: SparkSession, root: str, out: str | None = None) ->
     """
     out = out or output_dir(spark, root, "survey_ingest")
     validated = sv.validate_deliveries(load_tables(spark, root).survey)
-    validated = write_and_read(validated, f"{out}/deliveries", ["survey_year"])
+    validated = write_and_read(validated, f"{out}/deliveries", ["survey_year"], YEARS_AT_ONCE)
     tables = {
         "current": validated.where("is_current"),
         "quarantine": validated.where(~F.col("is_current") | ~F.col("known_class")),
     }
-    release(spark, f"{out}/tables", tables, lambda df, path: write_table(df, path, ["survey_year"]))
+    release(spark, f"{out}/tables", tables, lambda df, path: write_table(df, path, ["survey_year"], YEARS_AT_ONCE))
     return validated.select(*sv.INGEST_COLUMNS)
 
 

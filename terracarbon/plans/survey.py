@@ -3,15 +3,15 @@
 Survey deliveries are append-only: a pixel-year may be delivered again
 later, and the latest ``loaded_at`` is the current answer.  Rows equal in
 (objectid, survey_year, loaded_at) are copies, so every reduction here is
-an aggregate keyed by pixel-year over deliveries partitioned once by pixel
-id; no step gathers a pixel-year's rows into one list.
+an aggregate or window keyed by pixel-year over deliveries partitioned once
+by pixel id; no step gathers a pixel-year's rows into one list.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from terracarbon.config import NULL_TOKENS, RAW_SURVEY_CLASSES
@@ -20,6 +20,8 @@ from terracarbon.functions.columns import null_tokens_to_null
 KEY = ["objectid", "survey_year"]
 RAW_COLUMNS = ["objectid", "survey_year", "ag_class", "nitrogren_", "organic", "crop_list", "loaded_at"]
 MICROS_PER_DAY = 86_400_000_000
+# Deliveries that one task sorts at a time when a whole table is validated.
+ROWS_PER_TASK = 500_000
 
 
 def known_class(c: Column, classes: Sequence[str] = RAW_SURVEY_CLASSES) -> Column:
@@ -63,16 +65,18 @@ def current_rows(survey: DataFrame) -> DataFrame:
 def validate_deliveries(survey: DataFrame, tokens: Sequence[str] = NULL_TOKENS) -> DataFrame:
     """Distinct deliveries with copy counts, null tokens cleared, currency and class checks.
 
-    The latest ``loaded_at`` per pixel-year comes from a second aggregate
-    that is joined back.  Both aggregates and the join run on one
-    partitioning by pixel id, so the deliveries are shuffled once.
+    The latest ``loaded_at`` per pixel-year is taken over the collapsed
+    deliveries, which already lie together and in order, so they are shuffled
+    and sorted once.  The number of tasks follows the number of deliveries,
+    so what one task holds does not grow with the table.  Deliveries without
+    a pixel id or a year belong to no pixel-year and are left out.
     """
-    raw = by_pixel(survey.select(*RAW_COLUMNS))
-    deliveries = collapse_copies(raw)
-    latest = raw.groupBy(*KEY).agg(F.max("loaded_at").alias("_latest"))
-    joined = deliveries.join(latest, KEY)
+    tasks = max(survey.sparkSession.sparkContext.defaultParallelism, -(-survey.count() // ROWS_PER_TASK))
+    raw = survey.select(*RAW_COLUMNS).dropna(subset=KEY).repartition(tasks, "objectid")
+    latest = F.max("loaded_at").over(Window.partitionBy(*KEY))
+    deliveries = collapse_copies(raw).withColumn("_latest", latest)
     ag = null_tokens_to_null("ag_class", tokens)
-    return joined.select(
+    return deliveries.select(
         "objectid",
         "survey_year",
         "loaded_at",

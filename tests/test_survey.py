@@ -7,6 +7,7 @@ import datetime as dt
 import pytest
 from pyspark.sql import functions as F
 
+from terracarbon.plans import survey as sv
 from terracarbon.jobs import survey as J
 from terracarbon.streaming import survey as st
 from terracarbon.streaming.survey import run_farm_acreage_stream, run_load_monitor_stream
@@ -135,3 +136,13 @@ def test_bucket_count_is_fixed_when_the_table_is_created(spark, tmp_path):
     assert_same_rows(again, expected, ["objectid", "survey_year"])
     folders = {p.name for p in tmp_path.glob("cutoff=*/rows/v=*/survey_year=*/bucket=*")}
     assert folders and folders <= {f"bucket={b}" for b in range(4)}
+
+
+def test_validation_deals_deliveries_over_more_tasks_as_they_grow(spark, monkeypatch):
+    """Made-up deliveries: the rows of one task stay bounded and one shuffle serves the whole validation."""
+    rows = "id AS objectid, 2016 AS survey_year, 'Orchard' AS ag_class, 'NA' AS nitrogren_, '' AS organic, '' AS crop_list"
+    survey = spark.range(3000).selectExpr(*rows.split(", "), "timestamp_seconds(id) AS loaded_at")
+    monkeypatch.setattr(sv, "ROWS_PER_TASK", 100)
+    validated = sv.validate_deliveries(survey.unionByName(survey))
+    assert validated.rdd.getNumPartitions() == 60
+    assert validated.where("is_current AND copies = 2").count() == 3000
