@@ -5,7 +5,7 @@ from __future__ import annotations
 import datetime as dt
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from terracarbon.config import DEFAULT_FACTORS, SURVEY_YEARS, Factors
@@ -118,11 +118,12 @@ def refresh_ledger(
     new_rows: DataFrame,
     years: Sequence[int] = SURVEY_YEARS,
     factors: Factors = DEFAULT_FACTORS,
-    initial_rows: DataFrame | None = None,
+    initial: Column | None = None,
 ) -> KeyedTable:
     """Keep a stored multi-year ledger current as survey deliveries arrive.
 
-    On first use the ledger is built from ``initial_rows``.  Each refresh takes
+    On first use the ledger is built from the ``initial`` ones of ``new_rows``, and
+    only the others are compared with what is then stored.  Each refresh takes
     those of ``new_rows`` that the stored survey lacks, whatever their
     ``loaded_at``, recomputes the ledger for the pixel-years they touch and
     rewrites just the partitions holding them: rows of touched pixel-years are
@@ -144,12 +145,19 @@ def refresh_ledger(
         return inv.split_repeated_pointids(stack)[0]
 
     if not ledger.has_commits():
-        start = initial_rows if initial_rows is not None else new_rows.limit(0)
-        rows = _ledger_rows(tables, usable_stack(tables.evt), sv.current_rows(start.select(*sv.RAW_COLUMNS)), years, factors)
-        rows = rows.select(*LEDGER_OUTPUT).withColumn("bucket", ledger.bucket_of())
-        parts = [KeyedTable.partition_name(y, b) for y in years for b in range(ledger.buckets)]
-        ledger.write(rows, parts, "initial build", _last_loaded(start))
-        current.merge(start, note="initial load")
+        first = F.coalesce(initial, F.lit(False)) if initial is not None else F.lit(False)
+        start, new_rows = new_rows.where(first), new_rows.where(~first)
+
+        def build(survey_rows: DataFrame) -> None:
+            rows = _ledger_rows(tables, usable_stack(tables.evt), survey_rows, years, factors)
+            # Written by the tasks that joined it; later refreshes gather the partitions that they touch.
+            rows = rows.select(*LEDGER_OUTPUT).withColumns({"bucket": ledger.bucket_of(), "writer": F.lit(0)})
+            parts = [KeyedTable.partition_name(y, b) for y in years for b in range(ledger.buckets)]
+            ledger.write(rows, parts, "initial build", _last_loaded(start))
+
+        # The ledger is built from the survey rows as written, so the deliveries are shuffled once for both.
+        if not current.merge(start, note="initial load", before_commit=build):
+            build(start)
 
     pending = current.news(new_rows.select(*sv.RAW_COLUMNS)).where(F.col("survey_year").isin(*years))
     pending = write_and_read(sv.current_rows(pending).select(*sv.RAW_COLUMNS), f"{base}/pending")
@@ -190,9 +198,8 @@ def run_ledger_incremental_refresh(
     out = out or output_dir(spark, root, "ledger_refresh")
     survey = load_tables(spark, root).survey
     at = _cutoff_literal(cutoff)
-    table = refresh_ledger(
-        spark, root, f"{out}/cutoff={_tag(cutoff)}", new_rows=survey, initial_rows=survey.where(F.col("loaded_at") < at)
-    )
+    base = f"{out}/cutoff={_tag(cutoff)}"
+    table = refresh_ledger(spark, root, base, new_rows=survey, initial=F.col("loaded_at") < at)
     return table.rows().select(*LEDGER_OUTPUT)
 
 

@@ -25,7 +25,7 @@ from __future__ import annotations
 
 import time
 import uuid
-from collections.abc import Iterable, Sequence
+from collections.abc import Callable, Iterable, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -134,28 +134,48 @@ class KeyedTable:
 
     # -- writes ---------------------------------------------------------------
 
-    def write(self, rows: DataFrame, partitions: Sequence[str], note: str, watermark: int | None = None) -> str:
+    def dealt(self, rows: DataFrame) -> DataFrame:
+        """``rows`` with their bucket and writer, shuffled to the tasks that write them.
+
+        Each partition is written by several tasks (a hash of the id picks one), and
+        files are capped in rows, so no single task or file holds a whole partition.
+        """
+        writer = F.pmod(F.xxhash64(F.col(self.id_col), F.lit(7)), F.lit(self.writers_per_partition))
+        if "bucket" not in rows.columns:
+            rows = rows.withColumn("bucket", self.bucket_of())
+        return rows.withColumn("writer", writer).repartition("survey_year", "bucket", "writer")
+
+    def write(
+        self,
+        rows: DataFrame,
+        partitions: Sequence[str],
+        note: str,
+        watermark: int | None = None,
+        before_commit: Callable[[DataFrame], None] | None = None,
+    ) -> str:
         """Write ``rows`` (with survey_year and bucket) as the new copy of ``partitions`` and commit.
 
         Every listed partition is replaced, also by nothing when ``rows``
-        holds none of its rows.
+        holds none of its rows.  Rows with a writer, as ``dealt`` gives them,
+        are written where they are.  ``before_commit`` gets the written rows while
+        the table is still as it was.
         """
         version = f"{int(time.time() * 1000)}-{uuid.uuid4().hex[:8]}"
         folder = f"{self.base}/v={version}"
         cols = [f.name for f in self.schema.fields] + ["bucket"]
-        # Each partition is written by several tasks (a hash of the id picks one), and
-        # files are capped in rows, so no single task or file holds a whole partition.
-        writer = F.pmod(F.xxhash64(F.col(self.id_col), F.lit(7)), F.lit(self.writers_per_partition))
+        placed = rows if "writer" in rows.columns else self.dealt(rows.select(*cols))
         (
-            rows.select(*cols)
-            .repartition("survey_year", "bucket", writer)
+            placed.select(*cols)
             .write.mode("errorifexists")
             .option("maxRecordsPerFile", self.max_rows_per_file)
             .partitionBy("survey_year", "bucket")
             .parquet(folder)
         )
-        files = self.spark.read.schema(self._read_schema()).option("basePath", self.base).parquet(folder).inputFiles()
+        written = self.spark.read.schema(self._read_schema()).option("basePath", self.base).parquet(folder)
+        files = written.inputFiles()
         present = sorted({self._partition_of(f) for f in files} & set(partitions))
+        if before_commit:
+            before_commit(written.select(*cols))
         append_log(
             self.spark,
             f"{self.base}/_commits",

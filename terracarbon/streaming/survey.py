@@ -18,6 +18,7 @@ and no row is dropped for arriving late.
 from __future__ import annotations
 
 import time
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -26,7 +27,7 @@ from pyspark.sql import types as T
 from terracarbon.config import DEFAULT_FACTORS, Factors
 from terracarbon.functions.columns import acres_of
 from terracarbon.plans.inventory import DEFAULT_RULES, SurveyRules, apply_survey_rules
-from terracarbon.plans.survey import RAW_COLUMNS, current_rows, late_rows
+from terracarbon.plans.survey import KEY, RAW_COLUMNS, late_rows
 from terracarbon.sources.exports import append_log, read_log
 from terracarbon.sources.files import write_and_read, write_table
 from terracarbon.sources.keyed_table import KeyedTable
@@ -81,8 +82,17 @@ class CurrentSurvey:
         new = matched.where(F.col("_stored").isNull() | (F.col("loaded_at") > F.col("_stored")))
         return new.select(*deliveries.columns)
 
-    def merge(self, batch: DataFrame, note: str = "merge", watermark=None) -> list[str]:
-        """Merge raw deliveries; a later ``loaded_at`` replaces the stored row. Returns touched partitions."""
+    def merge(
+        self,
+        batch: DataFrame,
+        note: str = "merge",
+        watermark=None,
+        before_commit: Callable[[DataFrame], None] | None = None,
+    ) -> list[str]:
+        """Merge raw deliveries; a later ``loaded_at`` replaces the stored row. Returns touched partitions.
+
+        ``before_commit`` gets the merged rows of these partitions before they count.
+        """
         table = self.rows_table
         raw = batch.select(*RAW_COLUMNS)
         touched = raw.select("survey_year", table.bucket_of().alias("bucket")).distinct()
@@ -90,9 +100,12 @@ class CurrentSurvey:
         if not parts:
             return []
         stored = table.rows(parts)
-        merged = current_rows(stored.select(*RAW_COLUMNS).unionByName(raw))
-        merged = merged.withColumn("bucket", table.bucket_of())
-        table.write(merged, parts, note, watermark)
+        # Dealt to their writers first, so the current rows are picked where they are written.
+        dealt = table.dealt(stored.select(*RAW_COLUMNS).unionByName(raw))
+        values = [c for c in RAW_COLUMNS if c not in KEY]
+        merged = dealt.groupBy(*KEY, "bucket", "writer").agg(F.max_by(F.struct(*values), "loaded_at").alias("_row"))
+        merged = merged.select(*KEY, "bucket", "writer", "_row.*")
+        table.write(merged, parts, note, watermark, before_commit)
         if not self.with_counts:
             return parts
         counts = (
