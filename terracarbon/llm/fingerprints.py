@@ -49,14 +49,13 @@ def _bucket(term: Column) -> Column:
 def fit_lexicon(docs: DataFrame, text: str = "text", least: float = 0.001, most: float = 0.05) -> list[int]:
     """Mark the term buckets found in a share of distinct texts between ``least`` and ``most``.
 
-    One term in four takes part, picked by its hash; that is the first
-    randomisation of the lexicon.  The result has one bit per bucket, in 64-bit words.
+    Every term of every distinct text counts.  The result has one bit per bucket, in 64-bit words.
     """
     same = F.xxhash64(F.coalesce(F.col(text), F.lit("")))
     total = docs.select(F.count_distinct(same)).first()[0]
-    some = F.filter(_terms(F.col(text)), lambda t: t.bitwiseAND(F.lit(3)) == 0)
-    texts = docs.select(same.alias("same"), some.alias("terms")).dropDuplicates(["same"])
-    counted = texts.select(F.explode("terms").alias("term")).groupBy(_bucket(F.col("term")).alias("bucket")).count()
+    buckets = F.transform(_terms(F.col(text)), _bucket)
+    texts = docs.select(same.alias("same"), buckets.alias("buckets")).dropDuplicates(["same"])
+    counted = texts.select(F.explode("buckets").alias("bucket")).groupBy("bucket").count()
     marks = [0] * (BUCKETS // 64)
     for row in counted.where(F.col("count").between(least * total, most * total)).select("bucket").toLocalIterator():
         marks[row["bucket"] // 64] |= 1 << row["bucket"] % 64
@@ -81,7 +80,7 @@ def fingerprint(text: Column, lexicon: list[int]) -> Column:
         return F.getbit(F.get(marks, F.shiftright(at, 6)), at.bitwiseAND(F.lit(63))) == 1
 
     def both_kinds(terms: Column) -> Column:
-        banded = F.filter(terms, lambda t: (t.bitwiseAND(F.lit(3)) == 0) & in_band(t))
+        banded = F.filter(terms, in_band)
         return F.concat(_let(banded, _subset_hashes), _let(terms, _subset_hashes))
 
     return _let(_terms(text), both_kinds)

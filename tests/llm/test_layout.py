@@ -156,3 +156,9 @@ def test_copies_of_a_common_text_are_known_after_an_edit(spark):
     copies = near.where("doc_id % 3 = 0")
     assert copies.where("near = 0").count() == 0
     assert near.where("doc_id = 1000").first().near > 0
+
+
+def test_every_term_of_the_band_is_in_the_lexicon(spark):
+    """Made-up texts with 125 terms, each in one to four of a hundred texts."""
+    texts = spark.createDataFrame([(f"a{i} b{i % 25}",) for i in range(100)], "text string")
+    assert sum((m & (1 << 64) - 1).bit_count() for m in fit_lexicon(texts)) >= 120
