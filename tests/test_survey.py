@@ -7,8 +7,8 @@ import datetime as dt
 import pytest
 from pyspark.sql import functions as F
 
-from terracarbon.plans import survey as sv
 from terracarbon.jobs import survey as J
+from terracarbon.plans import survey as sv
 from terracarbon.streaming import survey as st
 from terracarbon.streaming.survey import run_farm_acreage_stream, run_load_monitor_stream
 
@@ -146,3 +146,14 @@ def test_validation_deals_deliveries_over_more_tasks_as_they_grow(spark, monkeyp
     validated = sv.validate_deliveries(survey.unionByName(survey))
     assert validated.rdd.getNumPartitions() == 60
     assert validated.where("is_current AND copies = 2").count() == 3000
+
+
+def test_merged_rows_are_handed_over_before_they_count(spark, tmp_path):
+    """A made-up delivery and its correction: what builds on the survey gets the current row as written."""
+    row = "1L AS objectid, 2016 AS survey_year, '{}' AS ag_class, 'NA' AS nitrogren_, '' AS organic, '' AS crop_list, timestamp_seconds({}) AS loaded_at"
+    batch = spark.range(1).selectExpr(*row.format("Orchard", 1).split(", "))
+    batch = batch.unionByName(spark.range(1).selectExpr(*row.format("Vineyard", 2).split(", ")))
+    survey, seen = st.CurrentSurvey(spark, str(tmp_path / "survey"), with_counts=False), []
+    survey.merge(batch, before_commit=lambda rows: seen.append((rows.first()["ag_class"], survey.rows().count())))
+    assert seen == [("Vineyard", 0)]
+    assert survey.rows().count() == 1
