@@ -9,6 +9,7 @@ from pyspark.sql import types as T
 from terracarbon.functions.columns import class_suffix, clean_names, snake_case
 from terracarbon.operators.lookup import lookup_join
 from terracarbon.operators.summaries import weighted_mean
+from terracarbon.sources import files
 from terracarbon.sources.files import read_csv, read_delivery, write_csv
 
 
@@ -80,3 +81,23 @@ def test_lookup_join_broadcasts_a_small_lookup(spark):
     plan = spark.sql("EXPLAIN SELECT * FROM lookup_plan").first()[0]
     assert "BroadcastHashJoin" in plan
     assert joined.where(F.col("name").isNotNull()).count() == 2 and joined.count() == 100
+
+
+def test_large_delivery_is_split_unless_a_field_holds_a_line_break(spark, tmp_path, monkeypatch):
+    """Made-up deliveries with a byte-order mark, Windows line ends and quoted commas and quotes."""
+    monkeypatch.setattr(files, "LARGE_CSV", 1000)
+    schema = T.StructType([T.StructField("objectid", T.LongType()), T.StructField("crop_list", T.StringType())])
+    rows = [(i, f'a, "b" {i}') for i in range(4000)]
+    lines = ["\ufeffOBJECTID,crop_list", *[f'{i},"a, ""b"" {i}"' for i, _ in rows]]
+    plain, broken = tmp_path / "plain.csv", tmp_path / "broken.csv"
+    plain.write_bytes("\r\n".join(lines).encode())
+    broken.write_text("\n".join([*lines, '4000,"two\nlines"']))
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "16k")
+    try:
+        split, whole = (read_delivery(spark, str(p), schema) for p in (plain, broken))
+        assert split.rdd.getNumPartitions() > 1
+        assert sorted(map(tuple, split.collect())) == rows
+        assert whole.rdd.getNumPartitions() == 1
+        assert sorted(map(tuple, whole.collect())) == [*rows, (4000, "two\nlines")]
+    finally:
+        spark.conf.unset("spark.sql.files.maxPartitionBytes")
