@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from terracarbon.llm.mixing import mix_sources
 from terracarbon.llm.near_duplicates import near_duplicates
 from terracarbon.llm.packing import pack_documents
-from terracarbon.llm.repeated_passages import repeated_passages, without_partial_characters
+from terracarbon.llm.repeated_passages import repeated_passages
 from terracarbon.llm.toxicity import fit_toxicity_model, score_toxicity
 from terracarbon.session import shared_dir
 from terracarbon.sources.files import write_and_read
@@ -40,9 +40,8 @@ def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: st
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents without the passages that stand elsewhere too; a document of nothing else goes."""
-    cut = repeated_passages(docs, length=PASSAGE_BYTES).where("n_removed = 0 or n_removed < n_bytes")
-    text = F.when(F.col("n_removed") > 0, without_partial_characters("kept")).otherwise(F.col("text"))
-    cut = cut.withColumn("text", text)
+    cut = repeated_passages(docs, length=PASSAGE_BYTES, as_text=True).where("n_removed = 0 or n_removed < n_bytes")
+    cut = cut.withColumn("text", F.when(F.col("n_removed") > 0, F.col("kept")).otherwise(F.col("text")))
     return cut.withColumn("n_chars", F.length("text").cast("long")).select(*docs.columns)
 
 

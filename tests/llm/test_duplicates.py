@@ -6,7 +6,7 @@ import re
 from collections import Counter
 
 from terracarbon.llm.near_duplicates import near_duplicates
-from terracarbon.llm.repeated_passages import repeated_passages
+from terracarbon.llm.repeated_passages import repeated_passages, without_partial_characters
 
 
 def _shingles(text, size):
@@ -55,6 +55,12 @@ def test_repeated_passages_equal_counting_every_string(docs):
     assert sum(e[3] for e in expected) > 0
 
 
+def test_kept_text_is_the_kept_bytes_without_partial_characters(docs):
+    as_bytes = repeated_passages(docs, length=120).select("doc_id", without_partial_characters("kept"), "n_removed")
+    as_text = repeated_passages(docs, length=120, as_text=True).select("doc_id", "kept", "n_removed")
+    assert sorted(map(tuple, as_text.collect()), key=str) == sorted(map(tuple, as_bytes.collect()), key=str)
+
+
 def test_empty_tables(nothing):
     assert near_duplicates(nothing).count() == 0
     assert repeated_passages(nothing).count() == 0

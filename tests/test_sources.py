@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -10,7 +11,7 @@ from terracarbon.functions.columns import class_suffix, clean_names, snake_case
 from terracarbon.operators.lookup import lookup_join
 from terracarbon.operators.summaries import weighted_mean
 from terracarbon.sources import files
-from terracarbon.sources.files import read_csv, read_delivery, write_csv
+from terracarbon.sources.files import read_csv, read_delivery, write_and_read, write_csv
 
 
 def test_csv_round_trip_keeps_nulls_and_blanks(spark, tmp_path):
@@ -101,3 +102,14 @@ def test_large_delivery_is_split_unless_a_field_holds_a_line_break(spark, tmp_pa
         assert sorted(map(tuple, whole.collect())) == [*rows, (4000, "two\nlines")]
     finally:
         spark.conf.unset("spark.sql.files.maxPartitionBytes")
+
+
+def test_a_write_hands_long_texts_to_python_in_small_batches(spark, tmp_path):
+    def measure(batches):
+        for batch in batches:
+            yield pa.record_batch({"rows": pa.array([batch.num_rows]), "bytes": pa.array([batch.nbytes])})
+
+    texts = spark.range(0, 9000, 1, 1).select(F.repeat(F.lit("word "), 800).alias("text"))
+    got = write_and_read(texts.mapInArrow(measure, "rows long, bytes long"), str(tmp_path / "sizes")).collect()
+    assert sum(r.rows for r in got) == 9000
+    assert max(r.bytes for r in got) < 8 << 20
