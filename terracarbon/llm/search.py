@@ -14,17 +14,16 @@ maxima of its block together reach the score to beat; all others are skipped.
 Documents with the same widespread words, which mostly means the same language,
 stand together, so that these maxima are low for most other queries.
 
-The score to beat is the k-th best found so far in any shard.  Shards are
-therefore searched in turns, a few first and then about four times as many
-each turn, so that most shards are read with a score that is hard to beat and
-return few documents.
+The score to beat is the k-th best found so far in any shard, and of equal
+scores the smaller key.  Shards are therefore searched in turns: one first, and
+then each time about three times as many as before.  A turn thus returns some 3k
+documents for a query, however many shards it reads.
 
 Queries are handed to the shards in blocks of bounded size.
 """
 
 from __future__ import annotations
 
-import math
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import reduce
@@ -57,9 +56,11 @@ MANY_PIVOTS = 8
 # Queries that walk a shard together, and the postings that they may read.
 TOGETHER = 64
 POSTINGS_TOGETHER = 1_000_000
-# Each turn searches about this many times the shards of the one before; there are at most so many turns.
+# After each turn, at most about this many times the shards have been searched that had been before it.
 TURN_GROWTH = 4
-TURNS = 12
+# Shards are dealt to lots of growing size, so many for each doubling, and a turn takes whole lots.
+LOTS_A_DOUBLING = 8
+LOTS = 128
 # Query words that are handed to all shards at a time.
 WORDS_AT_ONCE = 2_000_000
 # Scores are compared at this many decimals, so equal texts tie whatever the order of addition.
@@ -283,14 +284,25 @@ def _query_block(table: pa.Table, n_docs: int) -> _Queries:
     return _Queries(table["query"].combine_chunks(), ends - ends[0], word.astype(np.int32), terms, weights)
 
 
+def _ahead(keys: pa.Array, others: pa.Array) -> np.ndarray:
+    """Where a key comes before the other one; null comes first."""
+    less = pc.if_else(pc.is_null(keys), pc.is_valid(others), pc.less(keys, others))
+    return pc.fill_null(less, False).to_numpy(zero_copy_only=False)
+
+
 def _search(
-    index: DataFrame, queries: _Queries, floors: np.ndarray, k: int, mean_length: float, kinds: tuple[str, str]
+    index: DataFrame,
+    queries: _Queries,
+    floors: tuple[np.ndarray, pa.Array],
+    k: int,
+    mean_length: float,
+    kinds: tuple[str, str],
 ) -> DataFrame:
-    """The best of every shard for each query, if they reach its floor: (query, key, score)."""
-    shared = index.sparkSession.sparkContext.broadcast((queries, floors))
+    """The best of every shard for each query, if they come before its floor (score and key): (query, key, score)."""
+    shared = index.sparkSession.sparkContext.broadcast((queries, *floors))
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        asked, floors = shared.value
+        asked, floors, floor_keys = shared.value
         best = np.repeat(floors[:, None], k, axis=1)  # k scores to beat, ascending
         for batch in batches:
             for i in range(batch.num_rows):
@@ -319,19 +331,34 @@ def _search(
                     a = b
                 if found:
                     q, docs, scores = (np.concatenate(c) for c in zip(*found, strict=True))
-                    columns = [asked.keys.take(pa.array(q)), shard.keys.take(pa.array(docs)), pa.array(scores)]
-                    yield pa.RecordBatch.from_arrays(columns, ["query", "key", "score"])
+                    keys = shard.keys.take(pa.array(docs))
+                    new = (scores > floors[q]) | _ahead(keys, floor_keys.take(pa.array(q)).cast(keys.type))
+                    hits = pa.record_batch([asked.keys.take(pa.array(q)), keys, pa.array(scores)], ["query", "key", "score"])
+                    yield hits.filter(pa.array(new))
 
     return index.mapInArrow(search, f"query {kinds[0]}, key {kinds[1]}, score double")
 
 
-def _floors(hits: DataFrame, queries: _Queries, k: int) -> np.ndarray:
-    """The k-th best score that each query of the block has so far, 0 if it has fewer."""
-    place = Window.partitionBy("query").orderBy(F.desc("score"))
+def _floors(hits: DataFrame, queries: _Queries, k: int) -> tuple[np.ndarray, pa.Array]:
+    """Score and key of the k-th best that each query of the block has so far, 0 and null if it has fewer."""
+    place = Window.partitionBy("query").orderBy(F.desc("score"), F.asc_nulls_first("key"))
     reached = hits.withColumn("rank", F.row_number().over(place)).where(F.col("rank") == k)
-    table = reached.select("query", "score").toArrow()
+    table = reached.select("query", "key", "score").toArrow()
     at = pc.index_in(queries.keys, table["query"].combine_chunks())
-    return pc.fill_null(table["score"].combine_chunks().take(at), 0.0).to_numpy(zero_copy_only=False)
+    scores = pc.fill_null(table["score"].combine_chunks().take(at), 0.0).to_numpy(zero_copy_only=False)
+    return scores, table["key"].combine_chunks().take(at)
+
+
+def _turns(shards: dict[int, int]) -> list[tuple[int, int]]:
+    """First and last lot of each turn, from the shards per lot; the smallest lots have the highest numbers."""
+    turns, before, now = [], 0, 0
+    for lot in sorted(shards, reverse=True):
+        if not turns or now + shards[lot] > TURN_GROWTH * before:
+            turns.append((lot, lot))
+            before = now
+        turns[-1] = (lot, turns[-1][1])
+        now += shards[lot]
+    return turns
 
 
 def search(
@@ -352,10 +379,10 @@ def search(
     """
     spark = docs.sparkSession
     home = f"{shared_dir(spark)}/corpus/search"
-    # A shard's turn follows from what it holds: a TURN_GROWTH-th of the shards come one turn earlier, and so on.
+    # A shard's lot follows from what it holds.
     chance = (F.pmod(F.xxhash64("lengths", "docs"), F.lit(1 << 30)) + 1) / F.lit(1 << 30)
-    turn = F.least(F.floor(-F.log(chance) / math.log(TURN_GROWTH)), F.lit(TURNS - 1)).cast("int")
-    index = write_and_read(build_index(docs, key, text).withColumn("turn", turn), f"{home}/index", ["turn"])
+    lot = F.least(F.floor(-F.log2(chance) * LOTS_A_DOUBLING), F.lit(LOTS - 1)).cast("int")
+    index = write_and_read(build_index(docs, key, text).withColumn("lot", lot), f"{home}/index", ["lot"])
     size = index.agg(F.sum("n_docs").alias("docs"), F.sum("n_words").alias("words")).first()
     n_docs, mean_length = size["docs"] or 0, max(1, size["words"] or 0) / max(1, size["docs"] or 0)
 
@@ -364,16 +391,16 @@ def search(
     asked = write_and_read(asked, f"{home}/queries")
     parts = -(-(asked.agg(F.sum(F.size("words"))).first()[0] or 1) // WORDS_AT_ONCE)
     kinds = (queries.schema[query_key].dataType.simpleString(), docs.schema[key].dataType.simpleString())
-    turns = [r["turn"] for r in index.select("turn").distinct().orderBy(F.desc("turn")).collect()]
+    turns = _turns({r["lot"]: r["count"] for r in index.groupBy("lot").count().collect()})
     place = Window.partitionBy("query").orderBy(F.desc("score"), F.asc_nulls_first("key"))
     found = []
     for part in range(parts):
         block = _query_block(asked.where(F.pmod(F.xxhash64("query"), F.lit(parts)) == part).toArrow(), n_docs)
-        floors, hits = np.zeros(len(block.keys)), []
-        for turn in turns:
+        floors, hits = (np.zeros(len(block.keys)), pa.nulls(len(block.keys))), []
+        for first, last in turns:
             if hits:
                 floors = _floors(reduce(DataFrame.unionByName, hits), block, k)
-            best = _search(index.where(F.col("turn") == turn), block, floors, k, mean_length, kinds)
+            best = _search(index.where(F.col("lot").between(first, last)), block, floors, k, mean_length, kinds)
             hits.append(write_and_read(best, f"{home}/hits"))
         found += hits
 

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from terracarbon.llm import search as engine
 from terracarbon.llm.search import search
+from terracarbon.sources import files
 
 
 def _words(text):
@@ -99,6 +100,34 @@ def test_a_shard_scores_only_documents_that_can_reach_the_floor(monkeypatch):
                 assert np.allclose(scores[found == q], best[q][best[q] >= floors[q] - 1e-6], atol=1e-5)
 
 
+def test_more_shards_return_hardly_more_documents(spark, monkeypatch):
+    """Made-up texts, half of them copies of one, in 64 shards that each hold more than k good answers."""
+    rng = np.random.default_rng(5)
+    texts = ["the same words" if i % 2 else " ".join(f"w{w}" for w in rng.integers(0, 30, 12)) for i in range(1024)]
+    rows = list(enumerate(texts))
+    written = []
+
+    def write_and_read(df, path, *options):
+        table = files.write_and_read(df, path, *options)
+        written.append((path.rsplit("/", 1)[-1], table.count()))
+        return table
+
+    monkeypatch.setattr(engine, "write_and_read", write_and_read)
+    docs = spark.createDataFrame(rows, "doc_id long, text string").repartition(64)
+    queries = docs.where("doc_id % 50 < 2").select(F.col("doc_id").alias("query_id"), "text")
+    asked = [r for r in rows if r[0] % 50 < 2]
+    _same(_found(search(docs, queries, k=5)), _by_hand(rows, asked, 5))
+    assert dict(written)["index"] == 64
+    # Each of some four turns returns about three times k.
+    assert sum(n for name, n in written if name == "hits") < 16 * 5 * len(asked)
+
+
+def test_turns_grow_evenly_and_hold_every_lot():
+    shards = {90: 1, 71: 1, 60: 2, 52: 3, 40: 9, 33: 10, 20: 38, 3: 100, 0: 92}
+    assert engine._turns(shards) == [(90, 90), (60, 71), (40, 52), (20, 33), (0, 3)]
+    assert engine._turns({}) == []
+
+
 def test_empty_tables(docs, nothing):
     queries = docs.select(F.col("doc_id").alias("query_id"), "text")
     assert search(nothing, queries).count() == 0
