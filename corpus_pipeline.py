@@ -8,6 +8,7 @@ costs at most one stage's work.
 
 from __future__ import annotations
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -26,7 +27,10 @@ PASSAGE_BYTES = 250
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that are less likely toxic than not, judged by a model of the labelled ones."""
     labels = spark.read.parquet(f"{sf_dir.rstrip('/')}/labels.parquet").select("doc_id", "toxic")
-    scored = score_toxicity(docs, fit_toxicity_model(docs, labels), into="_toxicity")
+    model = fit_toxicity_model(docs, labels)
+    # The training texts are gone by now; their memory would stay with this process through all later stages.
+    pa.default_memory_pool().release_unused()
+    scored = score_toxicity(docs, model, into="_toxicity")
     return scored.where("_toxicity < 0.5").drop("_toxicity")
 
 

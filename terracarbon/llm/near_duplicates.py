@@ -186,16 +186,27 @@ def _linked(pairs: DataFrame, classes: DataFrame, texts: DataFrame, size: int, p
     return write_and_read(compared.where(linked("shingles_a", "shingles_b")).select("a", "b").distinct(), f"{home}/links")
 
 
-def _apart(met: DataFrame, links: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Prefix rows of shingles whose classes are not all connected: those outside and inside the main component."""
-    found = connected_components(links).toDF("_class", "component")
-    placed = met.join(sized_broadcast(found), F.col("class") == F.col("_class"), "left").drop("_class")
-    placed = placed.withColumn("component", F.coalesce("component", "class"))
-    apart = placed.groupBy("shingle").agg(
-        F.min("component").alias("low"), F.max("component").alias("high"), F.mode("component", True).alias("main")
-    )
-    placed = placed.join(apart.where("low != high").select("shingle", "main"), "shingle")
-    return placed.where("component != main"), placed.where("component = main")
+def _apart(met: DataFrame, found: DataFrame | None, turn: int) -> DataFrame:
+    """Prefix rows of shingles whose classes are not all connected.
+
+    They get their ``component``, the ``main`` component under the shingle and
+    a ``partner`` in it, another one each turn.  ``found`` has the components
+    (node, component) so far; a class that it lacks is its own.
+    """
+    placed = met.withColumn("component", F.col("class"))
+    if found is not None:
+        placed = met.join(sized_broadcast(found), F.col("class") == F.col("node"), "left").drop("node")
+        placed = placed.withColumn("component", F.coalesce("component", "class"))
+    partner = F.min_by(F.struct("class", "n", "position"), F.xxhash64("class", F.lit(turn))).alias("partner")
+    groups = placed.groupBy("shingle", "component").agg(F.count("*").alias("size"), partner)
+    main = F.min_by(F.struct(F.col("component").alias("main"), "partner"), F.struct(-F.col("size"), "component")).alias("m")
+    mains = groups.groupBy("shingle").agg(F.count("*").alias("groups"), main).where("groups > 1")
+    return placed.join(mains.select("shingle", "m.*"), "shingle")
+
+
+def _joined(found: DataFrame | None, links: DataFrame) -> DataFrame:
+    """Components (node, component) of what ``found`` already connects and the new ``links`` (a, b)."""
+    return connected_components(links if found is None else links.unionByName(found.toDF("a", "b")))
 
 
 def near_duplicates(
@@ -208,8 +219,7 @@ def near_duplicates(
     named by its smallest key.  A null or wordless text has no shingles and
     stands alone.  Repeated rows and repeated keys are texts of their own.
     """
-    spark = docs.sparkSession
-    home = f"{shared_dir(spark)}/corpus/near_duplicates"
+    home = f"{shared_dir(docs.sparkSession)}/corpus/near_duplicates"
     counts = shingle_counts(docs, text, size)
     keyed = docs.select(F.col(key).alias("key"), F.col(text).alias("text"))
     sets = write_and_read(_described(keyed, size, percent, counts), f"{home}/sets")
@@ -220,29 +230,27 @@ def near_duplicates(
     shared = rows.groupBy("shingle").count().where("count > 1").drop("count")
     met = write_and_read(rows.join(shared, "shingle"), f"{home}/prefixes")
 
-    links = spark.createDataFrame([], "a long, b long")
+    found = None
     for turn in range(TURNS):
-        outside, inside = _apart(met, links)
-        partner = F.min_by(F.struct("class", "n", "position"), F.xxhash64("class", F.lit(turn))).alias("partner")
         row = F.struct("class", "n", "position").alias("own")
-        stars = outside.join(inside.groupBy("shingle").agg(partner), "shingle").select(row, "partner")
+        stars = _apart(met, found, turn).where("component != main").select(row, "partner")
         stars = stars.where(_possible("own", "partner", percent))
         stars = stars.groupBy(F.col("own.class").alias("a"), F.col("partner.class").alias("b")).count()
         stars = _alike_in_parts(stars, sets, percent, f"{home}/turn_{turn}")
         stars = stars.groupBy("a").agg(F.max_by("b", F.struct("count", "b")).alias("b"))
-        links = links.unionByName(_linked(stars, classes, keyed, size, percent, f"{home}/turn_{turn}"))
+        found = _joined(found, _linked(stars, classes, keyed, size, percent, f"{home}/turn_{turn}"))
 
     # Classes outside the main component under a shingle meet those in it, and each other.
-    row = F.struct("class", "n", "position", "component", "odd")
-    odd = classes.select("class", "odd")
-    outside, inside = (side.join(odd, "class").select("shingle", row.alias("c")) for side in _apart(met, links))
-    x, y = outside.withColumnRenamed("c", "x"), outside.withColumnRenamed("c", "y")
+    apart = write_and_read(_apart(met, found, TURNS).drop("partner"), f"{home}/apart")
+    row = F.struct("class", "n", "position", "component", "main", "odd")
+    apart = apart.join(classes.select("class", "odd"), "class").select("shingle", row.alias("y"))
+    outside = apart.where("y.component != y.main").withColumnRenamed("y", "x")
+    once = F.expr("x.component != y.component and (y.component = y.main or x.class < y.class)")
     likely = _possible("x", "y", percent) & _alike_in_odd_parts("x", "y", percent)
-    each_other = x.join(y, "shingle").where(likely & F.expr("x.class < y.class and x.component != y.component"))
-    rest = each_other.unionByName(x.join(inside.withColumnRenamed("c", "y"), "shingle").where(likely))
+    rest = outside.join(apart, "shingle").where(once & likely)
     rest = rest.select(F.least("x.class", "y.class").alias("a"), F.greatest("x.class", "y.class").alias("b")).distinct()
     rest = _alike_in_parts(rest, sets, percent, f"{home}/rest")
-    components = connected_components(links.unionByName(_linked(rest, classes, keyed, size, percent, f"{home}/rest")))
+    components = _joined(found, _linked(rest, classes, keyed, size, percent, f"{home}/rest"))
 
     named = classes.select("class", "key").join(components.toDF("class", "component"), "class", "left")
     named = named.withColumn("component", F.coalesce("component", "class"))

@@ -8,28 +8,18 @@ from pyspark.sql import functions as F
 from terracarbon.session import checkpoint_dir
 
 
-def _both_ways(edges: DataFrame) -> DataFrame:
-    return edges.select(F.col("a").alias("u"), F.col("b").alias("v")).unionByName(
-        edges.select(F.col("b").alias("u"), F.col("a").alias("v"))
-    )
-
-
 def _large_star(edges: DataFrame) -> DataFrame:
-    d = _both_ways(edges)
-    m = d.groupBy("u").agg(F.least(F.min("v"), F.col("u")).alias("m"))
-    out = d.where(F.col("v") > F.col("u")).join(m, "u").select(F.col("v").alias("a"), F.col("m").alias("b"))
-    return out.where(F.col("a") != F.col("b")).select(
-        F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")
-    ).distinct()
+    """Join each node's larger neighbours to the smallest node around it; ``edges`` (a, b) have a > b."""
+    # The smaller end of an edge is the smallest node of that edge, seen from either end.
+    m = edges.select(F.explode(F.array("a", "b")).alias("node"), "b").groupBy("node").agg(F.min("b").alias("m"))
+    return edges.join(m, F.col("b") == F.col("node")).select("a", F.col("m").alias("b")).distinct()
 
 
 def _small_star(edges: DataFrame) -> DataFrame:
-    d = _both_ways(edges).where(F.col("v") < F.col("u"))
-    m = d.groupBy("u").agg(F.min("v").alias("m"))
-    spokes = d.join(m, "u").select(F.col("v").alias("a"), F.col("m").alias("b"))
-    centre = m.select(F.col("u").alias("a"), F.col("m").alias("b"))
-    out = spokes.unionByName(centre).where(F.col("a") != F.col("b"))
-    return out.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct()
+    """Join each node and its smaller neighbours to the smallest of these; ``edges`` (a, b) have a > b."""
+    m = edges.groupBy("a").agg(F.min("b").alias("m"))
+    out = edges.join(m, "a").select(F.explode(F.array("a", "b")).alias("a"), F.col("m").alias("b"))
+    return out.where("a != b").distinct()
 
 
 def _digest(edges: DataFrame) -> tuple:
@@ -43,14 +33,13 @@ def connected_components(edges: DataFrame) -> DataFrame:
     Alternates large-star and small-star until the edge set stops changing,
     which takes O(log^2 n) rounds.  Each round is checkpointed to the
     session's reliable checkpoint folder, so lineage stays short and a lost
-    executor only recomputes the current round.
+    executor only recomputes the current round.  A round reads its edges only a
+    few times: Spark's driver keeps the plan of every query that has run.
     """
     checkpoint_dir(edges.sparkSession)
-    current = edges.where("a != b").select("a", "b").distinct().checkpoint()
+    current = edges.where("a != b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct().checkpoint()
     before, now = None, _digest(current)
     while now != before:
         current = _small_star(_large_star(current)).checkpoint()
         before, now = now, _digest(current)
-    star = current.select(F.col("a").alias("node"), F.col("b").alias("component"))
-    centres = current.select(F.col("b").alias("node"), F.col("b").alias("component"))
-    return star.unionByName(centres).distinct()
+    return current.select(F.explode(F.array("a", "b")).alias("node"), F.col("b").alias("component")).distinct()
